@@ -64,3 +64,71 @@ def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
     counts = valid.groupBy("field1").agg(F.count(F.lit(1)).alias("est_messages"))
     total = valid.agg(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("est_messages") >= F.lit(HEAVY_SHARE) * total)
+
+
+# Reading validation in DuckDB SQL: one row per message with its reason
+# (NULL when valid) and typed fields.
+READINGS_PARSED_SQL = r"""
+WITH t AS (
+  SELECT message_id, publish_time, try(decode(data)) AS txt FROM reading_messages
+), o AS (
+  SELECT *, coalesce(try(json_valid(txt)) AND try(json_type(txt)) = 'OBJECT', false) AS is_obj FROM t
+), f AS (
+  SELECT *,
+    CASE WHEN is_obj THEN try(json_exists(txt, '$.field1') AND json_exists(txt, '$.field2')
+                              AND json_exists(txt, '$.field3')) END AS has_all,
+    CASE WHEN is_obj THEN try(json_type(txt, '$.field1')) END AS k1,
+    CASE WHEN is_obj THEN try(json_type(txt, '$.field2')) END AS k2,
+    CASE WHEN is_obj THEN try(json_type(txt, '$.field3')) END AS k3,
+    CASE WHEN is_obj THEN try(txt ->> '$.field1') END AS s1,
+    CASE WHEN is_obj THEN try(txt ->> '$.field2') END AS s2,
+    CASE WHEN is_obj THEN try(txt ->> '$.field3') END AS s3
+  FROM o
+), v AS (
+  SELECT message_id, publish_time, is_obj, has_all, k1, k2, k3,
+    CASE WHEN k1 = 'VARCHAR' THEN s1 END AS field1,
+    CASE WHEN k2 = 'BIGINT' THEN try_cast(s2 AS BIGINT)
+         WHEN k2 = 'UBIGINT' THEN try_cast(s2 AS BIGINT)
+         WHEN k2 = 'VARCHAR' AND regexp_matches(s2, '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(s2, ' ') AS BIGINT)
+    END AS field2,
+    CASE WHEN k3 IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(s3 AS DOUBLE)
+         WHEN k3 = 'VARCHAR' AND regexp_matches(s3, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
+           THEN try_cast(trim(s3, ' ') AS DOUBLE)
+    END AS field3,
+    txt IS NULL AS not_utf8
+  FROM f
+)
+SELECT message_id, publish_time, field1, field2, field3,
+  CASE WHEN not_utf8 THEN 'not_utf8'
+       WHEN NOT is_obj THEN 'not_object'
+       WHEN NOT has_all THEN 'missing_field'
+       WHEN NOT ((k1 IN ('VARCHAR', 'NULL')) AND (k2 = 'NULL' OR field2 IS NOT NULL)
+                 AND (k3 = 'NULL' OR field3 IS NOT NULL)) THEN 'bad_value'
+  END AS reason
+FROM v
+"""
+
+READINGS_VALID_SQL = f"""
+SELECT DISTINCT ON (message_id) message_id, publish_time, field1, field2, field3
+FROM ({READINGS_PARSED_SQL}) WHERE reason IS NULL
+"""
+
+READINGS_QUARANTINE_REPORT_SQL = f"""
+SELECT DISTINCT message_id, reason FROM ({READINGS_PARSED_SQL}) WHERE reason IS NOT NULL
+"""
+
+READINGS_STREAM_TO_TABLE_SQL = f"SELECT field1, field2, field3 FROM ({READINGS_VALID_SQL})"
+
+READINGS_WINDOWED_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, publish_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, publish_time) + INTERVAL 1 HOUR AS window_end,
+       field1, count(*) AS messages, min(field3) AS field3_min, max(field3) AS field3_max,
+       avg(field3) AS field3_avg
+FROM ({READINGS_VALID_SQL}) GROUP BY ALL
+"""
+
+READINGS_LATEST_PER_SENSOR_SQL = f"""
+SELECT field1, field2, field3, publish_time, message_id FROM ({READINGS_VALID_SQL})
+WHERE field1 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY field1 ORDER BY publish_time DESC, message_id DESC) = 1
+"""

@@ -40,10 +40,11 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def table_create(spark: SparkSession, name: str, schema: T.StructType,
-                 required=(), location: str | None = None) -> str:
+                 required=(), location: str | None = None, partition_by=()) -> str:
     """Create an empty Parquet table; an error if it already exists.
 
-    ``required`` names columns that may never hold NULL.
+    ``required`` names columns that may never hold NULL; ``partition_by``
+    names partition columns, which must come last in ``schema``.
     """
     required = list(required)
     missing = [c for c in required if c not in schema.fieldNames()]
@@ -54,7 +55,10 @@ def table_create(spark: SparkSession, name: str, schema: T.StructType,
     props = ""
     if required:
         props = f" TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{','.join(required)}')"
-    spark.sql(f"CREATE TABLE {quote_ident(name)} ({cols}) USING parquet "
+    parts = ""
+    if partition_by:
+        parts = " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in partition_by) + ")"
+    spark.sql(f"CREATE TABLE {quote_ident(name)} ({cols}) USING parquet{parts} "
               f"LOCATION {quote_path(location)}{props}")
     return name
 
@@ -163,6 +167,7 @@ def insert_with_defaults(df: DataFrame, name: str, asks_default: dict[str, str])
     ``INSERT INTO t (cols) SELECT ...``; the markers are not stored.
     """
     import itertools
+    import uuid
 
     spark = df.sparkSession
     target = spark.table(quote_ident(name)).schema.fieldNames()
@@ -177,7 +182,7 @@ def insert_with_defaults(df: DataFrame, name: str, asks_default: dict[str, str])
                 omitted.add(col)
         cols = [c for c in target if c not in omitted]
         part = df.filter(cond).select(*cols)
-        view = f"_tessera_insert_{abs(hash((name, pattern))) % 10**9}"
+        view = f"_tessera_insert_{uuid.uuid4().hex[:12]}"
         part.createOrReplaceTempView(view)
         col_list = ", ".join(quote_ident(c) for c in cols)
         spark.sql(f"INSERT INTO {quote_ident(name)} ({col_list}) SELECT {col_list} FROM {quote_ident(view)}")

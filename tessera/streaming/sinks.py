@@ -29,6 +29,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
+def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Insert one micro-batch's rows into the ``batch_id`` partition of a
+    catalog table partitioned by ``batch_id``, replacing any earlier attempt
+    of the same batch."""
+    from tessera.sources.tables import quote_ident
+
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .insertInto(quote_ident(table)))
+
+
 def read_batches(spark, path: str, schema) -> DataFrame:
     """All rows written by ``write_batch`` to ``path``, without the batch
     column; empty (with ``schema``) when no batch has been written yet."""
