@@ -38,62 +38,77 @@ def _path(name: str) -> str:
     return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _field_value_and_ok(v: Column, rule: str) -> tuple[Column, Column]:
-    kind = _kind(v)
+def _field_value_and_ok(kind: Column, text: Column, v: Column, rule: str) -> tuple[Column, Column]:
+    """Typed value and validity of one field from its JSON kind, its text
+    and its variant value."""
     is_null = kind == F.lit("VOID")
-    as_text = F.try_variant_get(v, "$", "string")
     if rule == "string":
-        ok = is_null | (kind == F.lit("STRING"))
-        value = F.when(kind == F.lit("STRING"), as_text)
-    elif rule == "integer":
+        return F.when(kind == F.lit("STRING"), text), is_null | (kind == F.lit("STRING"))
+    if rule == "integer":
         from_number = F.when(kind.isin(_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        from_text = F.when((kind == F.lit("STRING")) & as_text.rlike(INTEGER_SPACED),
-                           as_text.try_cast("bigint"))
-        value = F.coalesce(from_number, from_text)
-        ok = is_null | value.isNotNull()
+        from_text = F.when((kind == F.lit("STRING")) & text.rlike(INTEGER_SPACED), text.try_cast("bigint"))
     elif rule == "number":
         numeric = kind.isin(_INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         from_number = F.when(numeric, F.try_variant_get(v, "$", "double"))
-        from_text = F.when((kind == F.lit("STRING")) & as_text.rlike(DECIMAL_SPACED),
-                           as_text.try_cast("double"))
-        value = F.coalesce(from_number, from_text)
-        ok = is_null | value.isNotNull()
+        from_text = F.when((kind == F.lit("STRING")) & text.rlike(DECIMAL_SPACED), text.try_cast("double"))
     else:
         raise ValueError(f"unknown field rule {rule!r}")
-    return value, ok
+    value = F.coalesce(from_number, from_text)
+    return value, is_null | value.isNotNull()
+
+
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``: a one-element
+    ``transform``. Unlike a projected alias, the binding survives predicate
+    pushdown, which would otherwise copy the expression into every place
+    that refers to it."""
+    return F.transform(F.array(value), body).getItem(0)
 
 
 def parse_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS,
                    data: str = "data") -> DataFrame:
     """Add one typed column per declared field plus ``reason`` (NULL for a
-    valid message). Extra keys in a payload are ignored."""
-    text = utf8_text(data)
-    doc = F.try_parse_json(text)
-    is_object = (text.rlike(_OBJECT_SHAPE) & doc.isNotNull()
-                 & _kind(doc).startswith("OBJECT"))
-    doc = F.when(is_object, doc)
-    present, ok, values = [], [], []
-    for name, rule in fields.items():
-        v = F.try_variant_get(doc, _path(name), "variant")
-        value, field_ok = _field_value_and_ok(v, rule)
-        present.append(v.isNotNull())
-        ok.append(field_ok)
-        values.append(value.alias(name))
-    all_present = present[0]
-    for p in present[1:]:
-        all_present = all_present & p
-    all_ok = ok[0]
-    for o in ok[1:]:
-        all_ok = all_ok & o
-    reason = (F.when(text.isNull(), F.lit("not_utf8"))
-              .when(~is_object, F.lit("not_object"))
-              .when(~all_present, F.lit("missing_field"))
-              .when(~all_ok, F.lit("bad_value")))
-    return df.select("*", *values, reason.alias("reason"))
+    valid message). Extra keys in a payload are ignored.
+
+    The payload is decoded and parsed once per row: the text, the document
+    and each field's variant, kind and text are bound with ``let``, so even
+    a filter on ``reason`` pushed down to the scan parses each payload once.
+    """
+    names = list(fields)
+
+    def with_kinds(text, doc, vs):
+        def body(kt):
+            values, oks = [], []
+            for i, n in enumerate(names):
+                value, ok = _field_value_and_ok(kt[f"k{i}"], kt[f"t{i}"], vs[f"v{i}"], fields[n])
+                values.append(value.alias(n))
+                oks.append(ok)
+            all_present = F.lit(True)
+            all_ok = F.lit(True)
+            for i, ok in enumerate(oks):
+                all_present = all_present & vs[f"v{i}"].isNotNull()
+                all_ok = all_ok & ok
+            reason = (F.when(text.isNull(), F.lit("not_utf8"))
+                      .when(doc.isNull(), F.lit("not_object"))
+                      .when(~all_present, F.lit("missing_field"))
+                      .when(~all_ok, F.lit("bad_value")))
+            return F.struct(*values, reason.alias("reason"))
+
+        kinds = F.struct(*[c for i, _ in enumerate(names) for c in (
+            F.schema_of_variant(vs[f"v{i}"]).alias(f"k{i}"),
+            F.try_variant_get(vs[f"v{i}"], "$", "string").alias(f"t{i}"))])
+        return let(kinds, body)
+
+    def with_doc(text):
+        # Text that starts with '{' and ends with '}' and parses is one object.
+        doc_value = F.when(text.rlike(_OBJECT_SHAPE), F.try_parse_json(text))
+        return let(doc_value, lambda doc: let(
+            F.struct(*[F.try_variant_get(doc, _path(n), "variant").alias(f"v{i}") for i, n in enumerate(names)]),
+            lambda vs: with_kinds(text, doc, vs)))
+
+    parsed = let(utf8_text(data), with_doc)
+    return df.select("*", parsed.alias("_parsed")).select(
+        *df.columns, *[F.col("_parsed")[n].alias(n) for n in names], F.col("_parsed.reason").alias("reason"))
 
 
 def valid_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS) -> DataFrame:
