@@ -109,3 +109,22 @@ def test_sentiment_plan_broadcasts_small_lexicon(spark, sf001):
     plan = review_sentiment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert F is not None
+
+
+def test_service_scoring_keeps_every_document(spark):
+    from tessera.operators.service import score_with_service
+
+    class MadeUpClient:
+        """A made-up stand-in for a remote sentiment service, for this test."""
+
+        def analyze(self, text):
+            if "boom" in text:
+                raise RuntimeError("service refused the request")
+            return (0.5 if "good" in text else -0.5, float(len(text.split())))
+
+    docs = spark.createDataFrame([(1, "good day"), (2, "bad day here"), (3, None), (4, "boom")],
+                                 "doc_id long, text string").repartition(2)
+    got = {r.doc_id: (r.score, r.magnitude, r.error) for r in score_with_service(docs, MadeUpClient).collect()}
+    assert got[1] == (0.5, 2.0, None) and got[2] == (-0.5, 3.0, None)
+    assert got[3] == (None, None, None)
+    assert got[4][:2] == (None, None) and "refused" in got[4][2]
