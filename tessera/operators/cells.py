@@ -121,18 +121,38 @@ def nested_rows(cells: DataFrame) -> DataFrame:
     return per_key.select("row_key", family_map(F.col("cols")).alias("cells"))
 
 
-def late_versions(cells: DataFrame) -> DataFrame:
+# Late-version detection splits each column's versions into at most this many
+# sequence buckets, so a hot column is spread over many tasks.
+LATE_BUCKETS = 4096
+
+
+def late_versions(cells: DataFrame, buckets: int = LATE_BUCKETS) -> DataFrame:
     """Versions written (by ``seq``) after a newer version of the same column.
 
     A distinct version is late when some version of the same column with a
     smaller ``seq`` has a greater ``ts_micros``; ``lag_micros`` is that
-    greatest earlier ``ts_micros`` minus its own. The running maximum is a
-    range frame over ``seq`` ending one below the current row, so equal
-    ``seq`` values never see each other.
+    greatest earlier ``ts_micros`` minus its own.
+
+    The running maximum is a distributed prefix scan, so one hot column never
+    sits in one task: versions are cut into ``seq`` buckets of equal width
+    (at most ``buckets`` over the table's ``seq`` range); the maximum of each
+    bucket is prefix-maxed over the earlier buckets of its column (a small
+    table), then joined back and combined with a running maximum inside the
+    bucket. Both frames end strictly below the current ``seq``.
     """
     distinct = cells.dropDuplicates(CELL_COLUMNS)
-    w = (Window.partitionBy(*COLUMN_KEY).orderBy("seq")
-         .rangeBetween(Window.unboundedPreceding, -1))
-    with_prior = distinct.withColumn("_prior_ts", F.max("ts_micros").over(w))
-    return (with_prior.filter(F.col("_prior_ts") > F.col("ts_micros"))
+    bounds = cells.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return distinct.select(*CELL_COLUMNS, F.lit(None).cast("long").alias("lag_micros")).limit(0)
+    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
+    offset = F.col("seq").cast("decimal(20,0)") - F.lit(bounds["lo"]).cast("decimal(20,0)")
+    bucketed = distinct.withColumn("_b", F.floor(offset / F.lit(width).cast("decimal(20,0)")).cast("long"))
+    key = [*COLUMN_KEY, "_b"]
+    per_bucket = bucketed.groupBy(*key).agg(F.max("ts_micros").alias("_bmax"))
+    earlier = Window.partitionBy(*COLUMN_KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*key, F.max("_bmax").over(earlier).alias("_carry"))
+    inside = Window.partitionBy(*key).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = (bucketed.join(carried, key)
+               .withColumn("_prior_ts", F.greatest(F.max("ts_micros").over(inside), F.col("_carry"))))
+    return (scanned.filter(F.col("_prior_ts") > F.col("ts_micros"))
             .select(*CELL_COLUMNS, (F.col("_prior_ts") - F.col("ts_micros")).alias("lag_micros")))

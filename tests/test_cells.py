@@ -155,3 +155,23 @@ def test_cells_store_sorted_range_layout(spark):
     write_cells(cells(spark, DEVICE_ROWS), target, "w", partitions=2)
     parts = spark.read.parquet(target).select(F.input_file_name().alias("f"), "row_key").collect()
     assert len(parts) == len(DEVICE_ROWS)
+
+
+def test_late_versions_across_buckets_match_one_window(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [("hot", "f", "q", rnd.randrange(1000), s, "v%d" % s) for s in range(400)]
+    rows += [("cold%d" % (i % 5), "f", "q", rnd.randrange(1000), 1000 + i, "w") for i in range(50)]
+    df = cells(spark, rows)
+    want = []
+    best = {}
+    for k, f, q, t, s, v in sorted(rows, key=lambda r: r[4]):
+        prior = best.get(k)
+        if prior is not None and prior > t:
+            want.append((k, s, prior - t))
+        best[k] = t if prior is None else max(prior, t)
+    for buckets in (1, 7, 4096):
+        got = sorted((bytes(r.row_key).decode(), r.seq, r.lag_micros)
+                     for r in cellops.late_versions(df, buckets=buckets).collect())
+        assert got == sorted(want), buckets
