@@ -175,3 +175,24 @@ def test_late_versions_across_buckets_match_one_window(spark):
         got = sorted((bytes(r.row_key).decode(), r.seq, r.lag_micros)
                      for r in cellops.late_versions(df, buckets=buckets).collect())
         assert got == sorted(want), buckets
+
+
+def test_nested_scan_equals_brute_force(spark, sf001):
+    from tessera.plans import device
+
+    raw = spark.read.parquet(f"{sf001}/device_cells.parquet").collect()
+    want = {}
+    for r in raw:
+        cols = want.setdefault(bytes(r.row_key), {}).setdefault(r.family, {})
+        cols.setdefault(bytes(r.qualifier), set()).add((r.ts_micros, r.seq, bytes(r.value)))
+    got = {}
+    for r in device.wide_nested_scan(spark, sf001).collect():
+        got[bytes(r.row_key)] = {fam: {bytes(q): [(v.ts_micros, v.seq, bytes(v.value)) for v in vs]
+                                       for q, vs in qs.items()} for fam, qs in r.cells.items()}
+    assert set(got) == set(want)
+    for key, fams in want.items():
+        assert set(got[key]) == set(fams)
+        for fam, qs in fams.items():
+            assert set(got[key][fam]) == set(qs)
+            for q, versions in qs.items():
+                assert got[key][fam][q] == sorted(versions, reverse=True)

@@ -108,3 +108,26 @@ def test_csv_round_trip_and_existing_folder(spark):
         if part.endswith(".csv"):
             with open(os.path.join(local, part)) as f:
                 assert f.readline() == "record_id,station,column_name,recorded_at,note\n"
+
+
+def test_published_messages_read_back_as_the_rows(spark, sf001):
+    import datetime as dt
+    import json
+
+    from tessera.plans.tables import topic_rows_publish
+
+    rows = {r.arrival_id: r for r in spark.read.parquet(f"{sf001}/arrivals.parquet").collect()}
+    out = topic_rows_publish(spark, sf001).collect()
+    assert len(out) == len(rows)
+    for m in out:
+        doc = json.loads(m.data)
+        assert set(doc) == {"arrival_id", "product", "quantity", "quantity_default", "warehouse", "arrived_at"}
+        r = rows[m.arrival_id]
+        assert doc["arrival_id"] == m.arrival_id
+        assert (doc["product"], doc["quantity"], doc["quantity_default"], doc["warehouse"]) == \
+            (r.product, r.quantity, r.quantity_default, r.warehouse)
+        if r.arrived_at is None:
+            assert doc["arrived_at"] is None
+        else:
+            sent = dt.datetime.fromisoformat(doc["arrived_at"])
+            assert sent.timestamp() == r.arrived_at.timestamp()
