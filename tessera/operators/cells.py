@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import has_prefix, in_any_range, prefix_range
-from tessera.functions.versions import CELL_COLUMNS, COLUMN_KEY, newest, version, version_order
+from tessera.functions.keys import has_prefix, in_any_range
+from tessera.functions.versions import CELL_COLUMNS, COLUMN_KEY, is_column, newest, version, version_order
 
 
 def key_range_scan(cells: DataFrame, ranges) -> DataFrame:
@@ -37,10 +37,6 @@ def key_prefix_scan(cells: DataFrame, prefix) -> DataFrame:
     return cells.filter(has_prefix(F.col("row_key"), prefix))
 
 
-def prefix_ranges(prefixes) -> list[tuple]:
-    return [prefix_range(p) for p in prefixes]
-
-
 def newest_cells(cells: DataFrame) -> DataFrame:
     """The newest version of every column (row_key, family, qualifier)."""
     return (cells.groupBy(*COLUMN_KEY)
@@ -76,8 +72,6 @@ def latest_columns(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> Dat
     filtered to those columns before grouping, so a key that lacks one of
     them still appears, with NULL for it. One aggregate for all columns.
     """
-    from tessera.functions.versions import is_column
-
     aggs = [newest(is_column(fam, q)).alias(name) for name, (fam, q) in columns.items()]
     return cells.groupBy("row_key").agg(*aggs)
 

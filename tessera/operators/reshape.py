@@ -131,11 +131,9 @@ def cells_to_rows(cells: DataFrame, columns: dict[str, tuple[str, str, str]],
 
     ``on_error="fail"``: the job fails on a key that is not UTF-8, a missing
     column, or a value that does not parse. ``on_error="flag"``: such values
-    are NULL and a ``bad`` array lists the failing columns in output order
-    (a non-UTF-8 key gives a NULL key). With ``skip_bad_keys`` keys that are
-    not UTF-8 are dropped instead. ``missing_is_bad`` is implied by "fail";
-    in "flag" mode a missing column is bad too unless listed in
-    ``optional``.
+    are NULL and a ``bad`` array lists the missing or failing columns in
+    output order (a non-UTF-8 key gives a NULL key). With ``skip_bad_keys``
+    keys that are not UTF-8 are dropped instead.
     """
     return _cells_to_rows(cells, columns, key_as, on_error, skip_bad_keys, optional=())
 

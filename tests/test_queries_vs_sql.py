@@ -5,7 +5,7 @@ and on the small tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tessera.plans import cache, device, files, lines, readings, records, reviews, streams, tables
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (device.phone_build_report, device.PHONE_BUILD_REPORT_SQL),

@@ -10,7 +10,7 @@ from tessera.plans import lines as line_jobs
 from tessera.plans import readings as reading_jobs
 from tessera.streaming import jobs
 from tessera.workspace import run_dir, unique_table_name
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 
 def split_topic(spark, source, folder, parts, upto=None):
