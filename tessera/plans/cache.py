@@ -64,3 +64,32 @@ SELECT time_bucket(INTERVAL 1 HOUR, r.requested_at) AS hour_start, count(*) AS r
        count(k.key) AS hits, count(k.key) / count(*) AS hit_rate
 FROM cache_requests r LEFT JOIN k ON r.key = k.key GROUP BY ALL
 """
+
+
+def cache_key_churn_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of the set log: set operations, keys set, and keys that
+    churned (set at least twice that day with at least two different values,
+    NULL counting as a value). Replayed sets (same seq) count once.
+
+    Two aggregates: per day and key (values counted distinct as structs so
+    NULL is a value), then per day.
+    """
+    sets = read_table(spark, folder, "cache_sets").dropDuplicates(["seq"])
+    per_key = (sets.select(utc_floor("set_at", 86_400_000_000).cast("date").alias("day"), "key", "value")
+               .groupBy("day", "key")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("value")).alias("values")))
+    return per_key.groupBy("day").agg(
+        F.sum("n").alias("sets"), F.count(F.lit(1)).alias("keys"),
+        F.count(F.when((F.col("n") >= 2) & (F.col("values") >= 2), 1)).alias("churned_keys"))
+
+
+CACHE_KEY_CHURN_DAILY_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) * FROM cache_sets),
+k AS (
+  SELECT CAST(time_bucket(INTERVAL 1 DAY, set_at) AS DATE) AS day, key, count(*) AS n,
+         count(DISTINCT struct_pack(v := value)) AS vals
+  FROM s GROUP BY ALL
+)
+SELECT day, sum(n)::BIGINT AS sets, count(*) AS keys, count(*) FILTER (WHERE n >= 2 AND vals >= 2) AS churned_keys
+FROM k GROUP BY day
+"""

@@ -28,5 +28,6 @@ JOBS = {
         streams.readings_latest_per_sensor, streams.readings_stream_to_cells, streams.cache_lookup_stream,
         streams.review_sentiment_stream,
         files.csv_header_write, files.schema_conform_cast,
+        cache.cache_key_churn_daily, device.cell_ttl_compaction, readings.reading_gaps_per_sensor,
     )
 }

@@ -365,3 +365,36 @@ def approx_devices_per_build(spark: SparkSession, folder: str) -> DataFrame:
     builds = device_cells(spark, folder).filter(is_column("stats_summary", "os_build"))
     return builds.groupBy(F.col("value").alias("os_build")).agg(
         F.approx_count_distinct("row_key", rsd=0.01).cast("double").alias("devices_est"))
+
+
+# Versions younger than this, measured back from the table's newest version
+# time, survive retention compaction.
+RETENTION_MICROS = 30 * 86_400_000_000
+
+
+def cell_ttl_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a new cell table keeping every distinct version written within
+    30 days of the table's newest version time, plus the newest version of
+    every column however old, and return its rows.
+
+    The cutoff is a scalar subquery over the table; the newest versions come
+    from the partially aggregated newest-cell read, and the union is made
+    distinct before it is written.
+    """
+    cells = device_cells(spark, folder)
+    cutoff = cells.agg(F.max("ts_micros")).scalar() - F.lit(RETENTION_MICROS)
+    recent = cells.filter(F.col("ts_micros") >= cutoff).select(*CELL_COLUMNS)
+    kept = recent.unionByName(cellops.newest_cells(cells)).dropDuplicates(CELL_COLUMNS)
+    target = run_dir(spark, "ttl_cells")
+    write_cells(kept, target, write_id="ttl-compaction")
+    return scan_cells(spark, target)
+
+
+CELL_TTL_COMPACTION_SQL = f"""
+SELECT DISTINCT row_key, family, qualifier, ts_micros, seq, value FROM device_cells
+WHERE ts_micros >= (SELECT max(ts_micros) FROM device_cells) - {30 * 86_400_000_000}
+UNION
+SELECT row_key, family, qualifier, ts_micros, seq, value FROM (
+  SELECT *, {_NEWEST_RANK_SQL} AS rk FROM (SELECT DISTINCT * FROM device_cells)
+) WHERE rk = 1
+"""

@@ -8,7 +8,7 @@ job counts each ``message_id`` once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.messages import parse_messages
@@ -132,3 +132,51 @@ SELECT field1, field2, field3, publish_time, message_id FROM ({READINGS_VALID_SQ
 WHERE field1 IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY field1 ORDER BY publish_time DESC, message_id DESC) = 1
 """
+
+
+# A gap between consecutive readings of a sensor longer than this is long.
+LONG_GAP_SECONDS = 3600
+
+
+def reading_gaps_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: valid readings, the longest publish-time gap between
+    consecutive readings (seconds, NULL for a single reading) and how many
+    gaps exceed one hour, to spot sensors that go silent.
+
+    A sensor's readings are split by UTC hour so a hot sensor is spread over
+    many tasks: gaps inside an hour come from a window per (sensor, hour);
+    the gap into an hour from the previous non-empty hour comes from a small
+    per-hour table of first and last times, windowed per sensor.
+    """
+    valid = (distinct_valid_readings(reading_messages(spark, folder))
+             .filter(F.col("field1").isNotNull())
+             .select("field1", "message_id", F.unix_micros("publish_time").alias("t")))
+    hourly = valid.withColumn("h", F.floor(F.col("t") / F.lit(3_600_000_000)).cast("long"))
+    inside = Window.partitionBy("field1", "h").orderBy("t", "message_id")
+    within = (hourly.withColumn("gap", F.col("t") - F.lag("t").over(inside))
+              .filter(F.col("gap").isNotNull())
+              .select("field1", "gap"))
+    hours = hourly.groupBy("field1", "h").agg(F.min("t").alias("first"), F.max("t").alias("last"),
+                                              F.count(F.lit(1)).alias("n"))
+    across = (hours.withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy("field1").orderBy("h")))
+              .filter(F.col("gap").isNotNull()).select("field1", "gap"))
+    counts = hours.groupBy("field1").agg(F.sum("n").alias("readings"))
+    gaps = within.unionByName(across).groupBy("field1").agg(
+        (F.max("gap") / F.lit(1_000_000.0)).alias("max_gap_seconds"),
+        F.count(F.when(F.col("gap") > F.lit(LONG_GAP_SECONDS * 1_000_000), 1)).alias("long_gaps"))
+    return (counts.join(gaps, "field1", "left")
+            .select("field1", "readings", "max_gap_seconds",
+                    F.coalesce("long_gaps", F.lit(0)).cast("long").alias("long_gaps")))
+
+
+READING_GAPS_PER_SENSOR_SQL = f"""
+WITH v AS (SELECT * FROM ({READINGS_VALID_SQL}) WHERE field1 IS NOT NULL),
+g AS (
+  SELECT field1, epoch_us(publish_time) - lag(epoch_us(publish_time))
+           OVER (PARTITION BY field1 ORDER BY publish_time, message_id) AS gap
+  FROM v
+)
+SELECT field1, count(*) AS readings, max(gap) / 1000000.0 AS max_gap_seconds,
+       count(*) FILTER (WHERE gap > {LONG_GAP_SECONDS * 1_000_000}) AS long_gaps
+FROM g GROUP BY field1
+"""

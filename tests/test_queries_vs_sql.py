@@ -57,6 +57,9 @@ CASES = [
     (streams.review_sentiment_stream, reviews.REVIEW_SENTIMENT_SQL),
     (files.csv_header_write, files.CSV_RECORDS_SQL),
     (files.schema_conform_cast, files.CONFORMED_RECORDS_SQL),
+    (cache.cache_key_churn_daily, cache.CACHE_KEY_CHURN_DAILY_SQL),
+    (device.cell_ttl_compaction, device.CELL_TTL_COMPACTION_SQL),
+    (readings.reading_gaps_per_sensor, readings.READING_GAPS_PER_SENSOR_SQL),
 ]
 
 
