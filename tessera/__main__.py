@@ -37,7 +37,9 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tessera-{args.job}")
+             .config("spark.ui.enabled", "false")
+             .getOrCreate())
     result = JOBS[args.job](spark, args.input_folder)
     if args.format == "csv":
         from tessera.sources.csv import csv_sink

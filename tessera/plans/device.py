@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import in_any_range, prefix_range
-from tessera.functions.versions import CELL_COLUMNS, COLUMN_KEY, is_column, newest, utc_day, version_order
+from tessera.functions.versions import CELL_COLUMNS, is_column, utc_day, version_order
 from tessera.operators import cells as cellops
 from tessera.operators.report import build_lines, join_lines, kind_of
 from tessera.sources.cellstore import scan_cells, write_cells

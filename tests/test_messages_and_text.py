@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.kv import kv_get, kv_set
 from tessera.operators.messages import parse_messages
@@ -108,7 +107,6 @@ def test_sentiment_plan_broadcasts_small_lexicon(spark, sf001):
 
     plan = review_sentiment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert F is not None
 
 
 def test_service_scoring_keeps_every_document(spark):
