@@ -55,8 +55,22 @@ def build_lines(cells: DataFrame, prefixes, family: str, qualifier: str,
     """One report line per key: ``Rowkey: <key>, <label>: <value>``."""
     label = label or qualifier
     rows = newest_text_per_key(cells, prefixes, family, qualifier)
-    return rows.withColumn(
-        "line", F.concat(F.lit("Rowkey: "), F.col("row_key"), F.lit(f", {label}: "), F.col("value")))
+    return format_rows(rows, "Rowkey: {}, " + label + ": {}",
+                       "row_key", "value")
+
+
+def format_rows(df: DataFrame, template: str, *cols: str, name: str = "line") -> DataFrame:
+    """Add one text line per row rendered from a ``{}`` template, e.g.
+    ``format_rows(df, "Rowkey: {}, os_build: {}", "row_key", "os_build")``.
+    The template's literal text is kept exactly; a NULL value renders as
+    ``null``."""
+    parts = template.split("{}")
+    if len(parts) != len(cols) + 1:
+        raise ValueError(f"template has {len(parts) - 1} slots for {len(cols)} columns")
+    pieces = [F.lit(parts[0])]
+    for c, text in zip(cols, parts[1:]):
+        pieces += [F.coalesce(F.col(c).cast("string"), F.lit("null")), F.lit(text)]
+    return df.withColumn(name, F.concat(*pieces))
 
 
 def kind_of(key: Column, kinds: dict[str, str]) -> Column:

@@ -50,21 +50,65 @@ def _regex_literal(s: str) -> str:
     return re.escape(s)
 
 
-def lines_to_cells(lines: DataFrame, family: str, qualifier: str,
-                   ts_micros: Column, seq: Column) -> DataFrame:
-    """Cell versions of ``family:qualifier`` from split lines that are
-    valid and have a non-empty key (``reason`` is NULL)."""
-    ok = lines.filter(F.col("reason").isNull())
+def cell_put(df: DataFrame, key: str, value: str, family: str, qualifier: str,
+             ts_micros: Column | None = None, seq: Column | None = None) -> DataFrame:
+    """One new version of the fixed column ``family:qualifier`` per input
+    row, keyed by ``key``; other cells of the row are untouched because
+    writes only append. Text keys and values are stored as UTF-8 bytes.
+    Rows with a NULL or empty key or a NULL value are not written (route them
+    first). Without ``ts_micros``/``seq`` every version of the write gets one
+    driver-side timestamp and sequence 0."""
+    from tessera.sources.cellstore import now_micros
+
+    ts_micros = ts_micros if ts_micros is not None else F.lit(now_micros())
+    seq = seq if seq is not None else F.lit(0)
+
+    def as_bytes(c: str) -> Column:
+        t = df.schema[c].dataType.typeName()
+        return F.col(c) if t == "binary" else F.encode(F.col(c).cast("string"), "UTF-8")
+
+    ok = df.filter(F.col(key).isNotNull() & (F.length(key) > 0) & F.col(value).isNotNull())
     return ok.select(
-        F.encode("row_key", "UTF-8").alias("row_key"),
+        as_bytes(key).alias("row_key"),
         F.lit(family).alias("family"),
         F.lit(bytearray(qualifier.encode("utf-8"))).alias("qualifier"),
         ts_micros.cast("long").alias("ts_micros"),
         seq.cast("long").alias("seq"),
-        F.encode("value", "UTF-8").alias("value"),
+        as_bytes(value).alias("value"),
     )
 
 
+def lines_to_cells(lines: DataFrame, family: str, qualifier: str,
+                   ts_micros: Column, seq: Column) -> DataFrame:
+    """Cell versions of ``family:qualifier`` from split lines that are
+    valid and have a non-empty key (``reason`` is NULL)."""
+    return cell_put(lines.filter(F.col("reason").isNull()), "row_key", "value", family, qualifier,
+                    ts_micros, seq)
+
+
+def transcode_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert whole columns between values and their text bytes.
+
+    ``types`` maps a column to ``"bytes"`` (any value to UTF-8 text bytes),
+    or, for byte columns, to ``"string"`` (UTF-8 decode), ``"bigint"`` or
+    ``"double"`` (decode and parse with the exact text rules). A value that
+    does not convert is NULL; other columns pass through.
+    """
+    out = []
+    for f in df.schema.fields:
+        target = types.get(f.name)
+        c = F.col(f.name)
+        if target is None:
+            out.append(c)
+        elif target == "bytes":
+            out.append(F.encode(to_text(c, f.dataType), "UTF-8").alias(f.name))
+        elif target in ("string", "bigint", "double"):
+            out.append(PARSERS[target](utf8_text(c)).alias(f.name))
+        else:
+            raise ValueError(f"unknown target {target!r} for {f.name}")
+    return df.select(*out)
+
+
 # --- rows to cells -------------------------------------------------------------------
 
 def key_is_usable(key: str = "row_key") -> Column:

@@ -119,6 +119,20 @@ def table_export_to_cells(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def export_query_to_cells(spark: SparkSession, sql: str, table: str, args: dict | None = None,
+                          key: str = "row_key", family: str = "cf", **views) -> DataFrame:
+    """Export the result of a SQL query (bound ``args``, optional ``views``)
+    as cells of ``family`` into the cell table at ``table``: each row keyed
+    by ``key``, every other non-NULL column a cell. Returns the cells
+    written."""
+    from tessera.sources.tables import query_source
+
+    rows = query_source(spark, sql, args, **views)
+    cells = rows_to_cells(rows, key=key, family=family, ts_micros=F.lit(now_micros()), seq=F.lit(0))
+    write_cells(cells, table, write_id=f"export-{now_micros()}")
+    return scan_cells(spark, table)
+
+
 def export_round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows to cells and import them back; for every key that occurs
     once with non-NULL field2 and field3, the imported values and whether

@@ -120,3 +120,38 @@ def test_export_cells_read_back_as_numbers(spark, sf001):
     want3 = rows.filter(F.col("row_key").isNotNull() & (F.col("row_key") != "") & F.col("field3").isNotNull()) \
         .select("row_key", F.col("field3").alias("v"))
     assert got3.exceptAll(want3).count() == 0 and want3.exceptAll(got3).count() == 0
+
+
+def test_cell_put_and_transcode(spark):
+    from tessera.operators.reshape import cell_put, transcode_columns
+
+    df = spark.createDataFrame([("k1", 7), ("", 1), (None, 2), ("k2", None)], "k string, n long")
+    cells = cell_put(df, "k", "n", "cf1", "column1", ts_micros=F.lit(5), seq=F.lit(1)).collect()
+    assert [(bytes(c.row_key), c.family, bytes(c.qualifier), c.ts_micros, c.seq, bytes(c.value)) for c in cells] == \
+        [(b"k1", "cf1", b"column1", 5, 1, b"7")]
+    raw = spark.createDataFrame([(bytearray(b" 12 "), bytearray(b"1e3"), bytearray(b"\xff"))],
+                                "a binary, b binary, c binary")
+    got = transcode_columns(raw, {"a": "bigint", "b": "double", "c": "string"}).collect()[0]
+    assert (got.a, got.b, got.c) == (12, 1000.0, None)
+    back = transcode_columns(spark.createDataFrame([(1.0e7, 3)], "x double, y long"), {"x": "bytes", "y": "bytes"})
+    assert [bytes(v) for v in back.collect()[0]] == [b"1.0E7", b"3"]
+
+
+def test_format_rows(spark):
+    from tessera.operators.report import format_rows
+
+    df = spark.createDataFrame([("phone#1", "A"), ("phone#2", None)], "row_key string, os_build string")
+    got = [r.line for r in format_rows(df, "Rowkey: {}, os_build: {}", "row_key", "os_build").collect()]
+    assert got == ["Rowkey: phone#1, os_build: A", "Rowkey: phone#2, os_build: null"]
+
+
+def test_export_query_to_cells(spark, sf001):
+    from tessera.plans.records import export_query_to_cells
+
+    rows = spark.read.parquet(f"{sf001}/export_rows.parquet")
+    target = run_dir(spark, "query_export")
+    out = export_query_to_cells(spark, "SELECT row_key, field2 FROM src WHERE tier = :tier", target,
+                                args={"tier": "gold"}, src=rows)
+    want = rows.filter((F.col("tier") == "gold") & F.col("row_key").isNotNull() & (F.col("row_key") != "")
+                       & F.col("field2").isNotNull()).count()
+    assert out.count() == want
