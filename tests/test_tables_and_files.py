@@ -131,3 +131,15 @@ def test_published_messages_read_back_as_the_rows(spark, sf001):
         else:
             sent = dt.datetime.fromisoformat(doc["arrived_at"])
             assert sent.timestamp() == r.arrived_at.timestamp()
+
+
+def test_command_line_runner_lists_and_runs(sf0001, scratch_dir):
+    import subprocess
+    import sys
+
+    listed = subprocess.run([sys.executable, "-m", "tessera", "list"], capture_output=True, text=True, check=True)
+    assert "phone_build_report" in listed.stdout
+    out = os.path.join(scratch_dir, "report")
+    subprocess.run([sys.executable, "-m", "tessera", "run", "phone_build_report", sf0001, out, "--format", "json"],
+                   capture_output=True, text=True, check=True, timeout=600)
+    assert any(name.endswith(".json") for name in os.listdir(out))
