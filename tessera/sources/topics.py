@@ -38,6 +38,20 @@ def topic_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Map rows of Spark's Kafka source (``key, value, topic, partition,
+    offset, timestamp``) to the topic message shape used here. The message id
+    is the offset within its partition, made unique across partitions by
+    placing the partition number in the top 16 bits; ``ordering_key`` is the
+    Kafka key as text. Works on streaming and batch reads alike."""
+    return df.select(
+        ((F.col("partition").cast("long") * F.lit(1 << 47)) + F.col("offset")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").alias("data"),
+        F.col("key").cast("string").alias("ordering_key"),
+    )
+
+
 def topic_batch(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read everything published to a topic so far as a bounded table."""
     reader = spark.read

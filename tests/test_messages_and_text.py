@@ -126,3 +126,21 @@ def test_service_scoring_keeps_every_document(spark):
     assert got[1] == (0.5, 2.0, None) and got[2] == (-0.5, 3.0, None)
     assert got[3] == (None, None, None)
     assert got[4][:2] == (None, None) and "refused" in got[4][2]
+
+
+def test_kafka_rows_map_to_messages(spark):
+    import datetime as dt
+
+    from tessera.operators.messages import parse_messages
+    from tessera.sources.topics import from_kafka
+
+    # made-up rows in the shape of Spark's Kafka source
+    t = dt.datetime(2026, 9, 1)
+    kafka = spark.createDataFrame(
+        [(bytearray(b"s1"), bytearray(b'{"field1":"a","field2":1,"field3":2}'), "readings", 0, 5, t),
+         (None, bytearray(b"[1]"), "readings", 3, 5, t)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = parse_messages(from_kafka(kafka)).collect()
+    assert len({r.message_id for r in got}) == 2
+    assert sorted(r.reason or "" for r in got) == ["", "not_object"]
+    assert {r.ordering_key for r in got} == {"s1", None}
