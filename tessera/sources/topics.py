@@ -8,12 +8,12 @@ so the jobs downstream of ``topic_stream`` work on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.workspace import is_directory
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType(), True),
     T.StructField("publish_time", T.TimestampType(), True),
@@ -32,8 +32,8 @@ def topic_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if not is_directory(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -55,6 +55,15 @@ def quote_path(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own file system
+    (HDFS, object store or local), not of the driver's disk."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read the Parquet input table ``name`` from ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
