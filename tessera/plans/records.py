@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,8 +138,12 @@ def export_round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     once with non-NULL field2 and field3, the imported values and whether
     they equal the originals (NaN equals NaN, -0.0 equals 0.0)."""
     rows = read_table(spark, folder, "export_rows")
+    # Keys are counted with an aggregate (map-side partial counts), so a key
+    # that repeats very often is never gathered into one task.
     once = (rows.filter(key_is_usable("row_key"))
-            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("row_key")))
+            .groupBy("row_key")
+            .agg(F.count(F.lit(1)).alias("_n"), F.first("field2").alias("field2"),
+                 F.first("field3").alias("field3"))
             .filter((F.col("_n") == 1) & F.col("field2").isNotNull() & F.col("field3").isNotNull())
             .select("row_key", "field2", "field3"))
     back = cells_to_rows(export_cells(once), RECORD_COLUMNS, key_as="row_key", on_error="flag")
