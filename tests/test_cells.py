@@ -171,10 +171,10 @@ def test_late_versions_across_buckets_match_one_window(spark):
         if prior is not None and prior > t:
             want.append((k, s, prior - t))
         best[k] = t if prior is None else max(prior, t)
-    for buckets in (1, 7, 4096):
+    for hot_min, buckets in ((10**9, 4096), (100, 1), (100, 7), (100, 4096), (5, 3)):
         got = sorted((bytes(r.row_key).decode(), r.seq, r.lag_micros)
-                     for r in cellops.late_versions(df, buckets=buckets).collect())
-        assert got == sorted(want), buckets
+                     for r in cellops.late_versions(df, hot_min_versions=hot_min, buckets=buckets).collect())
+        assert got == sorted(want), (hot_min, buckets)
 
 
 def test_nested_scan_equals_brute_force(spark, sf001):

@@ -31,7 +31,7 @@ def as_set(df):
 @pytest.mark.parametrize("op", [
     lambda df: cellops.newest_cells(df),
     lambda df: cellops.newest_versions(df, 2),
-    lambda df: cellops.late_versions(df, buckets=16),
+    lambda df: cellops.late_versions(df, hot_min_versions=100, buckets=16),
     lambda df: cellops.cells_as_of(df, 25),
     lambda df: cellops.pivot_latest_values(df, {"b": ("stats_summary", "os_build"), "n": ("stats_summary", "os_name")}),
     lambda df: join_lines(build_lines(df, ["phone#"], "stats_summary", "os_build")),
