@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.versions import MICROS_PER_HOUR, utc_floor
+from tessera.functions.versions import MICROS_PER_HOUR, utc_day, utc_floor
 from tessera.operators.kv import kv_get, kv_set
 from tessera.sources.tables import table_replace, table_scan
 from tessera.workspace import read_table, unique_table_name
@@ -75,7 +75,7 @@ def cache_key_churn_daily(spark: SparkSession, folder: str) -> DataFrame:
     NULL is a value), then per day.
     """
     sets = read_table(spark, folder, "cache_sets").dropDuplicates(["seq"])
-    per_key = (sets.select(utc_floor("set_at", 86_400_000_000).cast("date").alias("day"), "key", "value")
+    per_key = (sets.select(utc_day(F.unix_micros("set_at")).alias("day"), "key", "value")
                .groupBy("day", "key")
                .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("value")).alias("values")))
     return per_key.groupBy("day").agg(
