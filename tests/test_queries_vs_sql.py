@@ -71,3 +71,23 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+TIME_CASES = [
+    (device.cell_writes_per_day, device.CELL_WRITES_PER_DAY_SQL),
+    (cache.cache_key_churn_daily, cache.CACHE_KEY_CHURN_DAILY_SQL),
+    (cache.cache_hit_rate_hourly, cache.CACHE_HIT_RATE_HOURLY_SQL),
+    (tables.column_default_set, tables.COLUMN_DEFAULT_SET_SQL),
+    (files.schema_conform_cast, files.CONFORMED_RECORDS_SQL),
+    (streams.readings_windowed_counts, readings.READINGS_WINDOWED_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_CASES, ids=[c[0].__name__ for c in TIME_CASES])
+def test_time_buckets_ignore_session_time_zone(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
