@@ -3,9 +3,10 @@
 Every job reads a source as a stream, processes it in micro-batches with a
 checkpoint, and writes through an idempotent sink (``streaming.sinks``), so
 the result does not depend on batch sizes, on stopping and restarting from
-the checkpoint, or on a batch being replayed. ``drain`` runs the stream
-until everything available has been processed, then the caller reads the
-sink back.
+the checkpoint, or on a batch being replayed. By default a job drains what
+is available and returns its sink read back as a DataFrame; with ``every``
+(a processing-time interval such as ``"1 minute"``) it keeps running and
+returns the started ``StreamingQuery``.
 
 Redelivered messages: cell writers need no state, because a redelivered
 message writes the same version again. Jobs that count or append rows drop
@@ -28,7 +29,7 @@ from tessera.plans.lines import load_lines, newest_line_values
 from tessera.sources.cellstore import scan_cells, write_cells
 from tessera.sources.tables import table_create, table_replace, table_scan
 from tessera.sources.topics import topic_stream
-from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_to_completion, write_batch
+from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
 
 LINE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -71,7 +72,8 @@ def _write_id(batch_id: int) -> str:
 # --- lines to cells -------------------------------------------------------------------
 
 def lines_to_cells_stream(spark: SparkSession, topic: str, paths: StreamPaths,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          every: str | None = None):
     """Write ``row_key,value`` line messages as ``cf1:column1`` versions,
     one cell write per micro-batch (replays overwrite their own write),
     quarantine invalid lines, then read each key's newest value."""
@@ -81,7 +83,9 @@ def lines_to_cells_stream(spark: SparkSession, topic: str, paths: StreamPaths,
         load_lines(batch, paths.output, write_id=_write_id(batch_id),
                    quarantine=paths.quarantine)
 
-    run_to_completion(stream, handle, paths.checkpoint)
+    query = run_stream(stream, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     return newest_line_values(scan_cells(spark, paths.output))
 
 
@@ -92,7 +96,8 @@ def _parsed_readings(spark: SparkSession, topic: str, max_files: int | None) ->
 
 
 def readings_to_table(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      every: str | None = None):
     """Append the three declared fields of every distinct valid message to
     a typed table (created when absent) and quarantine the rest.
 
@@ -115,12 +120,15 @@ def readings_to_table(spark: SparkSession, topic: str, table: str, paths: Stream
                     paths.quarantine, batch_id)
         batch.unpersist()
 
-    run_to_completion(parsed, handle, paths.checkpoint)
+    query = run_stream(parsed, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     return table_scan(spark, table).drop(BATCH_COLUMN)
 
 
 def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             every: str | None = None):
     """Distinct valid readings per sensor in fixed one-hour windows of
     publish time, with min, max and mean of field3.
 
@@ -141,7 +149,9 @@ def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths:
     def handle(batch: DataFrame, batch_id: int) -> None:
         table_replace(batch, table)
 
-    run_to_completion(result, handle, paths.checkpoint, output_mode="complete")
+    query = run_stream(result, handle, paths.checkpoint, output_mode="complete", every=every)
+    if every:
+        return query
     return table_scan(spark, table)
 
 
@@ -153,7 +163,8 @@ def latest_per_sensor(readings: DataFrame) -> DataFrame:
 
 
 def readings_latest_per_sensor(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               every: str | None = None):
     """Keep ``table`` holding the latest valid reading of each sensor.
 
     Each micro-batch's newest reading per sensor is merged into the table by
@@ -170,12 +181,15 @@ def readings_latest_per_sensor(spark: SparkSession, topic: str, table: str, path
             updates = latest_per_sensor(table_scan(spark, table).unionByName(updates))
         table_replace(updates, table)
 
-    run_to_completion(valid, handle, paths.checkpoint)
+    query = run_stream(valid, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     return table_scan(spark, table)
 
 
 def readings_to_cells(spark: SparkSession, topic: str, paths: StreamPaths,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      every: str | None = None):
     """Write every valid reading with a sensor name as ``cf:field2`` and
     ``cf:field3`` versions under the sensor's key, then read each sensor's
     newest version per field as text."""
@@ -200,7 +214,9 @@ def readings_to_cells(spark: SparkSession, topic: str, paths: StreamPaths,
                     paths.quarantine, batch_id)
         batch.unpersist()
 
-    run_to_completion(valid, handle, paths.checkpoint)
+    query = run_stream(valid, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     newest = newest_cells(scan_cells(spark, paths.output))
     return newest.select(F.col("row_key").cast("string").alias("row_key"),
                          F.col("qualifier").cast("string").alias("qualifier"),
@@ -217,7 +233,8 @@ REQUEST_SCHEMA = T.StructType([
 
 
 def cache_lookup_stream(spark: SparkSession, requests_path: str, store: DataFrame,
-                        paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
+                        paths: StreamPaths, max_files_per_trigger: int | None = None,
+                        every: str | None = None):
     """Look up a stream of requested keys in a fixed store (stream-static
     left join); misses give NULL. Output batches are idempotent."""
     requests = topic_stream(spark, requests_path, REQUEST_SCHEMA, max_files_per_trigger)
@@ -226,7 +243,9 @@ def cache_lookup_stream(spark: SparkSession, requests_path: str, store: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, paths.output, batch_id)
 
-    run_to_completion(looked_up, handle, paths.checkpoint)
+    query = run_stream(looked_up, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("key", T.StringType()),
                            T.StructField("value", T.StringType()), T.StructField("hit", T.BooleanType())])
     return read_batches(spark, paths.output, schema)
@@ -242,7 +261,8 @@ REVIEW_SCHEMA = T.StructType([
 
 
 def review_sentiment_stream(spark: SparkSession, reviews_path: str, lexicon: DataFrame,
-                            paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
+                            paths: StreamPaths, max_files_per_trigger: int | None = None,
+                            every: str | None = None):
     """Score reviews as they arrive; each micro-batch's scores go to their
     own batch partition, so a restart or replay never writes a review twice."""
     reviews = topic_stream(spark, reviews_path, REVIEW_SCHEMA, max_files_per_trigger)
@@ -250,7 +270,9 @@ def review_sentiment_stream(spark: SparkSession, reviews_path: str, lexicon: Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(sentiment(batch, lexicon, "doc_id", "text"), paths.output, batch_id)
 
-    run_to_completion(reviews, handle, paths.checkpoint)
+    query = run_stream(reviews, handle, paths.checkpoint, every=every)
+    if every:
+        return query
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("score", T.DoubleType()),
                            T.StructField("magnitude", T.DoubleType())])
     return read_batches(spark, paths.output, schema)

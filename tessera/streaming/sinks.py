@@ -54,18 +54,24 @@ def read_batches(spark, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run_to_completion(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                      checkpoint: str, name: str | None = None,
-                      output_mode: str = "append") -> StreamingQuery:
-    """Process everything available now through ``handle`` in micro-batches
-    and wait until the stream is drained. A restart with the same
-    ``checkpoint`` resumes after the last committed batch."""
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
+               checkpoint: str, name: str | None = None, output_mode: str = "append",
+               every: str | None = None) -> StreamingQuery:
+    """Run ``stream`` through ``handle`` in micro-batches with a checkpoint.
+
+    Without ``every`` the stream processes everything available now and this
+    call waits until it is drained; with ``every`` (for example
+    ``"1 minute"``) it keeps running on that processing-time trigger and the
+    started query is returned at once. A restart with the same ``checkpoint``
+    resumes after the last committed batch.
+    """
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint)
-              .outputMode(output_mode)
-              .trigger(availableNow=True))
+              .outputMode(output_mode))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    query.awaitTermination()
+    if not every:
+        query.awaitTermination()
     return query

@@ -92,3 +92,19 @@ def test_readings_to_cells_newest_per_sensor(spark, sf001):
     assert set(got) == set(want)
     for key, (_, v) in want.items():
         assert (float(got[key]) == v) if key[1] == "field3" else (int(got[key]) == v)
+
+
+def test_stream_keeps_running_on_a_trigger(spark, sf001):
+    topic = local(run_dir(spark, "line_topic_live"))
+    src = os.path.join(sf001, "line_messages.parquet")
+    split_topic(spark, src, topic, parts=2, upto=1)
+    paths = jobs.StreamPaths(run_dir(spark, "lines_live"))
+    query = jobs.lines_to_cells_stream(spark, topic, paths, every="1 second")
+    try:
+        query.processAllAvailable()
+        split_topic(spark, src, topic, parts=2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = jobs.lines_to_cells_stream(spark, topic, paths)
+    assert_same(out, sf001, line_jobs.LINES_TO_CELLS_SQL)
