@@ -196,3 +196,14 @@ def test_nested_scan_equals_brute_force(spark, sf001):
             assert set(got[key][fam]) == set(qs)
             for q, versions in qs.items():
                 assert got[key][fam][q] == sorted(versions, reverse=True)
+
+
+def test_no_python_in_core_job_plans(spark, sf0001):
+    from tessera.plans.catalog import JOBS
+
+    python_jobs = {"row_function_map", "row_function_flat_map", "review_positive_model"}
+    for name, job in JOBS.items():
+        if name in python_jobs:
+            continue
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan, name

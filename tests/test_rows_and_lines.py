@@ -155,3 +155,24 @@ def test_export_query_to_cells(spark, sf001):
     want = rows.filter((F.col("tier") == "gold") & F.col("row_key").isNotNull() & (F.col("row_key") != "")
                        & F.col("field2").isNotNull()).count()
     assert out.count() == want
+
+
+def test_snapshot_failure_keeps_previous_rows(spark, scratch_dir):
+    import os
+
+    from tessera.plans.records import cells_snapshot_to_table
+    from tessera.sources.tables import table_scan
+    from tessera.workspace import unique_table_name
+
+    good = record(spark, [("a", "field2", 1, "1"), ("a", "field3", 1, "1.5"),
+                          ("b", "field2", 1, " 2 "), ("b", "field3", 1, "nan")])
+    bad = good.unionByName(record(spark, [("b", "field2", 2, "1.5")]))  # newest field2 of b does not parse
+    table = unique_table_name("records_test")
+    good.write.parquet(os.path.join(scratch_dir, "good", "record_cells.parquet"))
+    bad.write.parquet(os.path.join(scratch_dir, "bad", "record_cells.parquet"))
+    first = sorted((r.field1, r.field2) for r in
+                   cells_snapshot_to_table(spark, os.path.join(scratch_dir, "good"), table).collect())
+    assert first == [("a", 1), ("b", 2)]
+    with pytest.raises(Exception, match="missing or does not parse"):
+        cells_snapshot_to_table(spark, os.path.join(scratch_dir, "bad"), table)
+    assert sorted((r.field1, r.field2) for r in table_scan(spark, table).collect()) == first
