@@ -160,30 +160,28 @@ def column_set_default(spark: SparkSession, name: str, column: str, value_sql: s
 def insert_with_defaults(df: DataFrame, name: str, asks_default: dict[str, str]) -> None:
     """Insert rows by column name where some rows ask for a column default.
 
-    ``asks_default`` maps a table column to a boolean column of ``df``; rows
-    where it is true omit that column, so the table's current default (or
-    NULL when none is set) is stored, exactly as ``INSERT ... DEFAULT``.
-    Rows are split by their pattern of markers and each part is one
-    ``INSERT INTO t (cols) SELECT ...``; the markers are not stored.
+    ``asks_default`` maps a table column to a boolean column of ``df``; where
+    it is true the row stores the table's current default for that column
+    (NULL when none is set), exactly as ``INSERT ... VALUES (DEFAULT)``
+    would; other rows store their own value, NULL included. A table column
+    missing from ``df`` gets its default in every row, as when an insert
+    omits it. The defaults are read from the table once and all rows go in
+    with one append, so the insert is all-or-nothing. The markers are not
+    stored.
     """
-    import itertools
-    import uuid
-
     spark = df.sparkSession
-    target = spark.table(quote_ident(name)).schema.fieldNames()
-    markers = list(asks_default.items())
-    for pattern in itertools.product([False, True], repeat=len(markers)):
-        cond = F.lit(True)
-        omitted = set()
-        for (col, marker), asks in zip(markers, pattern):
-            flag = F.coalesce(F.col(marker), F.lit(False))
-            cond = cond & (flag if asks else ~flag)
-            if asks:
-                omitted.add(col)
-        cols = [c for c in target if c not in omitted]
-        part = df.filter(cond).select(*cols)
-        view = f"_tessera_insert_{uuid.uuid4().hex[:12]}"
-        part.createOrReplaceTempView(view)
-        col_list = ", ".join(quote_ident(c) for c in cols)
-        spark.sql(f"INSERT INTO {quote_ident(name)} ({col_list}) SELECT {col_list} FROM {quote_ident(view)}")
-        spark.catalog.dropTempView(view)
+    target = spark.table(quote_ident(name)).schema
+    cols = []
+    for f in target.fields:
+        default_sql = f.metadata.get("CURRENT_DEFAULT")
+        default = F.expr(default_sql) if default_sql is not None else F.lit(None)
+        if f.name not in df.columns:
+            value = default
+        elif f.name in asks_default:
+            value = F.when(F.coalesce(F.col(asks_default[f.name]), F.lit(False)), default) \
+                .otherwise(F.col(f.name))
+        else:
+            value = F.col(f.name)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    rows = enforce_required(df.select(*cols), required_columns(spark, name))
+    rows.write.insertInto(quote_ident(name))

@@ -143,3 +143,12 @@ def test_command_line_runner_lists_and_runs(sf0001, scratch_dir):
     subprocess.run([sys.executable, "-m", "tessera", "run", "phone_build_report", sf0001, out, "--format", "json"],
                    capture_output=True, text=True, check=True, timeout=600)
     assert any(name.endswith(".json") for name in os.listdir(out))
+
+
+def test_omitted_column_takes_default(spark):
+    name = unique_table_name("inventory2")
+    table_create(spark, name, INVENTORY)
+    column_set_default(spark, name, "quantity", "100")
+    insert_with_defaults(spark.createDataFrame([("kettle", "warehouse #1")], "product string, warehouse string"),
+                         name, {})
+    assert [tuple(r) for r in table_scan(spark, name).collect()] == [("kettle", 100, "warehouse #1")]
