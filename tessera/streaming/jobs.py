@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.versions import utc_day
 from tessera.operators.cells import newest_cells
 from tessera.operators.kv import kv_get
 from tessera.operators.messages import READING_FIELDS, parse_messages
@@ -30,6 +31,7 @@ from tessera.sources.cellstore import scan_cells, write_cells
 from tessera.sources.tables import table_create, table_replace, table_scan
 from tessera.sources.topics import topic_stream
 from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
+from tessera.workspace import work_root
 
 LINE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -126,16 +128,54 @@ def readings_to_table(spark: SparkSession, topic: str, table: str, paths: Stream
     return table_scan(spark, table).drop(BATCH_COLUMN)
 
 
+WINDOW_COUNT_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("field1", T.StringType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("field3_min", T.DoubleType()),
+    T.StructField("field3_max", T.DoubleType()),
+    T.StructField("field3_avg", T.DoubleType()),
+    T.StructField("window_day", T.DateType()),
+])
+
+
+def merge_by_day(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> None:
+    """Upsert complete new values of some groups into a table partitioned by
+    ``window_day``: only the day partitions the updates touch are rewritten
+    (dynamic partition overwrite); rows of other groups in those days are
+    kept. Keys match NULL-safely, so a NULL key is its own group. The merged
+    rows are checkpointed before the overwrite, so the table is never read
+    and replaced by the same plan."""
+    from tessera.sources.tables import quote_ident
+
+    if not spark.catalog.tableExists(table):
+        table_create(spark, table, WINDOW_COUNT_SCHEMA, partition_by=["window_day"])
+    current = table_scan(spark, table)
+    touched = updates.select("window_day").distinct()
+    same_key = None
+    for k in keys:
+        cond = current[k].eqNullSafe(updates[k])
+        same_key = cond if same_key is None else same_key & cond
+    kept = (current.join(touched, "window_day", "left_semi")
+            .join(updates, same_key, "left_anti"))
+    merged = kept.unionByName(updates).select(*current.columns).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .insertInto(quote_ident(table)))
+
+
 def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
                              max_files_per_trigger: int | None = None,
                              every: str | None = None):
     """Distinct valid readings per sensor in fixed one-hour windows of
     publish time, with min, max and mean of field3.
 
-    No watermark: a message is never dropped for arriving late, so the
-    window state is complete mode and each micro-batch replaces the result
-    table with the current totals.
+    No watermark: a message is never dropped for arriving late. The stream
+    runs in update mode: each micro-batch carries the full new totals of the
+    windows it changed, and ``merge_by_day`` writes them into the result
+    table, rewriting only the UTC days those windows fall on.
     """
+    work_root(spark)
     valid = (_parsed_readings(spark, topic, max_files_per_trigger)
              .dropDuplicates(["message_id"])
              .filter(F.col("reason").isNull()))
@@ -144,15 +184,18 @@ def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths:
         F.max("field3").alias("field3_max"), F.avg("field3").alias("field3_avg"))
     result = counts.select(F.col("window.start").alias("window_start"),
                            F.col("window.end").alias("window_end"), "field1", "messages",
-                           "field3_min", "field3_max", "field3_avg")
+                           "field3_min", "field3_max", "field3_avg",
+                           utc_day(F.unix_micros(F.col("window.start"))).alias("window_day"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table_replace(batch, table)
+        merge_by_day(spark, batch, table, ["window_start", "field1"])
 
-    query = run_stream(result, handle, paths.checkpoint, output_mode="complete", every=every)
+    query = run_stream(result, handle, paths.checkpoint, output_mode="update", every=every)
     if every:
         return query
-    return table_scan(spark, table)
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], WINDOW_COUNT_SCHEMA).drop("window_day")
+    return table_scan(spark, table).drop("window_day")
 
 
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
