@@ -28,7 +28,7 @@ from tessera.operators.messages import READING_FIELDS, parse_messages
 from tessera.operators.sentiment import sentiment
 from tessera.plans.lines import load_lines, newest_line_values
 from tessera.sources.cellstore import scan_cells, write_cells
-from tessera.sources.tables import table_create, table_replace, table_scan
+from tessera.sources.tables import quote_ident, table_create, table_replace, table_scan
 from tessera.sources.topics import topic_stream
 from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
 from tessera.workspace import work_root
@@ -104,19 +104,25 @@ def readings_to_table(spark: SparkSession, topic: str, table: str, paths: Stream
     a typed table (created when absent) and quarantine the rest.
 
     Repeated message ids are dropped by streaming de-duplication state, and
-    each micro-batch is written to its own ``batch_id`` partition of the
-    table, so a replayed batch replaces its earlier attempt.
+    each micro-batch is written to its own ``batch_id`` partition of a
+    storage table (``<table>__batches``), so a replayed batch replaces its
+    earlier attempt; ``table`` itself is a view with the three declared
+    columns.
     """
-    if not spark.catalog.tableExists(table):
-        table_create(spark, table, T.StructType(
+    storage = table + "__batches"
+    if not spark.catalog.tableExists(storage):
+        table_create(spark, storage, T.StructType(
             READING_TABLE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())]),
             partition_by=[BATCH_COLUMN], location=paths.output)
+        cols = ", ".join(quote_ident(c) for c in READING_TABLE_SCHEMA.fieldNames())
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {quote_ident(table)} AS "
+                  f"SELECT {cols} FROM {quote_ident(storage)}")
     parsed = _parsed_readings(spark, topic, max_files_per_trigger).dropDuplicates(["message_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         insert_batch(batch.filter(F.col("reason").isNull()).select(*READING_TABLE_SCHEMA.fieldNames()),
-                     table, batch_id)
+                     storage, batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull())
                     .select("message_id", "publish_time", "data", "reason"),
                     paths.quarantine, batch_id)
@@ -125,7 +131,8 @@ def readings_to_table(spark: SparkSession, topic: str, table: str, paths: Stream
     query = run_stream(parsed, handle, paths.checkpoint, every=every)
     if every:
         return query
-    return table_scan(spark, table).drop(BATCH_COLUMN)
+    spark.sql(f"REFRESH TABLE {quote_ident(storage)}")
+    return table_scan(spark, table)
 
 
 WINDOW_COUNT_SCHEMA = T.StructType([
@@ -147,8 +154,6 @@ def merge_by_day(spark: SparkSession, updates: DataFrame, table: str, keys: list
     kept. Keys match NULL-safely, so a NULL key is its own group. The merged
     rows are checkpointed before the overwrite, so the table is never read
     and replaced by the same plan."""
-    from tessera.sources.tables import quote_ident
-
     if not spark.catalog.tableExists(table):
         table_create(spark, table, WINDOW_COUNT_SCHEMA, partition_by=["window_day"])
     current = table_scan(spark, table)
