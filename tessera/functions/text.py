@@ -126,3 +126,25 @@ def names_where(flags: list[tuple[str, Column]]) -> Column:
         return F.array().cast("array<string>")
     items = F.array(*[F.when(flag, F.lit(name)) for name, flag in flags])
     return F.filter(items, lambda x: x.isNotNull())
+
+
+def python_text(c, data_type) -> Column:
+    """A column as the text Python's ``str()`` gives its value (``True``,
+    ``10000000.0``, ``1e+16``, ``nan``, ``inf``), for byte-exact agreement
+    with Python writers. Floating and boolean columns go through an Arrow
+    batch function; other types use ``to_text``."""
+    name = data_type.typeName()
+    if name == "boolean":
+        return F.when(as_col(c), F.lit("True")).when(~as_col(c), F.lit("False"))
+    if name not in ("double", "float"):
+        return to_text(c, data_type)
+    return _python_float_text(as_col(c))
+
+
+def _render_float(v):
+    return None if v is None else str(float(v))
+
+
+def _python_float_text(c: Column) -> Column:
+    # Values cross to Python in Arrow batches; NaN renders as "nan".
+    return F.udf(_render_float, "string", useArrow=True)(c)

@@ -66,9 +66,10 @@ def let(value: Column, body) -> Column:
 
 
 def parse_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS,
-                   data: str = "data") -> DataFrame:
+                   data: str = "data", on_error: str = "flag") -> DataFrame:
     """Add one typed column per declared field plus ``reason`` (NULL for a
-    valid message). Extra keys in a payload are ignored.
+    valid message). Extra keys in a payload are ignored. With
+    ``on_error="fail"`` the job fails on the first rejected message instead.
 
     The payload is decoded and parsed once per row: the text, the document
     and each field's variant, kind and text are bound with ``let``, so even
@@ -107,8 +108,16 @@ def parse_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS,
             lambda vs: with_kinds(text, doc, vs)))
 
     parsed = let(utf8_text(data), with_doc)
-    return df.select("*", parsed.alias("_parsed")).select(
+    out = df.select("*", parsed.alias("_parsed")).select(
         *df.columns, *[F.col("_parsed")[n].alias(n) for n in names], F.col("_parsed.reason").alias("reason"))
+    if on_error == "fail":
+        from tessera.operators.report import require
+
+        return require(out, F.col("reason").isNull(),
+                       F.concat(F.lit("rejected message: "), F.col("reason"))).drop("reason")
+    if on_error != "flag":
+        raise ValueError(f"unknown on_error {on_error!r}")
+    return out
 
 
 def valid_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS) -> DataFrame:

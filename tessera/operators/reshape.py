@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import names_where, parse_double, parse_long, to_text, utf8_text
+from tessera.functions.text import python_text as python_text_of
 from tessera.functions.versions import is_column, newest
 from tessera.operators.report import require
 
@@ -117,7 +118,7 @@ def key_is_usable(key: str = "row_key") -> Column:
 
 def rows_to_cells(df: DataFrame, key: str = "row_key", family: str = "cf",
                   ts_micros: Column | None = None, seq: Column | None = None,
-                  null_text: str | None = None) -> DataFrame:
+                  null_text: str | None = None, python_text: bool = False) -> DataFrame:
     """One cell per non-NULL column of each row, keyed by ``key``.
 
     The key must be non-NULL, non-empty text and is not stored as a cell;
@@ -125,14 +126,18 @@ def rows_to_cells(df: DataFrame, key: str = "row_key", family: str = "cf",
     ``key_is_usable`` first). The qualifier is the column name and the value
     the column as text (``tessera.functions.text.to_text``). With
     ``null_text`` a NULL column becomes a cell holding that text instead of
-    being omitted. A narrow ``unpivot``: no shuffle.
+    being omitted. With ``python_text`` floats and booleans are written as
+    Python's ``str()`` writes them (``10000000.0`` rather than ``1.0E7``),
+    through an Arrow batch function; the default stays in the JVM. A narrow
+    ``unpivot``: no shuffle.
     """
     ts_micros = ts_micros if ts_micros is not None else F.lit(0)
     seq = seq if seq is not None else F.lit(0)
     values = [f for f in df.schema.fields if f.name != key]
     texts = []
     for f in values:
-        t = to_text(F.col(f.name), f.dataType)
+        t = (python_text_of(F.col(f.name), f.dataType) if python_text
+             else to_text(F.col(f.name), f.dataType))
         if null_text is not None:
             t = F.coalesce(t, F.lit(null_text))
         texts.append(t.alias(f.name))

@@ -176,3 +176,26 @@ def test_snapshot_failure_keeps_previous_rows(spark, scratch_dir):
     with pytest.raises(Exception, match="missing or does not parse"):
         cells_snapshot_to_table(spark, os.path.join(scratch_dir, "bad"), table)
     assert sorted((r.field1, r.field2) for r in table_scan(spark, table).collect()) == first
+
+
+def test_python_style_number_text(spark):
+    df = spark.createDataFrame([("k3", 1, 1e7), ("k4", 2, float("nan")), ("k5", 3, 1e16), ("k6", 4, None)],
+                               ROW_SCHEMA)
+    got = {(bytes(r.row_key), bytes(r.qualifier)): bytes(r.value)
+           for r in rows_to_cells(df, python_text=True).collect()}
+    assert got[(b"k3", b"field3")] == b"10000000.0"
+    assert got[(b"k4", b"field3")] == b"nan"
+    assert got[(b"k5", b"field3")] == b"1e+16"
+    assert (b"k6", b"field3") not in got
+    assert got[(b"k3", b"field2")] == b"1"
+
+
+def test_parse_messages_can_fail_on_rejects(spark):
+    from tessera.operators.messages import parse_messages
+
+    good = spark.createDataFrame([(1, bytearray(b'{"field1":"a","field2":1,"field3":1}'))], "message_id long, data binary")
+    assert parse_messages(good, on_error="fail").columns == ["message_id", "data", "field1", "field2", "field3"]
+    assert parse_messages(good, on_error="fail").count() == 1
+    bad = good.union(spark.createDataFrame([(2, bytearray(b"[1]"))], "message_id long, data binary"))
+    with pytest.raises(Exception, match="rejected message: not_object"):
+        parse_messages(bad, on_error="fail").collect()
