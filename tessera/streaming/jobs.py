@@ -28,7 +28,7 @@ from tessera.operators.messages import READING_FIELDS, parse_messages
 from tessera.operators.sentiment import sentiment
 from tessera.plans.lines import load_lines, newest_line_values
 from tessera.sources.cellstore import scan_cells, write_cells
-from tessera.sources.tables import quote_ident, table_create, table_replace, table_scan
+from tessera.sources.tables import quote_ident, table_create, table_scan
 from tessera.sources.topics import topic_stream
 from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
 from tessera.workspace import work_root
@@ -147,28 +147,38 @@ WINDOW_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def merge_by_day(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Upsert complete new values of some groups into a table partitioned by
-    ``window_day``: only the day partitions the updates touch are rewritten
-    (dynamic partition overwrite); rows of other groups in those days are
-    kept. Keys match NULL-safely, so a NULL key is its own group. The merged
-    rows are checkpointed before the overwrite, so the table is never read
-    and replaced by the same plan."""
+def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema: T.StructType,
+                     part: str, combine) -> None:
+    """Upsert a micro-batch into a table partitioned by ``part``, rewriting
+    only the partitions the batch touches (dynamic partition overwrite).
+
+    ``combine(rows)`` turns the touched partitions' stored rows together with
+    the updates into their new contents. The result is checkpointed before
+    the overwrite, so the table is never read and replaced by the same plan;
+    re-running a batch gives the same partitions, so replays are harmless.
+    """
     if not spark.catalog.tableExists(table):
-        table_create(spark, table, WINDOW_COUNT_SCHEMA, partition_by=["window_day"])
+        table_create(spark, table, schema, partition_by=[part])
     current = table_scan(spark, table)
-    touched = updates.select("window_day").distinct()
-    same_key = None
-    for k in keys:
-        cond = current[k].eqNullSafe(updates[k])
-        same_key = cond if same_key is None else same_key & cond
-    kept = (current.join(touched, "window_day", "left_semi")
-            .join(updates, same_key, "left_anti"))
-    merged = kept.unionByName(updates).select(*current.columns).checkpoint()
+    touched = current.join(updates.select(part).distinct(), part, "left_semi")
+    merged = combine(touched, updates.select(*current.columns)).select(*current.columns).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .insertInto(quote_ident(table)))
 
 
+def replace_by_key(keys: list[str]):
+    """A ``combine`` for ``merge_partitions`` where each update holds the
+    complete new value of its group: stored rows of updated groups are
+    dropped (keys matched NULL-safely, so a NULL key is its own group)."""
+    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        same = None
+        for k in keys:
+            cond = stored[k].eqNullSafe(updates[k])
+            same = cond if same is None else same & cond
+        return stored.join(updates, same, "left_anti").unionByName(updates)
+    return combine
+
+
 def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
                              max_files_per_trigger: int | None = None,
                              every: str | None = None):
@@ -177,7 +187,7 @@ def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths:
 
     No watermark: a message is never dropped for arriving late. The stream
     runs in update mode: each micro-batch carries the full new totals of the
-    windows it changed, and ``merge_by_day`` writes them into the result
+    windows it changed, and ``merge_partitions`` writes them into the result
     table, rewriting only the UTC days those windows fall on.
     """
     work_root(spark)
@@ -193,7 +203,8 @@ def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths:
                            utc_day(F.unix_micros(F.col("window.start"))).alias("window_day"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_day(spark, batch, table, ["window_start", "field1"])
+        merge_partitions(spark, batch, table, WINDOW_COUNT_SCHEMA, "window_day",
+                         replace_by_key(["window_start", "field1"]))
 
     query = run_stream(result, handle, paths.checkpoint, output_mode="update", every=every)
     if every:
@@ -204,10 +215,26 @@ def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths:
 
 
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
-    """Per sensor, the reading with the greatest (publish_time, message_id)."""
+    """Per sensor, the reading with the greatest (publish_time, message_id);
+    a ``sensor_bucket`` column, when present, is carried along."""
+    extra = ["sensor_bucket"] if "sensor_bucket" in readings.columns else []
     newest = F.max(F.struct("publish_time", "message_id", "field2", "field3")).alias("r")
-    return (readings.groupBy("field1").agg(newest)
-            .select("field1", "r.field2", "r.field3", "r.publish_time", "r.message_id"))
+    return (readings.groupBy("field1", *extra).agg(newest)
+            .select("field1", "r.field2", "r.field3", "r.publish_time", "r.message_id", *extra))
+
+
+# The latest-reading table is partitioned into this many sensor buckets; a
+# micro-batch rewrites only the buckets of the sensors it carries.
+SENSOR_BUCKETS = 256
+
+LATEST_SCHEMA = T.StructType([
+    T.StructField("field1", T.StringType()),
+    T.StructField("field2", T.LongType()),
+    T.StructField("field3", T.DoubleType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("message_id", T.LongType()),
+    T.StructField("sensor_bucket", T.IntegerType()),
+])
 
 
 def readings_latest_per_sensor(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
@@ -218,21 +245,27 @@ def readings_latest_per_sensor(spark: SparkSession, topic: str, table: str, path
     Each micro-batch's newest reading per sensor is merged into the table by
     keeping, per sensor, the greater ``(publish_time, message_id)``; the
     merge is idempotent, so replays, restarts and late messages cannot move
-    a sensor backwards.
+    a sensor backwards. The table is partitioned into sensor buckets and a
+    batch rewrites only the buckets of the sensors it carries.
     """
+    work_root(spark)
     valid = (_parsed_readings(spark, topic, max_files_per_trigger)
              .filter(F.col("reason").isNull() & F.col("field1").isNotNull()))
 
+    def keep_newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return latest_per_sensor(stored.unionByName(updates))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = latest_per_sensor(batch)
-        if spark.catalog.tableExists(table):
-            updates = latest_per_sensor(table_scan(spark, table).unionByName(updates))
-        table_replace(updates, table)
+        updates = latest_per_sensor(batch).withColumn(
+            "sensor_bucket", F.pmod(F.xxhash64("field1"), F.lit(SENSOR_BUCKETS)).cast("int"))
+        merge_partitions(spark, updates, table, LATEST_SCHEMA, "sensor_bucket", keep_newest)
 
     query = run_stream(valid, handle, paths.checkpoint, every=every)
     if every:
         return query
-    return table_scan(spark, table)
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], LATEST_SCHEMA).drop("sensor_bucket")
+    return table_scan(spark, table).drop("sensor_bucket")
 
 
 def readings_to_cells(spark: SparkSession, topic: str, paths: StreamPaths,
