@@ -60,7 +60,7 @@ def cache_hit_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 CACHE_HIT_RATE_HOURLY_SQL = """
 WITH k AS (SELECT DISTINCT key FROM cache_sets)
-SELECT time_bucket(INTERVAL 1 HOUR, r.requested_at) AS hour_start, count(*) AS requests,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', r.requested_at))) AS hour_start, count(*) AS requests,
        count(k.key) AS hits, count(k.key) / count(*) AS hit_rate
 FROM cache_requests r LEFT JOIN k ON r.key = k.key GROUP BY ALL
 """
@@ -86,7 +86,7 @@ def cache_key_churn_daily(spark: SparkSession, folder: str) -> DataFrame:
 CACHE_KEY_CHURN_DAILY_SQL = """
 WITH s AS (SELECT DISTINCT ON (seq) * FROM cache_sets),
 k AS (
-  SELECT CAST(time_bucket(INTERVAL 1 DAY, set_at) AS DATE) AS day, key, count(*) AS n,
+  SELECT CAST(timezone('UTC', set_at) AS DATE) AS day, key, count(*) AS n,
          count(DISTINCT struct_pack(v := value)) AS vals
   FROM s GROUP BY ALL
 )

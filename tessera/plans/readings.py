@@ -120,8 +120,8 @@ SELECT DISTINCT message_id, reason FROM ({READINGS_PARSED_SQL}) WHERE reason IS
 READINGS_STREAM_TO_TABLE_SQL = f"SELECT field1, field2, field3 FROM ({READINGS_VALID_SQL})"
 
 READINGS_WINDOWED_COUNTS_SQL = f"""
-SELECT time_bucket(INTERVAL 1 HOUR, publish_time) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, publish_time) + INTERVAL 1 HOUR AS window_end,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', publish_time))) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', publish_time)) + INTERVAL 1 HOUR) AS window_end,
        field1, count(*) AS messages, min(field3) AS field3_min, max(field3) AS field3_max,
        avg(field3) AS field3_avg
 FROM ({READINGS_VALID_SQL}) GROUP BY ALL
