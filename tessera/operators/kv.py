@@ -30,6 +30,33 @@ def kv_set(updates: DataFrame, store: DataFrame | None = None) -> DataFrame:
     return latest.select("key", F.col("w.value").alias("value"), F.col("w.seq").alias("seq"))
 
 
+# A stored key-value table is partitioned into this many key buckets, so an
+# upsert rewrites only the buckets of the keys it sets.
+KEY_BUCKETS = 256
+
+STORE_SCHEMA_DDL = "key string, value string, seq bigint, key_bucket int"
+
+
+def kv_upsert(spark, updates: DataFrame, table: str) -> None:
+    """Apply set operations to the stored key-value table ``table``
+    (created when absent), rewriting only the key buckets they touch; per
+    key the greatest ``seq`` wins, so any split of a log into batches, in any
+    order, gives the same store."""
+    from pyspark.sql import types as T
+
+    from tessera.sources.tables import merge_partitions
+
+    schema = T._parse_datatype_string(STORE_SCHEMA_DDL)
+    bucketed = kv_set(updates).withColumn(
+        "key_bucket", F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)).cast("int"))
+
+    def newest_wins(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return kv_set(batch, stored).withColumn(
+            "key_bucket", F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)).cast("int"))
+
+    merge_partitions(spark, bucketed, table, schema, "key_bucket", newest_wins)
+
+
 def kv_get(requests: DataFrame, store: DataFrame, key: str = "key") -> DataFrame:
     """Every request row with ``value`` and ``hit`` from the store.
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.versions import MICROS_PER_HOUR, utc_day, utc_floor
-from tessera.operators.kv import kv_get, kv_set
-from tessera.sources.tables import table_replace, table_scan
-from tessera.workspace import read_table, unique_table_name
+from tessera.operators.kv import kv_get, kv_set, kv_upsert
+from tessera.sources.tables import table_scan
+from tessera.workspace import read_table, unique_table_name, work_root
 
 
 def cache_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +19,12 @@ def cache_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def cache_bulk_set(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Apply the set log to a persistent store table (created when absent,
-    merged with its current rows otherwise) and return the store."""
-    spark_sets = read_table(spark, folder, "cache_sets")
+    merged with its current rows otherwise; only touched key buckets are
+    rewritten) and return the store."""
+    work_root(spark)
     table = table or unique_table_name("cache_store")
-    current = table_scan(spark, table) if spark.catalog.tableExists(table) else None
-    table_replace(kv_set(spark_sets, current), table)
-    return table_scan(spark, table)
+    kv_upsert(spark, read_table(spark, folder, "cache_sets"), table)
+    return table_scan(spark, table).drop("key_bucket")
 
 
 CACHE_STORE_SQL = """

@@ -185,3 +185,61 @@ def insert_with_defaults(df: DataFrame, name: str, asks_default: dict[str, str])
         cols.append(value.cast(f.dataType).alias(f.name))
     rows = enforce_required(df.select(*cols), required_columns(spark, name))
     rows.write.insertInto(quote_ident(name))
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1]
+    raise ValueError(f"table {name} has no location")
+
+
+def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions of table ``name`` that ``df`` has rows
+    for, leaving all other partitions as they are.
+
+    Written by path with dynamic partition overwrite (``insertInto`` would
+    ignore a per-write overwrite mode and replace every partition), then the
+    catalog picks up new partitions and drops its cached file listing.
+    """
+    spark = df.sparkSession
+    columns = spark.table(quote_ident(name)).columns
+    (df.select(*columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by)
+     .parquet(table_location(spark, name)))
+    spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {quote_ident(name)}")
+
+
+def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema: T.StructType,
+                     part: str, combine) -> None:
+    """Upsert a micro-batch into a table partitioned by ``part``, rewriting
+    only the partitions the batch touches (dynamic partition overwrite).
+
+    ``combine(rows)`` turns the touched partitions' stored rows together with
+    the updates into their new contents. The result is checkpointed before
+    the overwrite, so the table is never read and replaced by the same plan;
+    re-running a batch gives the same partitions, so replays are harmless.
+    """
+    if not spark.catalog.tableExists(table):
+        table_create(spark, table, schema, partition_by=[part])
+    current = table_scan(spark, table)
+    touched = current.join(updates.select(part).distinct(), part, "left_semi")
+    merged = combine(touched, updates.select(*current.columns)).select(*current.columns).checkpoint()
+    overwrite_partitions(merged, table, [part])
+
+
+def replace_by_key(keys: list[str]):
+    """A ``combine`` for ``merge_partitions`` where each update holds the
+    complete new value of its group: stored rows of updated groups are
+    dropped (keys matched NULL-safely, so a NULL key is its own group)."""
+    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        same = None
+        for k in keys:
+            cond = stored[k].eqNullSafe(updates[k])
+            same = cond if same is None else same & cond
+        return stored.join(updates, same, "left_anti").unionByName(updates)
+    return combine

@@ -28,7 +28,7 @@ from tessera.operators.messages import READING_FIELDS, parse_messages
 from tessera.operators.sentiment import sentiment
 from tessera.plans.lines import load_lines, newest_line_values
 from tessera.sources.cellstore import scan_cells, write_cells
-from tessera.sources.tables import quote_ident, table_create, table_scan
+from tessera.sources.tables import merge_partitions, quote_ident, replace_by_key, table_create, table_scan
 from tessera.sources.topics import topic_stream
 from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
 from tessera.workspace import work_root
@@ -147,38 +147,6 @@ WINDOW_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema: T.StructType,
-                     part: str, combine) -> None:
-    """Upsert a micro-batch into a table partitioned by ``part``, rewriting
-    only the partitions the batch touches (dynamic partition overwrite).
-
-    ``combine(rows)`` turns the touched partitions' stored rows together with
-    the updates into their new contents. The result is checkpointed before
-    the overwrite, so the table is never read and replaced by the same plan;
-    re-running a batch gives the same partitions, so replays are harmless.
-    """
-    if not spark.catalog.tableExists(table):
-        table_create(spark, table, schema, partition_by=[part])
-    current = table_scan(spark, table)
-    touched = current.join(updates.select(part).distinct(), part, "left_semi")
-    merged = combine(touched, updates.select(*current.columns)).select(*current.columns).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(quote_ident(table)))
-
-
-def replace_by_key(keys: list[str]):
-    """A ``combine`` for ``merge_partitions`` where each update holds the
-    complete new value of its group: stored rows of updated groups are
-    dropped (keys matched NULL-safely, so a NULL key is its own group)."""
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        same = None
-        for k in keys:
-            cond = stored[k].eqNullSafe(updates[k])
-            same = cond if same is None else same & cond
-        return stored.join(updates, same, "left_anti").unionByName(updates)
-    return combine
-
-
 def readings_windowed_counts(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
                              max_files_per_trigger: int | None = None,
                              every: str | None = None):

@@ -32,13 +32,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Insert one micro-batch's rows into the ``batch_id`` partition of a
     catalog table partitioned by ``batch_id``, replacing any earlier attempt
-    of the same batch."""
-    from tessera.sources.tables import quote_ident
+    of the same batch and no other partition."""
+    from tessera.sources.tables import overwrite_partitions
 
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .insertInto(quote_ident(table)))
+    overwrite_partitions(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table, [BATCH_COLUMN])
 
 
 def read_batches(spark, path: str, schema) -> DataFrame:

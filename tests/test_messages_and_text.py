@@ -144,3 +144,18 @@ def test_kafka_rows_map_to_messages(spark):
     assert len({r.message_id for r in got}) == 2
     assert sorted(r.reason or "" for r in got) == ["", "not_object"]
     assert {r.ordering_key for r in got} == {"s1", None}
+
+
+def test_stored_kv_upserts_in_any_batch_order(spark):
+    from tessera.operators.kv import kv_upsert
+    from tessera.sources.tables import table_scan
+    from tessera.workspace import unique_table_name
+
+    rows = [("config:global" if i % 4 == 0 else "k%d" % (i % 23), None if i % 7 == 0 else "v%d" % i, i)
+            for i in range(300)]
+    schema = "key string, value string, seq long"
+    whole = {tuple(r) for r in kv_set(spark.createDataFrame(rows, schema)).collect()}
+    table = unique_table_name("kv_test")
+    for part in (rows[200:], rows[:50], rows[50:200], rows[10:20]):
+        kv_upsert(spark, spark.createDataFrame(part, schema), table)
+    assert {tuple(r) for r in table_scan(spark, table).drop("key_bucket").collect()} == whole

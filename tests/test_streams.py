@@ -15,10 +15,13 @@ from tests.sql_compare import assert_same
 
 def split_topic(spark, source, folder, parts, upto=None):
     """Copy a message table into ``folder`` as ``parts`` files written one
-    after another (file order is arrival order); ``upto`` stops early."""
+    after another (file order is arrival order), split by a hash of the
+    message id; ``upto`` stops early. Every part must hold rows, or the
+    stream would not really run in several batches."""
     df = spark.read.parquet(source)
     for i in range(parts if upto is None else upto):
-        df.filter(F.pmod(F.col("message_id"), F.lit(parts)) == i).coalesce(1) \
+        assert df.filter(F.pmod(F.xxhash64("message_id"), F.lit(parts)) == i).count() > 0
+        df.filter(F.pmod(F.xxhash64("message_id"), F.lit(parts)) == i).coalesce(1) \
             .write.mode("append").parquet(folder)
         time.sleep(0.05)
 
@@ -51,6 +54,8 @@ def test_lines_stream_in_many_batches_with_restart_and_replay(spark, sf001):
     forget_commit(paths.checkpoint, last_commit(paths.checkpoint))  # forces a replay of the last batch
     out = jobs.lines_to_cells_stream(spark, topic, paths, max_files_per_trigger=1)
     assert_same(out, sf001, line_jobs.LINES_TO_CELLS_SQL)
+    writes = [n for n in os.listdir(local(paths.output)) if n.startswith("write_id=")]
+    assert len(writes) >= 4
 
 
 def test_readings_table_stream_in_many_batches_with_replay(spark, sf001):
