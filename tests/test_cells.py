@@ -207,3 +207,29 @@ def test_no_python_in_core_job_plans(spark, sf0001):
             continue
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_joined_report_keeps_byte_order_across_ranges(spark):
+    import random
+
+    rnd = random.Random(11)
+    keys = {b"phone#" + bytes(rnd.choice(b"0123456789aZ\xc3\xa9 ") for _ in range(rnd.randrange(1, 6)))
+            for _ in range(600)}
+    keys = {k for k in keys if _utf8(k)}
+    rows = [(k, "stats_summary", "os_build", 1, 0, "b%d" % i) for i, k in enumerate(sorted(keys))]
+    df = cells(spark, rows).repartition(6)
+    want = "\n".join("Rowkey: %s, os_build: b%d" % (k.decode(), i) for i, k in enumerate(sorted(keys)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep several ranges
+    try:
+        got = join_lines(build_lines(df, ["phone#"], "stats_summary", "os_build")).collect()[0]["report"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == want
+
+
+def _utf8(b):
+    try:
+        b.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
