@@ -233,3 +233,12 @@ def _utf8(b):
         return True
     except UnicodeDecodeError:
         return False
+
+
+def test_version_counts_do_not_read_values(spark, sf001):
+    from tessera.plans import device
+
+    for job in (device.busiest_row_keys, device.cell_writes_per_day):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+        assert schemas and all("value:binary" not in line for line in schemas), job.__name__
