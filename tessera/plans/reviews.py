@@ -82,22 +82,42 @@ def review_features(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
                     F.when(F.coalesce("score", F.lit(0.0)) > 0, 1.0).otherwise(0.0).alias("f_positive")))
 
 
-def positive_review_pipeline():
-    """Letter-run tokens -> hashed term frequencies -> IDF, next to the
-    lexicon features, into a logistic regression."""
+def positive_review_model_search():
+    """Two candidate pipelines, chosen between by 3-fold cross-validated
+    accuracy on the training rows:
+
+    - letter-run tokens -> hashed term frequencies -> IDF, next to the
+      lexicon features, into a logistic regression (wins with enough data);
+    - the lexicon features alone into a depth-2 decision tree (robust when
+      the training set is small and words are sparse).
+
+    The winner is refit on all training rows.
+    """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    return Pipeline(stages=[
+    lexicon_features = ["f_score", "f_magnitude", "f_positive"]
+    text_stages = [
         RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=TOKEN, gaps=False,
                        toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", "f_score", "f_magnitude", "f_positive"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.02,
+        VectorAssembler(inputCols=["tfidf", *lexicon_features], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.02,
                            elasticNetParam=0.0, tol=1e-4),
-    ])
+    ]
+    lexicon_stages = [
+        VectorAssembler(inputCols=lexicon_features, outputCol="features"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=2, seed=7),
+    ]
+    pipeline = Pipeline(stages=text_stages)
+    grid = ParamGridBuilder().addGrid(pipeline.stages, [text_stages, lexicon_stages]).build()
+    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+                          evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+                          numFolds=3, seed=7, parallelism=2)
 
 
 def review_positive_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +136,7 @@ def review_positive_model(spark: SparkSession, folder: str) -> DataFrame:
                 .withColumn("label", (F.col("stars") >= 4).cast("double"))
                 .checkpoint())
     held_out = F.col("doc_id") % HOLDOUT_MODULUS == 0
-    model = positive_review_pipeline().fit(labelled.filter(~held_out))
+    model = positive_review_model_search().fit(labelled.filter(~held_out)).bestModel
     target = run_dir(spark, "positive_review_model")
     model.write().save(target)
     scored = (model.transform(labelled.filter(held_out))

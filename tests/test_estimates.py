@@ -62,8 +62,9 @@ def test_distinct_devices_per_build_within_five_percent(spark, sf001):
         assert abs(got[build] - n) <= 0.05 * n
 
 
-def test_classifier_beats_the_sign_rule(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("name", ["sf0.01", "odd", "sf0.1"])
+def test_classifier_beats_the_sign_rule(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
     scored = reviews.review_positive_model(spark, folder)
     rev = spark.read.parquet(os.path.join(folder, "reviews.parquet"))
     labels = {r.doc_id: r.stars >= 4 for r in rev.filter(F.col("stars").isNotNull()).collect()}
