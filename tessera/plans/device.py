@@ -365,13 +365,24 @@ FROM p WHERE prior_ts > ts_micros
 """
 
 
+# Sketch size of the distinct-device estimate: 2^16 registers, about 0.4%
+# relative standard error; small counts are kept exactly.
+DEVICE_SKETCH_LG_K = 16
+
+
 def approx_devices_per_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct devices per os_build value over all versions,
-    with HyperLogLog++ sketches merged across partitions (about 1%
-    standard error)."""
+    """Estimated distinct devices per os_build value over all versions.
+
+    HyperLogLog sketches (Apache DataSketches) are built per partition and
+    merged across partitions, so a build reported by a huge number of
+    devices never gathers its keys in one task; a sketch keeps exact values
+    while a build has few devices, where one hash collision would otherwise
+    be a large relative error.
+    """
     builds = device_cells(spark, folder).filter(is_column("stats_summary", "os_build"))
     return builds.groupBy(F.col("value").alias("os_build")).agg(
-        F.approx_count_distinct("row_key", rsd=0.01).cast("double").alias("devices_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("row_key", DEVICE_SKETCH_LG_K)).cast("double")
+        .alias("devices_est"))
 
 
 # Versions younger than this, measured back from the table's newest version

@@ -51,7 +51,9 @@ def test_heavy_hitters_bounds(spark, name):
         assert abs(est - counts[sensor]) <= 0.001 * total
 
 
-def test_distinct_devices_per_build_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd", "sf0.1"])
+def test_distinct_devices_per_build_within_five_percent(spark, name):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], name)
     cells = spark.read.parquet(os.path.join(sf001, "device_cells.parquet"))
     exact = {bytes(r.value): r.n for r in cells.filter(
         (F.col("family") == "stats_summary") & (F.col("qualifier") == F.lit(bytearray(b"os_build"))))
