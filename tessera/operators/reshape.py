@@ -13,6 +13,8 @@ aggregate with a map-side step.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tessera.functions.text import names_where, parse_double, parse_long, to_tex
 from tessera.functions.text import python_text as python_text_of
 from tessera.functions.versions import is_column, newest
 from tessera.operators.report import require
+from tessera.sources.cellstore import now_micros
 
 
 # --- lines ---------------------------------------------------------------------
@@ -47,7 +50,6 @@ def split_lines(df: DataFrame, data: str = "data", sep: str = ",") -> DataFrame:
 
 
 def _regex_literal(s: str) -> str:
-    import re
     return re.escape(s)
 
 
@@ -59,8 +61,6 @@ def cell_put(df: DataFrame, key: str, value: str, family: str, qualifier: str,
     Rows with a NULL or empty key or a NULL value are not written (route them
     first). Without ``ts_micros``/``seq`` every version of the write gets one
     driver-side timestamp and sequence 0."""
-    from tessera.sources.cellstore import now_micros
-
     ts_micros = ts_micros if ts_micros is not None else F.lit(now_micros())
     seq = seq if seq is not None else F.lit(0)
 

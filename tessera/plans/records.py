@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.reshape import cells_to_rows, cells_to_rows_optional, key_is_usable, rows_to_cells
 from tessera.sources.cellstore import now_micros, scan_cells, write_cells
-from tessera.sources.tables import table_replace, table_scan
+from tessera.sources.tables import query_source, table_replace, table_scan
 from tessera.workspace import read_table, run_dir, unique_table_name
 
 # Import layout of record cells: output column -> (family, qualifier, parser).
@@ -125,8 +125,6 @@ def export_query_to_cells(spark: SparkSession, sql: str, table: str, args: dict
     as cells of ``family`` into the cell table at ``table``: each row keyed
     by ``key``, every other non-NULL column a cell. Returns the cells
     written."""
-    from tessera.sources.tables import query_source
-
     rows = query_source(spark, sql, args, **views)
     cells = rows_to_cells(rows, key=key, family=family, ts_micros=F.lit(now_micros()), seq=F.lit(0))
     write_cells(cells, table, write_id=f"export-{now_micros()}")
