@@ -196,13 +196,24 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
+def _sql_value(v) -> str:
+    if v is None:
+        raise ValueError("a partition value may not be NULL")
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str],
+                         values: list[dict] | None = None) -> None:
     """Replace exactly the partitions of table ``name`` that ``df`` has rows
     for, leaving all other partitions as they are.
 
     Written by path with dynamic partition overwrite (``insertInto`` would
-    ignore a per-write overwrite mode and replace every partition), then the
-    catalog picks up new partitions and drops its cached file listing.
+    ignore a per-write overwrite mode and replace every partition). The
+    catalog then registers the written partitions: those in ``values`` (a
+    list of ``{column: value}``) one by one, so the cost does not grow with
+    the table, or all partitions found on disk when ``values`` is not given.
     """
     spark = df.sparkSession
     columns = spark.table(quote_ident(name)).columns
@@ -210,7 +221,12 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str]) -> N
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(table_location(spark, name)))
-    spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+    if values is None:
+        spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+    else:
+        for spec in values:
+            parts = ", ".join(f"{quote_ident(k)} = {_sql_value(v)}" for k, v in spec.items())
+            spark.sql(f"ALTER TABLE {quote_ident(name)} ADD IF NOT EXISTS PARTITION ({parts})")
     spark.sql(f"REFRESH TABLE {quote_ident(name)}")
 
 
@@ -229,7 +245,9 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema
     current = table_scan(spark, table)
     touched = current.join(updates.select(part).distinct(), part, "left_semi")
     merged = combine(touched, updates.select(*current.columns)).select(*current.columns).checkpoint()
-    overwrite_partitions(merged, table, [part])
+    # The touched partition values: one per bucket or day of the batch.
+    values = [{part: r[0]} for r in merged.select(part).distinct().collect()]
+    overwrite_partitions(merged, table, [part], values)
 
 
 def replace_by_key(keys: list[str]):

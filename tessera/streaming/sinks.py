@@ -37,7 +37,8 @@ def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Insert one micro-batch's rows into the ``batch_id`` partition of a
     catalog table partitioned by ``batch_id``, replacing any earlier attempt
     of the same batch and no other partition."""
-    overwrite_partitions(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table, [BATCH_COLUMN])
+    overwrite_partitions(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table, [BATCH_COLUMN],
+                         values=[{BATCH_COLUMN: batch_id}])
 
 
 def read_batches(spark, path: str, schema) -> DataFrame:
