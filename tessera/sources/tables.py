@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import names_where
-from tessera.workspace import quote_path, run_dir
+from tessera.workspace import quote_path, run_dir, work_root
 
 REQUIRED_PROPERTY = "tessera.required"
 
@@ -235,11 +235,12 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema
     """Upsert a micro-batch into a table partitioned by ``part``, rewriting
     only the partitions the batch touches (dynamic partition overwrite).
 
-    ``combine(rows)`` turns the touched partitions' stored rows together with
-    the updates into their new contents. The result is checkpointed before
+    ``combine(stored, updates)`` turns the touched partitions' stored rows
+    and the updates into their new contents. The result is checkpointed before
     the overwrite, so the table is never read and replaced by the same plan;
     re-running a batch gives the same partitions, so replays are harmless.
     """
+    work_root(spark)
     if not spark.catalog.tableExists(table):
         table_create(spark, table, schema, partition_by=[part])
     current = table_scan(spark, table)
