@@ -1,0 +1,2 @@
+"""Structured Streaming jobs and the idempotent micro-batch sinks they write
+through."""
