@@ -62,3 +62,28 @@ def test_number_rules_match_python(spark, values):
         assert same(r.l, py_long(r.t)), r.t
         assert same(r.d, py_double_any_case(r.t)), r.t
         assert r.p == py_positive(r.t), r.t
+
+
+def py_split(data: bytes):
+    try:
+        line = data.decode("utf-8")
+    except UnicodeDecodeError:
+        return (None, None, False, "not_utf8")
+    parts = line.split(",")
+    if len(parts) != 2:
+        return (None, None, False, "field_count")
+    return (parts[0], parts[1], True, "empty_key" if parts[0] == "" else None)
+
+
+lines = st.lists(st.binary(max_size=8).map(lambda b: b.replace(b"\x00", b",")) |
+                 st.text(alphabet="ab ,\r\né", max_size=8).map(str.encode), min_size=1, max_size=40)
+
+
+@settings(max_examples=20, deadline=None)
+@given(lines)
+def test_line_split_matches_python(spark, items):
+    from tessera.operators.reshape import split_lines
+
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(items)], "message_id long, data binary")
+    for r in split_lines(df).collect():
+        assert (r.row_key, r.value, r.valid, r.reason) == py_split(bytes(r.data)), bytes(r.data)
