@@ -152,3 +152,17 @@ def test_omitted_column_takes_default(spark):
     insert_with_defaults(spark.createDataFrame([("kettle", "warehouse #1")], "product string, warehouse string"),
                          name, {})
     assert [tuple(r) for r in table_scan(spark, name).collect()] == [("kettle", 100, "warehouse #1")]
+
+
+def test_command_line_csv_copy(scratch_dir):
+    import subprocess
+    import sys
+
+    source = os.path.join(scratch_dir, "in.csv")
+    with open(source, "w") as f:  # made-up station records
+        f.write('record_id,station,column_name\n1,a,5\n2,b,-1\n3,"c,d",0.5\n4,e,abc\n')
+    target = os.path.join(scratch_dir, "out")
+    subprocess.run([sys.executable, "-m", "tessera", "csv-copy", source, target],
+                   capture_output=True, text=True, check=True, timeout=600)
+    body = "".join(open(os.path.join(target, n)).read() for n in sorted(os.listdir(target)) if n.endswith(".csv"))
+    assert '1,a,5' in body and '3,"c,d",0.5' in body and "-1" not in body and "abc" not in body
