@@ -120,11 +120,14 @@ def positive_review_model_search():
                           numFolds=3, seed=7, parallelism=2)
 
 
-def review_positive_model(spark: SparkSession, folder: str) -> DataFrame:
+def review_positive_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train a positive-review classifier (stars >= 4) on reviews whose
     doc_id is not a multiple of 10, save it, and score the held-out ones.
 
-    The held-out accuracy is logged and saved next to the model.
+    The fitted pipeline is saved to ``model_path`` (a new folder below the
+    checkpoint folder by default) for later scoring with
+    ``PipelineModel.load``; the held-out accuracy is logged and saved next
+    to it as ``<model_path>-metrics``.
     """
     from pyspark.ml.functions import vector_to_array
 
@@ -137,7 +140,7 @@ def review_positive_model(spark: SparkSession, folder: str) -> DataFrame:
                 .checkpoint())
     held_out = F.col("doc_id") % HOLDOUT_MODULUS == 0
     model = positive_review_model_search().fit(labelled.filter(~held_out)).bestModel
-    target = run_dir(spark, "positive_review_model")
+    target = model_path or run_dir(spark, "positive_review_model")
     model.write().save(target)
     scored = (model.transform(labelled.filter(held_out))
               .select("doc_id", "label",

@@ -79,3 +79,17 @@ def test_classifier_beats_the_sign_rule(spark, name):
     acc = sum(r.predicted == labels[r.doc_id] for r in rows) / len(rows)
     rule_acc = sum(rule[r.doc_id] == labels[r.doc_id] for r in rows) / len(rows)
     assert acc >= rule_acc - 0.03, (acc, rule_acc)
+
+
+def test_saved_classifier_scores_again(spark, sf001, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    path = os.path.join(scratch_dir, "model")
+    scored = {r.doc_id: r.predicted for r in reviews.review_positive_model(spark, sf001, model_path=path).collect()}
+    metrics = spark.read.json(path + "-metrics").collect()[0]
+    assert metrics.rows == len(scored) and 0.0 <= metrics.accuracy <= 1.0
+    rev = spark.read.parquet(os.path.join(sf001, "reviews.parquet"))
+    features = reviews.review_features(rev.filter(F.col("stars").isNotNull() & (F.col("doc_id") % 10 == 0)),
+                                       spark.read.parquet(os.path.join(sf001, "lexicon.parquet")))
+    again = PipelineModel.load(path).transform(features).collect()
+    assert {r.doc_id: r.prediction == 1.0 for r in again} == scored
