@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, mixing, simhash, token_files, toxicity
+from tessera.llm import contamination, mixing, personal_data, ppm, simhash, token_files, toxicity, url_rules
 from tessera.workspace import read_table, run_dir
 
 
@@ -65,3 +65,35 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that each source's share follows the square root
     of its size, in a global random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+#: Hosts and paths that the crawl's pages are judged by.
+PAGE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    scores = ppm.score_texts(read_table(spark, folder, "documents"), remainder(10) != 0)
+    return scores.select("doc_id", (~F.col("learnt_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    sure = F.filter("spans", lambda s: s["rule"])
+    counts = [F.size(F.filter(sure, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(sure), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
