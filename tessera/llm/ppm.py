@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.stored import stored
 from tessera.llm.words import value_bytes, word_pieces
-from tessera.workspace import work_root
 
 ORDER = 5
 #: A context and the byte after it are in the trie when they make up at least
@@ -143,7 +143,6 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
     and ``score`` (log10 probability under the PPM model). NULL texts are empty
     and have only an end. An empty table gives an empty table.
     """
-    work_root(documents.sparkSession)
     size = F.coalesce(F.octet_length(text_column), F.lit(0)) + 64
     learnt = F.coalesce(learn, F.lit(False))
     total, ends = documents.agg(F.sum(size), F.count_if(learnt)).first()
@@ -152,8 +151,9 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
         F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block"), F.col(id_column).cast("long").alias("doc_id"),
         learnt.alias("learn"), F.col(text_column).cast("binary").alias("text"))
     by_block = texts.groupBy("block")
-    words = by_block.applyInArrow(_count_words, "block long, word binary, learnt long").checkpoint()
-    vocabulary = words.groupBy("word").agg(F.sum("learnt").alias("c")).checkpoint()
+    words = by_block.applyInArrow(_count_words, "block long, word binary, learnt long")
+    words = stored(words, "block-words")
+    vocabulary = stored(words.groupBy("word").agg(F.sum("learnt").alias("c")), "vocabulary")
     distinct, once, seen = vocabulary.agg(
         F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.coalesce(F.sum("c"), F.lit(0))).first()
     tokens = seen + ends
@@ -164,7 +164,7 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
         for batch in batches:
             yield batch.append_column("code", pa.array(trie.value.log10(batch.column(0).to_pylist())))
 
-    coded = vocabulary.mapInArrow(code, "word binary, c long, code double").checkpoint()
+    coded = stored(vocabulary.mapInArrow(code, "word binary, c long, code double"), "word-codes")
     # Words seen once tell how often a new one comes; the seen words' share of the trie is excluded.
     new_share = (once + 0.5) / (seen + 1)
     excluded = coded.where("c > 0").agg(F.sum(F.pow(F.lit(10.0), "code"))).first()[0] or 0.0
