@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 
 # Integer text: optional sign and ASCII digits, with or without surrounding
 # ASCII spaces.
-INTEGER_SPACED = r"^ *[+-]?[0-9]+ *$"
-INTEGER_BARE = r"^[+-]?[0-9]+$"
+INTEGER_SPACED = r"^ *[+-]?[0-9]+ *\z"
+INTEGER_BARE = r"^[+-]?[0-9]+\z"
 
 # Decimal text: optional sign, digits with at most one point (at least one
 # digit) and an optional exponent, with or without surrounding ASCII spaces.
-DECIMAL_SPACED = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_SPACED = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Spellings of infinity and not-a-number accepted in any letter case.
-POS_INF_ANY_CASE = r"(?i)^ *\+?inf(inity)? *$"
-NEG_INF_ANY_CASE = r"(?i)^ *-inf(inity)? *$"
-NAN_ANY_CASE = r"(?i)^ *[+-]?nan *$"
+POS_INF_ANY_CASE = r"(?i)^ *\+?inf(inity)? *\z"
+NEG_INF_ANY_CASE = r"(?i)^ *-inf(inity)? *\z"
+NAN_ANY_CASE = r"(?i)^ *[+-]?nan *\z"
 
 # Java-style spellings with exact case: Infinity, -Infinity, NaN.
-POS_INF_EXACT = r"^ *\+?Infinity *$"
-NEG_INF_EXACT = r"^ *-Infinity *$"
-NAN_EXACT = r"^ *[+-]?NaN *$"
+POS_INF_EXACT = r"^ *\+?Infinity *\z"
+NEG_INF_EXACT = r"^ *-Infinity *\z"
+NAN_EXACT = r"^ *[+-]?NaN *\z"
 
 # Timestamp text of exactly the shape yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def as_col(c) -> Column:

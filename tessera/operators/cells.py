@@ -115,58 +115,34 @@ def nested_rows(cells: DataFrame) -> DataFrame:
     return per_key.select("row_key", family_map(F.col("cols")).alias("cells"))
 
 
-# A column is hot when it holds more than this many distinct versions and
-# more than one in HOT_SHARE of all versions; at most HOT_SHARE columns can be
-# hot, which bounds the broadcast hot-column list.
-HOT_MIN_VERSIONS = 1_000_000
-HOT_SHARE = 10_000
-
-# A hot column's versions are cut into this many sequence buckets.
+# A column's versions are cut into this many ranges of ``seq``.
 LATE_BUCKETS = 4096
 
 
-def late_versions(cells: DataFrame, hot_min_versions: int = HOT_MIN_VERSIONS,
-                  buckets: int = LATE_BUCKETS) -> DataFrame:
+def late_versions(cells: DataFrame, buckets: int = LATE_BUCKETS) -> DataFrame:
     """Versions written (by ``seq``) after a newer version of the same column.
 
     A distinct version is late when some version of the same column with a
     smaller ``seq`` has a greater ``ts_micros``; ``lag_micros`` is that
     greatest earlier ``ts_micros`` minus its own.
 
-    The greatest earlier ``ts_micros`` is a running maximum in ``seq`` order,
-    a window per column. A hot column (see ``HOT_MIN_VERSIONS``) would put
-    all its versions in one task, so hot columns, found by a partially
-    aggregated count and broadcast as a list of at most ``HOT_SHARE``
-    entries, take a distributed prefix scan instead: their versions are cut
-    into ``seq`` buckets, each bucket's maximum is prefix-maxed over the
-    earlier buckets of its column (at most ``buckets`` rows per column), and
-    that carry is combined with a running maximum inside the bucket. Both
-    frames end strictly below the current ``seq``.
+    Every column's versions are cut into ranges of ``seq``, so that a column
+    with very many versions is spread over tasks. Each range's greatest
+    ``ts_micros`` is carried to the later ranges of its column (at most
+    ``buckets`` rows, without values) and combined with a running maximum
+    inside the range. Both frames end strictly below the current ``seq``.
     """
     distinct = cells.dropDuplicates(CELL_COLUMNS)
-    sizes = distinct.groupBy(*COLUMN_KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
-    total = distinct.agg(F.count(F.lit(1))).scalar()
-    limit = F.greatest(F.lit(hot_min_versions), total / F.lit(HOT_SHARE))
+    spans = distinct.groupBy(*COLUMN_KEY).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
     width = F.ceil((F.col("_hi").cast("decimal(20,0)") - F.col("_lo") + F.lit(1)) / F.lit(buckets))
-    hot = sizes.filter(F.col("_n") > limit).select(*COLUMN_KEY, "_lo", width.cast("decimal(20,0)").alias("_w"))
-    tagged = distinct.join(F.broadcast(hot), COLUMN_KEY, "left")
-
-    cold = tagged.filter(F.col("_w").isNull()).select(*CELL_COLUMNS)
-    running = Window.partitionBy(*COLUMN_KEY).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    cold_prior = cold.withColumn("_prior_ts", F.max("ts_micros").over(running))
-
-    bucketed = tagged.filter(F.col("_w").isNotNull()).withColumn(
-        "_b", F.floor((F.col("seq").cast("decimal(20,0)") - F.col("_lo")) / F.col("_w")).cast("long"))
+    bucketed = distinct.join(spans, COLUMN_KEY).select(*CELL_COLUMNS, F.floor(
+        (F.col("seq").cast("decimal(20,0)") - F.col("_lo")) / width).cast("long").alias("_b"))
     key = [*COLUMN_KEY, "_b"]
     per_bucket = bucketed.groupBy(*key).agg(F.max("ts_micros").alias("_bmax"))
     earlier = Window.partitionBy(*COLUMN_KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*key, F.max("_bmax").over(earlier).alias("_carry"))
     inside = Window.partitionBy(*key).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    hot_prior = (bucketed.join(carried, key)
-                 .withColumn("_prior_ts", F.greatest(F.max("ts_micros").over(inside), F.col("_carry")))
-                 .select(*CELL_COLUMNS, "_prior_ts"))
-
-    scanned = cold_prior.unionByName(hot_prior)
+    scanned = bucketed.join(carried, key).withColumn(
+        "_prior_ts", F.greatest(F.max("ts_micros").over(inside), F.col("_carry")))
     return (scanned.filter(F.col("_prior_ts") > F.col("ts_micros"))
             .select(*CELL_COLUMNS, (F.col("_prior_ts") - F.col("ts_micros")).alias("lag_micros")))

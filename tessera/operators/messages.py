@@ -1,6 +1,6 @@
 """Validate and project JSON messages to declared typed fields.
 
-A payload is parsed once into Spark's VARIANT type (``try_parse_json``), which
+The declared fields are read into Spark's VARIANT type, which
 keeps each JSON value's kind: integers that fit in 64 bits are BIGINT,
 numbers with a fraction are DECIMAL or DOUBLE, strings are STRING and an
 explicit ``null`` is VOID. That tells a JSON integer from ``"12"`` or ``1.0``
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import DECIMAL_SPACED, INTEGER_SPACED, utf8_text
 from tessera.operators.report import require
@@ -31,12 +32,10 @@ READING_FIELDS = {"field1": "string", "field2": "integer", "field3": "number"}
 
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
-# One JSON object and nothing else around it but whitespace.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+_OBJECT_START = r"^\s*\{"
 
-
-def _path(name: str) -> str:
-    return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
+# Spark's JSON reader is lenient unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _field_value_and_ok(kind: Column, text: Column, v: Column, rule: str) -> tuple[Column, Column]:
@@ -102,11 +101,16 @@ def parse_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS,
         return let(kinds, body)
 
     def with_doc(text):
-        # Text that starts with '{' and ends with '}' and parses is one object.
-        doc_value = F.when(text.rlike(_OBJECT_SHAPE), F.try_parse_json(text))
-        return let(doc_value, lambda doc: let(
-            F.struct(*[F.try_variant_get(doc, _path(n), "variant").alias(f"v{i}") for i, n in enumerate(names)]),
-            lambda vs: with_kinds(text, doc, vs)))
+        # Followed by its own length in an array, the text is one JSON value
+        # when it is the first of two elements.
+        length = F.length(text).cast("string")
+        items = F.from_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]")), "array<string>", _STRICT)
+        is_object = F.when(text.rlike(_OBJECT_START) & (F.size(items) == 2) & (items[1] == length), F.lit(True))
+        found = F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]), _STRICT)
+        return let(is_object, lambda doc: let(
+            F.when(doc, found), lambda row: let(
+                F.struct(*[row[n].alias(f"v{i}") for i, n in enumerate(names)]),
+                lambda vs: with_kinds(text, doc, vs))))
 
     parsed = let(utf8_text(data), with_doc)
     out = df.select("*", parsed.alias("_parsed")).select(

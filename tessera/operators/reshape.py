@@ -130,9 +130,13 @@ def rows_to_cells(df: DataFrame, key: str = "row_key", family: str = "cf",
     Python's ``str()`` writes them (``10000000.0`` rather than ``1.0E7``),
     through an Arrow batch function; the default stays in the JVM. A narrow
     ``unpivot``: no shuffle.
+
+    Without ``ts_micros`` the version time is that of the call. Without ``seq``
+    every row gets a number of its own, so rows that share a key stay whole: the
+    newest version of each column comes from the same row.
     """
-    ts_micros = ts_micros if ts_micros is not None else F.lit(0)
-    seq = seq if seq is not None else F.lit(0)
+    ts_micros = ts_micros if ts_micros is not None else F.lit(now_micros())
+    seq = seq if seq is not None else F.monotonically_increasing_id()
     values = [f for f in df.schema.fields if f.name != key]
     texts = []
     for f in values:

@@ -14,8 +14,8 @@ Method (lexicon-based, after Taboada et al., Computational Linguistics
    Negation is not handled.
 
 Plan: sentences and tokens are exploded (keeping empty and NULL documents
-with ``explode_outer``), tokens are joined to the lexicon (broadcast only
-when the lexicon is proven small, else a shuffle join), then two partially
+with ``explode_outer``), tokens are joined to the lexicon (Spark broadcasts it
+below ``spark.sql.autoBroadcastJoinThreshold``), then two partially
 aggregated group-bys sum per sentence and per document.
 """
 
@@ -27,17 +27,6 @@ from pyspark.sql import functions as F
 SENTENCE_BREAKS = r"[.!?\n]+"
 TOKEN = r"\p{L}+"
 
-# Lexicons up to this many words are broadcast to every task.
-BROADCAST_WORDS = 500_000
-
-
-def lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as a join side, broadcast only under a checked size."""
-    words = lexicon.select(F.col("word").alias("_word"), F.col("weight").cast("long").alias("_weight"))
-    if words.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS:
-        return F.broadcast(words)
-    return words
-
 
 def sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id",
               text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -51,7 +40,7 @@ def sentiment(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id",
         id_col, *keep, "_null", "_sidx",
         F.explode_outer(F.transform(F.regexp_extract_all("_sentence", F.lit(TOKEN), 0),
                                     lambda t: F.lower(t))).alias("_token"))
-    lex = lexicon_side(lexicon)
+    lex = lexicon.select(F.col("word").alias("_word"), F.col("weight").cast("long").alias("_weight"))
     weighted = tokens.join(lex, tokens["_token"] == lex["_word"], "left")
     per_sentence = weighted.groupBy(id_col, *keep, "_sidx").agg(
         F.sum(F.coalesce(F.col("_weight"), F.lit(0))).alias("_r"),

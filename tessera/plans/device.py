@@ -36,11 +36,6 @@ DEVICE_COLUMNS = {
 # Device kinds by key prefix.
 DEVICE_KINDS = {"phone": "phone#", "tablet": "tablet#"}
 
-# In device_cells, rows equal in these five columns are copies of one
-# version (the value is determined by them), so counting distinct versions
-# needs neither the value column's bytes nor its shuffle.
-VERSION_IDENTITY = ["row_key", "family", "qualifier", "ts_micros", "seq"]
-
 # 2026-11-01 00:00:00 UTC in epoch microseconds.
 AS_OF_MICROS = 1_793_491_200_000_000
 
@@ -292,7 +287,7 @@ FROM v GROUP BY row_key HAVING max(rk) >= 2
 
 def busiest_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ten keys with the most distinct cell versions (ties by key)."""
-    per_key = (device_cells(spark, folder).select(*VERSION_IDENTITY).dropDuplicates(VERSION_IDENTITY)
+    per_key = (device_cells(spark, folder).select(*CELL_COLUMNS).distinct()
                .groupBy("row_key").agg(F.count(F.lit(1)).alias("versions")))
     top = per_key.orderBy(F.col("versions").desc(), F.col("row_key").asc()).limit(10)
     w = Window.orderBy(F.col("versions").desc(), F.col("row_key").asc())
@@ -314,8 +309,8 @@ def cell_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     one row per column of each key and counts keys without a distinct pass.
     Only the value's length travels through the shuffles.
     """
-    versions = device_cells(spark, folder).select(*VERSION_IDENTITY, F.length("value").alias("len"))
-    distinct = versions.dropDuplicates(VERSION_IDENTITY)
+    versions = device_cells(spark, folder).select(*CELL_COLUMNS)
+    distinct = versions.distinct().withColumn("len", F.length("value"))
     per_key = distinct.groupBy("family", "qualifier", "row_key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("len").alias("b"),
         F.max("ts_micros").alias("t"))
@@ -333,7 +328,7 @@ FROM (SELECT DISTINCT * FROM device_cells) GROUP BY family, qualifier
 
 def cell_writes_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cell versions and distinct keys per UTC day and family."""
-    distinct = device_cells(spark, folder).select(*VERSION_IDENTITY).dropDuplicates(VERSION_IDENTITY)
+    distinct = device_cells(spark, folder).select(*CELL_COLUMNS).distinct()
     per_key = (distinct.select(utc_day("ts_micros").alias("day"), "family", "row_key")
                .groupBy("day", "family", "row_key").agg(F.count(F.lit(1)).alias("n")))
     return per_key.groupBy("day", "family").agg(

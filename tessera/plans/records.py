@@ -100,7 +100,7 @@ FROM parsed
 def export_cells(rows: DataFrame) -> DataFrame:
     """Cells of ``export_rows``-shaped rows: key ``row_key``, family ``cf``,
     one cell per other non-NULL column, all with one write timestamp."""
-    return rows_to_cells(rows, key="row_key", family="cf", ts_micros=F.lit(now_micros()), seq=F.lit(0))
+    return rows_to_cells(rows, key="row_key", family="cf", ts_micros=F.lit(now_micros()))
 
 
 def table_export_to_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def export_query_to_cells(spark: SparkSession, sql: str, table: str, args: dict
     by ``key``, every other non-NULL column a cell. Returns the cells
     written."""
     rows = query_source(spark, sql, args, **views)
-    cells = rows_to_cells(rows, key=key, family=family, ts_micros=F.lit(now_micros()), seq=F.lit(0))
+    cells = rows_to_cells(rows, key=key, family=family, ts_micros=F.lit(now_micros()))
     write_cells(cells, table, write_id=f"export-{now_micros()}")
     return scan_cells(spark, table)
 
@@ -144,7 +144,9 @@ def export_round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
                  F.first("field3").alias("field3"))
             .filter((F.col("_n") == 1) & F.col("field2").isNotNull() & F.col("field3").isNotNull())
             .select("row_key", "field2", "field3"))
-    back = cells_to_rows(export_cells(once), RECORD_COLUMNS, key_as="row_key", on_error="flag")
+    target = run_dir(spark, "round_trip_cells")
+    write_cells(export_cells(rows), target, write_id="export")
+    back = cells_to_rows(scan_cells(spark, target), RECORD_COLUMNS, key_as="row_key", on_error="flag")
     joined = once.join(back.select("row_key", F.col("field2").alias("field2_back"),
                                    F.col("field3").alias("field3_back")), "row_key", "left")
     same_double = (F.col("field3_back") == F.col("field3")) | (

@@ -20,6 +20,7 @@ makes retried and replayed batches idempotent.
 from __future__ import annotations
 
 import time
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,23 +57,22 @@ def as_cells(df: DataFrame) -> DataFrame:
 def write_cells(cells: DataFrame, path: str, write_id: str, partitions: int | None = None) -> str:
     """Append cell versions to the table at ``path`` under ``write_id``.
 
-    Rows with an empty or NULL key, or any NULL column, are refused by the
-    caller (see ``operators.reshape.cell_rows_check``); this writer only
-    stores. Re-running the same ``write_id`` replaces that write's files, so
-    a retried job or a replayed micro-batch never duplicates data.
+    Callers leave out rows with an empty or NULL key. Re-running the same
+    ``write_id`` replaces everything that write stored, so a retried job or a
+    replayed micro-batch never duplicates or leaves data. Files hold one
+    family each, sorted by key.
     """
-    cells = as_cells(cells).withColumn("write_id", F.lit(write_id))
+    cells = as_cells(cells)
     key_order = ["row_key", "family", "qualifier", "ts_micros", "seq"]
     if partitions:
         laid_out = cells.repartitionByRange(partitions, *key_order)
     else:
         laid_out = cells.repartitionByRange(*key_order)
-    (laid_out.sortWithinPartitions(*key_order)
-        .select(*[c for c in CELL_COLUMNS if c != "family"], "write_id", "family")
+    (laid_out.sortWithinPartitions("family", *key_order)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("write_id", "family")
-        .parquet(path))
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("family")
+        .parquet(f"{path}/write_id={quote(write_id, safe='')}"))
     return write_id
 
 

@@ -212,7 +212,7 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str],
     Written by path with dynamic partition overwrite (``insertInto`` would
     ignore a per-write overwrite mode and replace every partition). The
     catalog then registers the written partitions: those in ``values`` (a
-    list of ``{column: value}``) one by one, so the cost does not grow with
+    list of ``{column: value}``) in one statement, so the cost does not grow with
     the table, or all partitions found on disk when ``values`` is not given.
     """
     spark = df.sparkSession
@@ -224,9 +224,10 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by: list[str],
     if values is None:
         spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
     else:
-        for spec in values:
-            parts = ", ".join(f"{quote_ident(k)} = {_sql_value(v)}" for k, v in spec.items())
-            spark.sql(f"ALTER TABLE {quote_ident(name)} ADD IF NOT EXISTS PARTITION ({parts})")
+        specs = ["PARTITION (" + ", ".join(f"{quote_ident(k)} = {_sql_value(v)}" for k, v in spec.items()) + ")"
+                 for spec in values]
+        if specs:
+            spark.sql(f"ALTER TABLE {quote_ident(name)} ADD IF NOT EXISTS {' '.join(specs)}")
     spark.sql(f"REFRESH TABLE {quote_ident(name)}")
 
 
@@ -244,11 +245,14 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, schema
     if not spark.catalog.tableExists(table):
         table_create(spark, table, schema, partition_by=[part])
     current = table_scan(spark, table)
-    touched = current.join(updates.select(part).distinct(), part, "left_semi")
-    merged = combine(touched, updates.select(*current.columns)).select(*current.columns).checkpoint()
-    # The touched partition values: one per bucket or day of the batch.
-    values = [{part: r[0]} for r in merged.select(part).distinct().collect()]
-    overwrite_partitions(merged, table, [part], values)
+    updates = updates.select(*current.columns).persist()
+    # The touched partition values, one per bucket or day of the batch: as
+    # literals, they keep the scan from reading any other partition.
+    values = [r[0] for r in updates.select(part).distinct().collect()]
+    touched = current.filter(F.col(part).isin(values))
+    merged = combine(touched, updates).select(*current.columns).checkpoint()
+    updates.unpersist()
+    overwrite_partitions(merged, table, [part], [{part: v} for v in values])
 
 
 def replace_by_key(keys: list[str]):

@@ -27,11 +27,11 @@ from tessera.operators.kv import kv_get
 from tessera.operators.messages import READING_FIELDS, parse_messages
 from tessera.operators.sentiment import sentiment
 from tessera.plans.lines import load_lines, newest_line_values
-from tessera.sources.cellstore import scan_cells, write_cells
+from tessera.sources.cellstore import empty_cells, scan_cells, write_cells
 from tessera.sources.tables import merge_partitions, quote_ident, replace_by_key, table_create, table_scan
 from tessera.sources.topics import topic_stream
 from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
-from tessera.workspace import work_root
+from tessera.workspace import is_directory, work_root
 
 LINE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -71,6 +71,11 @@ def _write_id(batch_id: int) -> str:
     return f"stream-{batch_id:012d}"
 
 
+def _written_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells a stream has written; none when its topic held no message."""
+    return scan_cells(spark, path) if is_directory(spark, path) else empty_cells(spark)
+
+
 # --- lines to cells -------------------------------------------------------------------
 
 def lines_to_cells_stream(spark: SparkSession, topic: str, paths: StreamPaths,
@@ -88,7 +93,7 @@ def lines_to_cells_stream(spark: SparkSession, topic: str, paths: StreamPaths,
     query = run_stream(stream, handle, paths.checkpoint, every=every)
     if every:
         return query
-    return newest_line_values(scan_cells(spark, paths.output))
+    return newest_line_values(_written_cells(spark, paths.output))
 
 
 # --- readings ---------------------------------------------------------------------------
@@ -266,7 +271,7 @@ def readings_to_cells(spark: SparkSession, topic: str, paths: StreamPaths,
     query = run_stream(valid, handle, paths.checkpoint, every=every)
     if every:
         return query
-    newest = newest_cells(scan_cells(spark, paths.output))
+    newest = newest_cells(_written_cells(spark, paths.output))
     return newest.select(F.col("row_key").cast("string").alias("row_key"),
                          F.col("qualifier").cast("string").alias("qualifier"),
                          "ts_micros", "seq", F.col("value").cast("string").alias("value"))

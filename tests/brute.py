@@ -6,19 +6,8 @@ from __future__ import annotations
 import json
 import re
 
-INT_TEXT = re.compile(r"^ *[+-]?[0-9]+ *$")
-DEC_TEXT = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
-
-
-class _Dup(Exception):
-    pass
-
-
-def _no_dups(pairs):
-    keys = [k for k, _ in pairs]
-    if len(set(keys)) != len(keys):
-        raise _Dup()
-    return dict(pairs)
+INT_TEXT = re.compile(r"^ *[+-]?[0-9]+ *")
+DEC_TEXT = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
 def _reject_constant(name):
@@ -32,8 +21,8 @@ def classify_reading(data: bytes):
     except UnicodeDecodeError:
         return ("not_utf8", None, None, None)
     try:
-        doc = json.loads(text, object_pairs_hook=_no_dups, parse_constant=_reject_constant)
-    except (ValueError, _Dup):
+        doc = json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
         return ("not_object", None, None, None)
     if not isinstance(doc, dict):
         return ("not_object", None, None, None)
@@ -48,7 +37,7 @@ def classify_reading(data: bytes):
             ok = False
         elif isinstance(f2, int):
             ok = ok and -(2 ** 63) <= f2 < 2 ** 63
-        elif isinstance(f2, str) and INT_TEXT.match(f2) and -(2 ** 63) <= int(f2) < 2 ** 63:
+        elif isinstance(f2, str) and INT_TEXT.fullmatch(f2) and -(2 ** 63) <= int(f2) < 2 ** 63:
             f2 = int(f2)
         else:
             ok = False
@@ -57,7 +46,7 @@ def classify_reading(data: bytes):
             ok = False
         elif isinstance(f3, (int, float)):
             f3 = float(f3)
-        elif isinstance(f3, str) and DEC_TEXT.match(f3):
+        elif isinstance(f3, str) and DEC_TEXT.fullmatch(f3):
             f3 = float(f3)
         else:
             ok = False

@@ -150,11 +150,32 @@ def test_core_operators_run_without_python(spark, sf001):
         assert "Python" not in plan, job.__name__
 
 
-def test_cells_store_sorted_range_layout(spark):
+def test_cell_files_are_sorted_by_key(spark, sf001):
     target = run_dir(spark, "layout_test")
-    write_cells(cells(spark, DEVICE_ROWS), target, "w", partitions=2)
-    parts = spark.read.parquet(target).select(F.input_file_name().alias("f"), "row_key").collect()
-    assert len(parts) == len(DEVICE_ROWS)
+    write_cells(spark.read.parquet(sf001 + "/device_cells.parquet"), target, "w", partitions=3)
+    rows = spark.read.parquet(target).select("_metadata.file_path", "_metadata.row_index", "row_key").collect()
+    files = {}
+    for row in sorted(rows):
+        files.setdefault(row.file_path, []).append(bytes(row.row_key))
+    assert len(files) > 3 and all(keys == sorted(keys) for keys in files.values())
+
+
+def test_a_repeated_write_leaves_nothing_of_the_first(spark):
+    target = run_dir(spark, "rewrite_test")
+    write_cells(cells(spark, [("a", "f", "q", 1, 1, "v"), ("a", "g", "q", 1, 1, "v")]), target, "w")
+    write_cells(cells(spark, [("b", "f", "q", 1, 1, "v")]), target, "other")
+    write_cells(cells(spark, [("a", "f", "q", 1, 1, "v")]), target, "w")
+    assert sorted((bytes(r.row_key), r.family) for r in scan_cells(spark, target).collect()) == [(b"a", "f"), (b"b", "f")]
+
+
+def test_versions_that_differ_only_in_value_all_count(spark):
+    from tessera.plans import device
+
+    folder = run_dir(spark, "value_versions")
+    cells(spark, [("k", "f", "q", 1, 0, v) for v in ("a", "bb", "ccc", "ccc")]).write.parquet(
+        folder + "/device_cells.parquet")
+    assert device.busiest_row_keys(spark, folder).first()["versions"] == 3
+    assert device.cell_column_stats(spark, folder).first()["value_bytes"] == 6
 
 
 def test_late_versions_across_buckets_match_one_window(spark):
@@ -171,10 +192,10 @@ def test_late_versions_across_buckets_match_one_window(spark):
         if prior is not None and prior > t:
             want.append((k, s, prior - t))
         best[k] = t if prior is None else max(prior, t)
-    for hot_min, buckets in ((10**9, 4096), (100, 1), (100, 7), (100, 4096), (5, 3)):
+    for buckets in (1, 3, 7, 4096):
         got = sorted((bytes(r.row_key).decode(), r.seq, r.lag_micros)
-                     for r in cellops.late_versions(df, hot_min_versions=hot_min, buckets=buckets).collect())
-        assert got == sorted(want), (hot_min, buckets)
+                     for r in cellops.late_versions(df, buckets=buckets).collect())
+        assert got == sorted(want), buckets
 
 
 def test_nested_scan_equals_brute_force(spark, sf001):
@@ -233,12 +254,3 @@ def _utf8(b):
         return True
     except UnicodeDecodeError:
         return False
-
-
-def test_version_counts_do_not_read_values(spark, sf001):
-    from tessera.plans import device
-
-    for job in (device.busiest_row_keys, device.cell_writes_per_day):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
-        assert schemas and all("value:binary" not in line for line in schemas), job.__name__

@@ -10,22 +10,22 @@ from hypothesis import strategies as st
 from tessera.functions.text import parse_double, parse_long
 from tessera.operators.conform import is_positive_number
 
-ALPHABET = "0123456789+-. eEinfatyINFATY_xd"
+ALPHABET = "0123456789+-. eEinfatyINFATY_xd\n\r"
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=8), min_size=1, max_size=40)
 
-INT_RE = re.compile(r"^ *[+-]?[0-9]+ *$")
-DEC_RE = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+INT_RE = re.compile(r"^ *[+-]?[0-9]+ *")
+DEC_RE = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
 def py_long(t):
-    if not INT_RE.match(t):
+    if not INT_RE.fullmatch(t):
         return None
     v = int(t)
     return v if -(2 ** 63) <= v < 2 ** 63 else None
 
 
 def py_double_any_case(t):
-    if DEC_RE.match(t):
+    if DEC_RE.fullmatch(t):
         return float(t)
     s = t.strip(" ").lower()
     if s in ("inf", "+inf", "infinity", "+infinity"):
@@ -39,7 +39,7 @@ def py_double_any_case(t):
 
 def py_positive(t):
     s = t.strip(" ")
-    if DEC_RE.match(t):
+    if DEC_RE.fullmatch(t):
         return float(t) > 0
     return s in ("Infinity", "+Infinity")
 
