@@ -49,8 +49,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.PairModel:
     """The toxicity model fitted on the labelled documents outside the held-out fold."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity.train(documents.select("doc_id", "text").where(remainder(5) != 0).join(labels, "doc_id"))
+    return toxicity.train(documents, read_table(spark, folder, "labels").where(remainder(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

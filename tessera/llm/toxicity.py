@@ -53,13 +53,15 @@ def text_buckets(text: bytes) -> list[int]:
     return sorted({zlib.crc32(word) % HASH_BUCKETS for word in words})
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", inputs: int = 256,
-          factors: int = 4, max_rows: int = MAX_TRAINING_ROWS, seed: int = 0) -> PairModel:
-    """Fit the model on rows with a 0/1 label; rows with another or no label
-    are left out. Above ``max_rows`` a random sample of about that many is used.
-    With fewer than two labels in the rows, the score is the label (0 without
-    any rows) for every text."""
-    work_root(labelled.sparkSession)
+def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "toxic", inputs: int = 256, factors: int = 4, max_rows: int = MAX_TRAINING_ROWS,
+          seed: int = 0) -> PairModel:
+    """Fit the model on the documents that ``labels`` gives a 0/1 label; rows
+    with another or no label are left out. Above ``max_rows`` labels a random
+    sample of about that many is used, so the labels go to the documents and no
+    text is shuffled. With fewer than two kinds of labels, the score is the label
+    (0 without any) for every text."""
+    work_root(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,17 +69,19 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                   names=["label", "buckets"])
 
-    rows = labelled.where(F.col(label_column).isin(0, 1)).select(
-        F.col(label_column).cast("double").alias("label"), F.col(text_column).cast("binary").alias("text"))
+    known = labels.where(F.col(label_column).isin(0, 1)).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
+    total = known.count()
+    if total > max_rows:
+        known = known.sample(max_rows / total, seed)
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    rows = texts.join(F.broadcast(known), "id").select("label", "text")
+    rows = rows.mapInArrow(run, "label double, buckets array<int>").checkpoint()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    total = sum(counts.values())
     if len(counts) < 2:
         return PairModel({}, 500.0 if counts.get(1.0) else -500.0, np.zeros(0), np.zeros((0, factors)))
-    if total > max_rows:
-        rows = rows.sample(max_rows / total, seed)
-    rows = rows.mapInArrow(run, "label double, buckets array<int>").checkpoint()
 
-    chosen = {b: i for i, b in enumerate(_telling_buckets(rows, counts[1.0] / total, inputs))}
+    chosen = {b: i for i, b in enumerate(_telling_buckets(rows, counts[1.0] / sum(counts.values()), inputs))}
     known = F.array_intersect("buckets", F.array(*[F.lit(b) for b in chosen]))
     sample = rows.select("label", known.alias("known")).toArrow()
     present = np.zeros((sample.num_rows, inputs), np.float32)

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -137,6 +138,22 @@ def test_token_files_round_trip(spark, scratch_dir, encoding):
     assert column.has_offset_index
 
 
+def test_training_labels_are_bounded(spark):
+    """Above the bound a sample is used, and labels without a document or id count for nothing."""
+    docs = spark.range(4000).selectExpr("id doc_id", "if(id % 2 = 0, 'bad', 'fine') text", "id label", "'x' id")
+    labels = spark.range(8000).selectExpr("nullif(id, 7) doc_id", "if(id < 4000, 1 - id % 2, 1) toxic", "'x' text")
+    model = toxicity.train(docs, labels, max_rows=400)
+    scores = toxicity.toxicity_scores(docs.limit(2), model).collect()
+    assert [round(r.score) for r in sorted(scores)] == [1, 0]
+
+
+def test_encoder_with_a_small_memory():
+    encoder = token_files.ChunkEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"), remembered=6)
+    for text in [*filter(None, TEXTS[:-1]), "a b c d e f g h", "a b c x y z", "a  b c x"] * 2:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_pairs_of_terms_matter(spark):
     """Made-up labels: toxic only where both words stand together."""
     rng = random.Random(8)
@@ -145,7 +162,7 @@ def test_pairs_of_terms_matter(spark):
         words = [w for w in ("insult", "group") if rng.random() < 0.5]
         rows.append((i, " ".join([*words, *(f"w{rng.randrange(50)}" for _ in range(6))]), int(len(words) == 2), i))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score long")
-    model = toxicity.train(docs.where("doc_id < 2500"))
+    model = toxicity.train(docs, docs.where("doc_id < 2500"))
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs.where("doc_id >= 2500"), model).collect()}
     right = sum((scores[i] >= 0.5) == bool(label) for i, _, label, _ in rows[2500:])
     assert right >= 490
@@ -155,7 +172,8 @@ def test_pairs_of_terms_matter(spark):
 
 @pytest.mark.parametrize("labels,expected", [([], 0.0), ([0, 0], 0.0), ([1], 1.0), ([None, 7], 0.0)])
 def test_labels_of_one_kind(spark, labels, expected):
-    model = toxicity.train(spark.createDataFrame([("a b", x) for x in labels], "text string, toxic int"))
+    rows = spark.createDataFrame([(i, "a b", x) for i, x in enumerate(labels)], "doc_id long, text string, toxic int")
+    model = toxicity.train(rows, rows)
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b")], "doc_id long, text string")
     assert [round(r.score, 6) for r in toxicity.toxicity_scores(docs, model).collect()] == [expected] * 3
 
