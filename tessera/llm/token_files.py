@@ -9,10 +9,12 @@ hold the wanted rows.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,8 @@ class ChunkEncoder:
     chunks' ids: a byte-level tokenizer gives them wherever the chunk stands."""
 
     def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+        # Spark gives a task one core; the library's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
@@ -51,8 +55,9 @@ class ChunkEncoder:
             first, *rest = _GAP.split(text)
             missing = set(rest).difference(self.ids)
         if len(self.ids) + len(missing) > self.remembered:
-            self.ids = {}
-            missing = set(rest)
+            # The chunks met first are the common ones.
+            self.ids = dict(islice(self.ids.items(), self.remembered // 2))
+            missing = set(rest).difference(self.ids)
         for chunk, ids in zip(missing, self._ids([" " + chunk for chunk in missing]), strict=True):
             self.ids[chunk] = ids
         return b"".join([*self._ids([first]), *map(self.ids.__getitem__, rest)])
