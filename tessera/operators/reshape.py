@@ -87,13 +87,15 @@ def lines_to_cells(lines: DataFrame, family: str, qualifier: str,
                     ts_micros, seq)
 
 
-def transcode_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+def transcode_columns(df: DataFrame, types: dict[str, str], null_text: str | None = None,
+                      python_text: bool = False) -> DataFrame:
     """Convert whole columns between values and their text bytes.
 
     ``types`` maps a column to ``"bytes"`` (any value to UTF-8 text bytes),
     or, for byte columns, to ``"string"`` (UTF-8 decode), ``"bigint"`` or
     ``"double"`` (decode and parse with the exact text rules). A value that
-    does not convert is NULL; other columns pass through.
+    does not convert is NULL; other columns pass through. ``null_text`` and
+    ``python_text`` shape the text bytes as in ``rows_to_cells``.
     """
     out = []
     for f in df.schema.fields:
@@ -102,7 +104,9 @@ def transcode_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if target is None:
             out.append(c)
         elif target == "bytes":
-            out.append(F.encode(to_text(c, f.dataType), "UTF-8").alias(f.name))
+            text = python_text_of(c, f.dataType) if python_text else to_text(c, f.dataType)
+            text = text if null_text is None else F.coalesce(text, F.lit(null_text))
+            out.append(F.encode(text, "UTF-8").alias(f.name))
         elif target in ("string", "bigint", "double"):
             out.append(PARSERS[target](utf8_text(c)).alias(f.name))
         else:

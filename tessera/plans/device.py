@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import in_any_range, prefix_range
-from tessera.functions.versions import CELL_COLUMNS, is_column, utc_day, version_order
+from tessera.functions.text import parse_long, utf8_text
+from tessera.functions.versions import CELL_COLUMNS, MICROS_PER_HOUR, is_column, utc_day, version_order
 from tessera.operators import cells as cellops
 from tessera.operators.report import build_lines, join_lines, kind_of
 from tessera.sources.cellstore import scan_cells, write_cells
+from tessera.sources.tables import inline_source
 from tessera.workspace import read_table, run_dir
 
 # The device table's column layout: output name -> (family, qualifier).
@@ -411,3 +413,99 @@ SELECT row_key, family, qualifier, ts_micros, seq, value FROM (
   SELECT *, {_NEWEST_RANK_SQL} AS rk FROM (SELECT DISTINCT * FROM device_cells)
 ) WHERE rk = 1
 """
+
+
+# --- device health ------------------------------------------------------------
+
+# Battery percentage points an hour above which a device drains fast.
+FAST_DRAIN_PER_HOUR = 1.0
+
+
+def battery_drain(cells: DataFrame, threshold: float = FAST_DRAIN_PER_HOUR) -> DataFrame:
+    """Each device's newest battery level against the one at the version time
+    before it, how fast it fell, and whether that is faster than ``threshold``
+    points an hour. A level that is no integer from 0 to 100 is NULL."""
+    level = parse_long(utf8_text(F.col("v.value")), spaces=False)
+    # One level for each version time, then the two newest times of each key:
+    # both steps shrink the rows before they are shuffled.
+    times = (cells.filter(is_column("stats_detail", "battery_pct"))
+             .groupBy("row_key", "ts_micros").agg(F.max(F.struct("seq", "value")).alias("v")))
+    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(F.col("ts_micros").desc()))
+    newest = times.withColumn("rank", rank).filter(F.col("rank") <= 2).select(
+        "row_key", "rank", "ts_micros", F.when(level.between(0, 100), level).alias("pct"))
+
+    def at(rank: int, column: str):
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    hours = (at(1, "ts_micros") - at(2, "ts_micros")) / F.lit(MICROS_PER_HOUR)
+    compared = newest.groupBy("row_key").agg(
+        at(1, "pct").alias("newest_pct"), at(2, "pct").alias("previous_pct"), hours.alias("hours"))
+    drop = (F.col("previous_pct") - F.col("newest_pct")) / F.col("hours")
+    return compared.withColumn("drop_per_hour", drop).withColumn(
+        "fast_drain", F.coalesce(F.col("drop_per_hour") > threshold, F.lit(False)))
+
+
+def device_battery_drain(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose battery level is known, with those that drain fast flagged."""
+    return battery_drain(device_cells(spark, folder))
+
+
+DEVICE_BATTERY_DRAIN_SQL = f"""
+WITH times AS (
+  SELECT row_key, ts_micros, arg_max(value, (seq, value)) AS value FROM device_cells
+  WHERE family = 'stats_detail' AND qualifier = 'battery_pct'::BLOB GROUP BY ALL
+), levels AS (
+  SELECT row_key, ts_micros, try(decode(value)) AS t,
+         CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) BETWEEN 0 AND 100
+              THEN TRY_CAST(t AS BIGINT) END AS pct
+  FROM times
+), pairs AS (
+  SELECT row_key, pct AS newest_pct, lag(pct) OVER w AS previous_pct,
+         (ts_micros - lag(ts_micros) OVER w) / {MICROS_PER_HOUR}.0::DOUBLE AS hours
+  FROM levels WINDOW w AS (PARTITION BY row_key ORDER BY ts_micros)
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts_micros DESC) = 1
+)
+SELECT *, (previous_pct - newest_pct) / hours AS drop_per_hour,
+       coalesce((previous_pct - newest_pct) / hours > {FAST_DRAIN_PER_HOUR}, false) AS fast_drain
+FROM pairs
+"""
+
+# Allowed ranges: (family, qualifier, lowest, highest).
+DEVICE_RANGES = [
+    ("stats_detail", "battery_pct", 0, 100),
+    ("stats_detail", "signal_dbm", -150, -1),
+    ("stats_summary", "connected_cell", 0, 1),
+    ("stats_summary", "connected_wifi", 0, 1),
+]
+
+
+def range_violations(cells: DataFrame, ranges: list[tuple[str, str, int, int]]) -> DataFrame:
+    """Distinct cell versions that are no integer (``not_integer``) or lie
+    outside their column's range (``out_of_range``). Columns without a range
+    are not checked; no range, no rows."""
+    rules = inline_source(cells.sparkSession, ranges, "family string, name string, low long, high long").select(
+        "family", F.encode("name", "UTF-8").alias("qualifier"), "low", "high")
+    number = parse_long(utf8_text("value"), spaces=False)
+    reason = F.when(number.isNull(), F.lit("not_integer")).when(
+        ~number.between(F.col("low"), F.col("high")), F.lit("out_of_range"))
+    checked = cells.join(rules, ["family", "qualifier"]).withColumn("reason", reason)
+    return checked.filter(F.col("reason").isNotNull()).select(*CELL_COLUMNS, "reason").distinct()
+
+
+def cell_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored device values outside their allowed range, to find faulty writers."""
+    return range_violations(device_cells(spark, folder), DEVICE_RANGES)
+
+
+CELL_RULE_VIOLATIONS_SQL = f"""
+WITH rules(family, name, low, high) AS (VALUES {", ".join(map(str, DEVICE_RANGES))}),
+checked AS (
+  SELECT DISTINCT c.row_key, c.family, c.qualifier, c.ts_micros, c.seq, c.value, low, high,
+         try(decode(c.value)) AS t,
+         CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS n
+  FROM device_cells c JOIN rules r ON c.family = r.family AND c.qualifier = encode(r.name)
+)
+SELECT row_key, family, qualifier, ts_micros, seq, value,
+       CASE WHEN n IS NULL THEN 'not_integer' ELSE 'out_of_range' END AS reason
+FROM checked WHERE n IS NULL OR n NOT BETWEEN low AND high
+"""

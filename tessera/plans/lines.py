@@ -8,7 +8,7 @@ redelivered message writes the same version again and changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import newest_cells
@@ -99,3 +99,25 @@ v AS (SELECT parts[1] AS row_key, parts[2] AS value, publish_time, message_id
 SELECT row_key, arg_max(value, (epoch_us(publish_time), message_id, encode(value))) AS value
 FROM v GROUP BY row_key
 """
+
+
+def line_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of valid lines that differ only by case or surrounding spaces, with
+    the versions each spelling holds, to find writers that do not normalise
+    keys. A redelivered message counts once."""
+    lines = split_lines(line_messages(spark, folder)).filter(F.col("reason").isNull())
+    spellings = (lines.select("message_id", "row_key").distinct()
+                 .groupBy("row_key").agg(F.count("*").alias("versions"))
+                 .withColumn("normal_key", F.lower(F.trim("row_key"))))
+    shared = F.count("*").over(Window.partitionBy("normal_key"))
+    return (spellings.withColumn("spellings", shared).filter(F.col("spellings") > 1)
+            .select("normal_key", "row_key", "versions"))
+
+
+LINE_KEY_COLLISIONS_SQL = """
+WITH d AS (SELECT DISTINCT message_id, try(decode(data)) AS line FROM line_messages),
+k AS (SELECT message_id, split_part(line, ',', 1) AS row_key FROM d
+      WHERE len(string_split(line, ',')) = 2 AND split_part(line, ',', 1) <> ''),
+s AS (SELECT lower(trim(row_key, ' ')) AS normal_key, row_key, count(*) AS versions FROM k GROUP BY ALL)
+SELECT * FROM s QUALIFY count(*) OVER (PARTITION BY normal_key) > 1
+"""

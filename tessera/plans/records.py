@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.reshape import cells_to_rows, cells_to_rows_optional, key_is_usable, rows_to_cells
+from tessera.operators.reshape import (
+    cells_to_rows,
+    cells_to_rows_optional,
+    key_is_usable,
+    rows_to_cells,
+    transcode_columns,
+)
 from tessera.sources.cellstore import now_micros, scan_cells, write_cells
 from tessera.sources.tables import query_source, table_replace, table_scan
 from tessera.workspace import read_table, run_dir, unique_table_name
@@ -119,6 +125,17 @@ def table_export_to_cells(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def typed_rows_text_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of export_rows as the UTF-8 bytes of the text that Python's
+    ``str()`` gives, ``None`` for NULL, so exports of Python writers compare
+    equal byte for byte. Rows with a NULL key are written to a quarantine folder
+    instead."""
+    rows = read_table(spark, folder, "export_rows")
+    rows.filter(F.col("row_key").isNull()).write.parquet(run_dir(spark, "text_bytes-quarantine"))
+    return transcode_columns(rows.filter(F.col("row_key").isNotNull()), dict.fromkeys(rows.columns, "bytes"),
+                             null_text="None", python_text=True)
+
+
 def export_query_to_cells(spark: SparkSession, sql: str, table: str, args: dict | None = None,
                           key: str = "row_key", family: str = "cf", **views) -> DataFrame:
     """Export the result of a SQL query (bound ``args``, optional ``views``)

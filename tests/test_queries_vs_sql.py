@@ -60,6 +60,9 @@ CASES = [
     (cache.cache_key_churn_daily, cache.CACHE_KEY_CHURN_DAILY_SQL),
     (device.cell_ttl_compaction, device.CELL_TTL_COMPACTION_SQL),
     (readings.reading_gaps_per_sensor, readings.READING_GAPS_PER_SENSOR_SQL),
+    (device.device_battery_drain, device.DEVICE_BATTERY_DRAIN_SQL),
+    (device.cell_rule_violations, device.CELL_RULE_VIOLATIONS_SQL),
+    (lines.line_key_collisions, lines.LINE_KEY_COLLISIONS_SQL),
 ]
 
 
