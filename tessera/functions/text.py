@@ -36,6 +36,9 @@ NAN_EXACT = r"^ *[+-]?NaN *\z"
 # Timestamp text of exactly the shape yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# ISO-8601 timestamp text with a UTC offset.
+TIMESTAMP_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
 
 def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

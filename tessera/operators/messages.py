@@ -8,8 +8,10 @@ without a Python parser, and it stays in the JVM.
 
 Field rules (``FieldRule``): ``string`` (a JSON string), ``integer`` (a JSON
 integer within 64 bits, or a string holding one with optional sign and
-surrounding spaces) and ``number`` (any JSON number, or a string holding a
-decimal number with optional sign, point, exponent and surrounding spaces).
+surrounding spaces), ``number`` (any JSON number, or a string holding a
+decimal number with optional sign, point, exponent and surrounding spaces),
+``boolean`` (a JSON boolean) and ``timestamp`` (a string holding an ISO-8601
+time with a UTC offset).
 An explicit null passes every rule and gives NULL.
 
 Each message gets ``reason``, the first failing check, or NULL when valid:
@@ -24,12 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import DECIMAL_SPACED, INTEGER_SPACED, utf8_text
+from tessera.functions.text import DECIMAL_SPACED, INTEGER_SPACED, TIMESTAMP_OFFSET, utf8_text
 from tessera.operators.report import require
 
 # The three declared fields of a reading and their rules.
 READING_FIELDS = {"field1": "string", "field2": "integer", "field3": "number"}
 
+#: The rule for each Spark type that a declared schema may have.
+RULE_OF_TYPE = {"string": "string", "long": "integer", "double": "number", "boolean": "boolean",
+                "timestamp": "timestamp"}
+
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 _OBJECT_START = r"^\s*\{"
@@ -45,18 +51,32 @@ def _field_value_and_ok(kind: Column, text: Column, v: Column, rule: str) -> tup
     if rule == "string":
         return F.when(kind == F.lit("STRING"), text), is_null | (kind == F.lit("STRING"))
     if rule == "integer":
-        from_number = F.when(kind.isin(_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
+        from_value = F.when(kind.isin(_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
         from_text = F.when((kind == F.lit("STRING")) & text.rlike(INTEGER_SPACED), text.try_cast("bigint"))
     elif rule == "number":
         numeric = kind.isin(_INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-        from_number = F.when(numeric, F.try_variant_get(v, "$", "double"))
+        from_value = F.when(numeric, F.try_variant_get(v, "$", "double"))
         from_text = F.when((kind == F.lit("STRING")) & text.rlike(DECIMAL_SPACED), text.try_cast("double"))
+    elif rule == "boolean":
+        from_value = F.when(kind == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
+        from_text = F.lit(None)
+    elif rule == "timestamp":
+        from_value = F.lit(None)
+        from_text = F.when((kind == F.lit("STRING")) & text.rlike(TIMESTAMP_OFFSET), text.try_cast("timestamp"))
     else:
         raise ValueError(f"unknown field rule {rule!r}")
-    value = F.coalesce(from_number, from_text)
+    value = F.coalesce(from_value, from_text)
     return value, is_null | value.isNotNull()
 
 
+def rules_of(schema: T.StructType) -> dict[str, str]:
+    """The field rules of a declared schema."""
+    unknown = [f.name for f in schema.fields if f.dataType.typeName() not in RULE_OF_TYPE]
+    if unknown:
+        raise ValueError(f"fields {unknown} have types other than {sorted(RULE_OF_TYPE)}")
+    return {f.name: RULE_OF_TYPE[f.dataType.typeName()] for f in schema.fields}
+
+
 def let(value: Column, body) -> Column:
     """Bind ``value`` once and evaluate ``body(value)``: a one-element
     ``transform``. Unlike a projected alias, the binding survives predicate

@@ -108,7 +108,8 @@ def query_source(spark: SparkSession, sql: str, args: dict | None = None, **view
     return spark.sql(sql, args=args or {})
 
 
-def _conform_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def conform_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """The columns of ``df`` in the table's order and types."""
     target = spark.table(quote_ident(name)).schema
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
@@ -120,7 +121,7 @@ def table_append(df: DataFrame, name: str, schema: T.StructType | None = None,
     spark = df.sparkSession
     if not table_exists(spark, name):
         table_create(spark, name, schema or df.schema, required=required)
-    rows = enforce_required(_conform_to_table(spark, df, name), required_columns(spark, name))
+    rows = enforce_required(conform_to_table(spark, df, name), required_columns(spark, name))
     rows.write.insertInto(quote_ident(name))
     return name
 
@@ -143,7 +144,7 @@ def table_replace(df: DataFrame, name: str, schema: T.StructType | None = None,
         checked.write.mode("errorifexists").parquet(staged)
         table_create(spark, name, schema, required=required, location=staged)
         return name
-    rows = enforce_required(_conform_to_table(spark, df, name), required_columns(spark, name))
+    rows = enforce_required(conform_to_table(spark, df, name), required_columns(spark, name))
     rows.write.mode("errorifexists").parquet(staged)
     spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_path(staged)}")
     spark.sql(f"REFRESH TABLE {quote_ident(name)}")
@@ -196,6 +197,17 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def open_to_folders(spark: SparkSession, name: str) -> str:
+    """Let a table without partitions also hold the files in folders below its
+    own, and return that folder. Writers that may repeat a write give each write
+    a folder, which the repetition replaces."""
+    if any(c.isPartition for c in spark.catalog.listColumns(quote_ident(name))):
+        raise ValueError(f"table {name} is partitioned")
+    spark.sql(f"ALTER TABLE {quote_ident(name)} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    spark.catalog.refreshTable(quote_ident(name))
+    return table_location(spark, name)
+
+
 def _sql_value(v) -> str:
     if v is None:
         raise ValueError("a partition value may not be NULL")

@@ -22,13 +22,16 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def topic_stream(spark: SparkSession, path: str, schema: T.StructType,
+def topic_stream(spark: SparkSession, path: str | DataFrame, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a topic as an unbounded stream.
 
     ``path`` is a folder of Parquet files, or one Parquet file, which is read
-    as its folder filtered to that file name.
+    as its folder filtered to that file name, or a streaming DataFrame that has
+    the columns of ``schema``, such as ``from_kafka`` gives.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*schema.fieldNames())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

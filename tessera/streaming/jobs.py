@@ -15,6 +15,7 @@ repeated ``message_id`` values with streaming de-duplication state.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,23 @@ from pyspark.sql import types as T
 from tessera.functions.versions import utc_day
 from tessera.operators.cells import newest_cells
 from tessera.operators.kv import kv_get
-from tessera.operators.messages import READING_FIELDS, parse_messages
+from tessera.operators.messages import READING_FIELDS, parse_messages, rules_of
 from tessera.operators.sentiment import sentiment
 from tessera.plans.lines import load_lines, newest_line_values
 from tessera.sources.cellstore import empty_cells, scan_cells, write_cells
-from tessera.sources.tables import merge_partitions, quote_ident, replace_by_key, table_create, table_scan
+from tessera.sources.tables import (
+    conform_to_table,
+    merge_partitions,
+    missing_required,
+    open_to_folders,
+    quote_ident,
+    replace_by_key,
+    required_columns,
+    table_create,
+    table_scan,
+)
 from tessera.sources.topics import topic_stream
-from tessera.streaming.sinks import BATCH_COLUMN, insert_batch, read_batches, run_stream, write_batch
+from tessera.streaming.sinks import read_batches, run_stream, write_batch
 from tessera.workspace import is_directory, work_root
 
 LINE_SCHEMA = T.StructType([
@@ -102,42 +113,46 @@ def _parsed_readings(spark: SparkSession, topic: str, max_files: int | None) ->
     return parse_messages(topic_stream(spark, topic, READING_SCHEMA, max_files), READING_FIELDS)
 
 
-def readings_to_table(spark: SparkSession, topic: str, table: str, paths: StreamPaths,
-                      max_files_per_trigger: int | None = None,
+def messages_to_table(spark: SparkSession, topic: str | DataFrame, table: str, schema: T.StructType,
+                      paths: StreamPaths, max_files_per_trigger: int | None = None,
                       every: str | None = None):
-    """Append the three declared fields of every distinct valid message to
-    a typed table (created when absent) and quarantine the rest.
-
-    Repeated message ids are dropped by streaming de-duplication state, and
-    each micro-batch is written to its own ``batch_id`` partition of a
-    storage table (``<table>__batches``), so a replayed batch replaces its
-    earlier attempt; ``table`` itself is a view with the three declared
-    columns.
+    """Append every distinct message that fits ``schema`` to a typed table and
+    quarantine the rest, those with a NULL in a required column included.
+
+    The table is created when absent; otherwise it keeps its rows, and it stays
+    open to batch appends. Repeated message ids are dropped by streaming
+    de-duplication state. Each micro-batch has a folder of its own among the
+    table's files, so a replayed batch replaces its earlier attempt.
     """
-    storage = table + "__batches"
-    if not spark.catalog.tableExists(storage):
-        table_create(spark, storage, T.StructType(
-            READING_TABLE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())]),
-            partition_by=[BATCH_COLUMN], location=paths.output)
-        cols = ", ".join(quote_ident(c) for c in READING_TABLE_SCHEMA.fieldNames())
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {quote_ident(table)} AS "
-                  f"SELECT {cols} FROM {quote_ident(storage)}")
-    parsed = _parsed_readings(spark, topic, max_files_per_trigger).dropDuplicates(["message_id"])
+    if not spark.catalog.tableExists(table):
+        table_create(spark, table, schema)
+    folder = open_to_folders(spark, table)
+    stream_name = hashlib.sha256(paths.checkpoint.encode()).hexdigest()[:16]
+    missing = missing_required(required_columns(spark, table))
+    parsed = parse_messages(topic_stream(spark, topic, LINE_SCHEMA, max_files_per_trigger), rules_of(schema))
+    checked = parsed.dropDuplicates(["message_id"]).withColumn(
+        "reason", F.coalesce("reason", F.when(F.size(missing) > 0, F.lit("null_required"))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        insert_batch(batch.filter(F.col("reason").isNull()).select(*READING_TABLE_SCHEMA.fieldNames()),
-                     storage, batch_id)
+        rows = conform_to_table(spark, batch.filter(F.col("reason").isNull()).select(*schema.fieldNames()), table)
+        rows.write.mode("overwrite").parquet(f"{folder}/stream-{stream_name}-{batch_id:012d}")
         write_batch(batch.filter(F.col("reason").isNotNull())
                     .select("message_id", "publish_time", "data", "reason"),
                     paths.quarantine, batch_id)
         batch.unpersist()
+        spark.catalog.refreshTable(quote_ident(table))
 
-    query = run_stream(parsed, handle, paths.checkpoint, every=every)
-    if every:
-        return query
-    spark.sql(f"REFRESH TABLE {quote_ident(storage)}")
-    return table_scan(spark, table)
+    query = run_stream(checked, handle, paths.checkpoint, every=every)
+    return query if every else table_scan(spark, table)
+
+
+def readings_to_table(spark: SparkSession, topic: str | DataFrame, table: str, paths: StreamPaths,
+                      max_files_per_trigger: int | None = None,
+                      every: str | None = None):
+    """Append the three declared fields of every distinct valid reading to a
+    typed table."""
+    return messages_to_table(spark, topic, table, READING_TABLE_SCHEMA, paths, max_files_per_trigger, every)
 
 
 WINDOW_COUNT_SCHEMA = T.StructType([

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sources.tables import overwrite_partitions
 from tessera.workspace import is_directory
 
 BATCH_COLUMN = "batch_id"
@@ -33,14 +32,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
-def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Insert one micro-batch's rows into the ``batch_id`` partition of a
-    catalog table partitioned by ``batch_id``, replacing any earlier attempt
-    of the same batch and no other partition."""
-    overwrite_partitions(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table, [BATCH_COLUMN],
-                         values=[{BATCH_COLUMN: batch_id}])
-
-
 def read_batches(spark, path: str, schema) -> DataFrame:
     """All rows written by ``write_batch`` to ``path``, without the batch
     column; empty (with ``schema``) when no batch has been written yet."""

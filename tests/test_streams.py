@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import lines as line_jobs
 from tessera.plans import readings as reading_jobs
+from tessera.sources.tables import table_append
 from tessera.streaming import jobs
 from tessera.workspace import run_dir, unique_table_name
 from tests.sql_compare import assert_same
@@ -69,6 +70,29 @@ def test_readings_table_stream_in_many_batches_with_replay(spark, sf001):
     assert_same(out, sf001, reading_jobs.READINGS_STREAM_TO_TABLE_SQL)
 
 
+def test_stream_into_a_table_that_holds_rows(spark, sf001):
+    """Old rows stay, a replayed batch adds none, and batch appends still work.
+    The messages come as a streaming DataFrame, as from a broker."""
+    topic = local(run_dir(spark, "reading_topic"))
+    split_topic(spark, os.path.join(sf001, "reading_messages.parquet"), topic, parts=2)
+    old = spark.createDataFrame([("old", 1, 1.0)], jobs.READING_TABLE_SCHEMA)
+    table = table_append(old, unique_table_name("readings_held"))
+    paths = jobs.StreamPaths(run_dir(spark, "readings_held_test"))
+
+    def run():
+        messages = spark.readStream.schema(jobs.READING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
+        return jobs.messages_to_table(spark, messages, table, jobs.READING_TABLE_SCHEMA, paths)
+
+    streamed = run().filter("field1 is distinct from 'old'")
+    assert_same(streamed, sf001, reading_jobs.READINGS_STREAM_TO_TABLE_SQL)
+    count = spark.table(table).count()
+    forget_commit(paths.checkpoint, last_commit(paths.checkpoint))
+    assert run().count() == count
+    table_append(old, table)
+    assert spark.table(table).count() == count + 1
+    assert spark.table(table).filter("field1 = 'old'").count() == 2
+
+
 def test_windowed_counts_and_latest_in_many_batches(spark, sf001):
     topic = local(run_dir(spark, "reading_topic2"))
     split_topic(spark, os.path.join(sf001, "reading_messages.parquet"), topic, parts=3)
