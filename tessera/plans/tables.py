@@ -200,8 +200,8 @@ def sql_query_source(spark: SparkSession, folder: str) -> DataFrame:
     rows whose tier equals ``:tier`` (bound to 'gold')."""
     return query_source(
         spark,
-        "SELECT * FROM IDENTIFIER(:source) WHERE tier = :tier",
-        args={"source": "export_rows", "tier": "gold"},
+        "SELECT * FROM {export_rows} WHERE tier = :tier",
+        args={"tier": "gold"},
         export_rows=read_table(spark, folder, "export_rows"),
     )
 

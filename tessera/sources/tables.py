@@ -97,15 +97,13 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(quote_ident(name))
 
 
-def query_source(spark: SparkSession, sql: str, args: dict | None = None, **views) -> DataFrame:
+def query_source(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """The result of a SQL query with bound named parameters (``:name``).
 
-    ``views`` maps names used in the query to DataFrames, registered as
-    temporary views for this query.
+    ``tables`` maps names used in the query as ``{name}`` to DataFrames; the
+    session's own views stay as they are.
     """
-    for view, df in views.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql, args=args or {})
+    return spark.sql(sql, args=args or {}, **tables)
 
 
 def conform_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_export_query_to_cells(spark, sf001):
 
     rows = spark.read.parquet(f"{sf001}/export_rows.parquet")
     target = run_dir(spark, "query_export")
-    out = export_query_to_cells(spark, "SELECT row_key, field2 FROM src WHERE tier = :tier", target,
+    out = export_query_to_cells(spark, "SELECT row_key, field2 FROM {src} WHERE tier = :tier", target,
                                 args={"tier": "gold"}, src=rows)
     want = rows.filter((F.col("tier") == "gold") & F.col("row_key").isNotNull() & (F.col("row_key") != "")
                        & F.col("field2").isNotNull()).count()
