@@ -94,6 +94,13 @@ def parse_timestamp_utc(s) -> Column:
     )
 
 
+def parse_timestamp_offset(s) -> Column:
+    """Read ISO-8601 text with a UTC offset, as ``timestamp_text`` writes it;
+    NULL for any other shape or an impossible date."""
+    s = as_col(s)
+    return F.when(s.rlike(TIMESTAMP_OFFSET), s.try_cast("timestamp"))
+
+
 def long_text(c) -> Column:
     """A BIGINT as plain decimal text."""
     return as_col(c).cast("string")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import DECIMAL_SPACED, INTEGER_SPACED, TIMESTAMP_OFFSET, utf8_text
+from tessera.functions.text import DECIMAL_SPACED, INTEGER_SPACED, parse_timestamp_offset, utf8_text
 from tessera.operators.report import require
 
 # The three declared fields of a reading and their rules.
@@ -62,7 +62,7 @@ def _field_value_and_ok(kind: Column, text: Column, v: Column, rule: str) -> tup
         from_text = F.lit(None)
     elif rule == "timestamp":
         from_value = F.lit(None)
-        from_text = F.when((kind == F.lit("STRING")) & text.rlike(TIMESTAMP_OFFSET), text.try_cast("timestamp"))
+        from_text = F.when(kind == F.lit("STRING"), parse_timestamp_offset(text))
     else:
         raise ValueError(f"unknown field rule {rule!r}")
     value = F.coalesce(from_value, from_text)

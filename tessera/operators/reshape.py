@@ -18,7 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import names_where, parse_double, parse_long, to_text, utf8_text
+from tessera.functions.text import names_where, parse_double, parse_long, parse_timestamp_offset, to_text, utf8_text
 from tessera.functions.text import python_text as python_text_of
 from tessera.functions.versions import is_column, newest
 from tessera.operators.report import require
@@ -171,6 +171,7 @@ PARSERS = {
     "bigint_bare": lambda s: parse_long(s, spaces=False),
     "double": lambda s: parse_double(s, specials="any_case"),
     "string": lambda s: s,
+    "timestamp": parse_timestamp_offset,
     "boolean01": lambda s: F.when(s == F.lit("1"), F.lit(True)).when(s == F.lit("0"), F.lit(False)),
 }
 

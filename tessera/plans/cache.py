@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.versions import MICROS_PER_HOUR, utc_day, utc_floor
 from tessera.operators.kv import kv_get, kv_set, kv_upsert
+from tessera.operators.ordered import with_running_max
 from tessera.sources.tables import table_scan
 from tessera.workspace import read_table, unique_table_name, work_root
 
@@ -93,3 +94,31 @@ k AS (
 SELECT day, sum(n)::BIGINT AS sets, count(*) AS keys, count(*) FILTER (WHERE n >= 2 AND vals >= 2) AS churned_keys
 FROM k GROUP BY day
 """
+
+
+def lookup_as_of(requests: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every request with what the store held for its key at ``requested_at``:
+    of the sets made until then (``set_at``) the one with the greatest ``seq``.
+    Sets without a time or a key never count.
+
+    Sets and requests lie on one time line per key, along which the greatest
+    set so far is carried."""
+    made = sets.filter(F.col("key").isNotNull() & F.col("set_at").isNotNull()).select(
+        "key", F.unix_micros("set_at").alias("at"), F.struct("seq", "value").alias("write"))
+    asked = requests.select("key", F.unix_micros("requested_at").alias("at"), "request_id", F.lit(True).alias("asked"))
+    line = made.unionByName(asked, allowMissingColumns=True)
+    seen = with_running_max(line, ["key"], "at", "write", "found").filter("asked")
+    return seen.select("request_id", "key", "found.value", "found.seq", F.col("found").isNotNull().alias("hit"))
+
+
+def cache_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """What callers got from the cache when they asked, not what it holds now."""
+    return lookup_as_of(read_table(spark, folder, "cache_requests"), read_table(spark, folder, "cache_sets"))
+
+
+CACHE_LOOKUP_AS_OF_SQL = """
+SELECT r.request_id, any_value(r.key) AS key, arg_max(struct_pack(v := s.value), s.seq).v AS value,
+       max(s.seq) AS seq, count(s.seq) > 0 AS hit
+FROM cache_requests r LEFT JOIN cache_sets s ON r.key = s.key AND s.set_at <= r.requested_at
+GROUP BY r.request_id
+"""

@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import in_any_range, prefix_range
 from tessera.functions.text import parse_long, utf8_text
-from tessera.functions.versions import CELL_COLUMNS, MICROS_PER_HOUR, is_column, utc_day, version_order
+from tessera.functions.versions import (
+    CELL_COLUMNS,
+    COLUMN_KEY,
+    MICROS_PER_HOUR,
+    is_column,
+    newest,
+    utc_day,
+    version_order,
+)
 from tessera.operators import cells as cellops
+from tessera.operators.ordered import with_previous, with_total_before
 from tessera.operators.report import build_lines, join_lines, kind_of
 from tessera.sources.cellstore import scan_cells, write_cells
 from tessera.sources.tables import inline_source
@@ -509,3 +518,105 @@ SELECT row_key, family, qualifier, ts_micros, seq, value,
        CASE WHEN n IS NULL THEN 'not_integer' ELSE 'out_of_range' END AS reason
 FROM checked WHERE n IS NULL OR n NOT BETWEEN low AND high
 """
+
+
+# --- history and table layout ---------------------------------------------------
+
+def value_periods(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """Each key's values of one column as periods ``[valid_from, valid_to)``;
+    the last has no end. Neighbouring versions with equal values are one period.
+
+    Of versions with the same time the one with the greatest ``seq`` counts."""
+    times = (cells.filter(is_column(family, qualifier)).groupBy("row_key", "ts_micros")
+             .agg(F.max(F.struct("seq", "value")).alias("v"))
+             .select("row_key", F.col("ts_micros").alias("valid_from"), "v.value"))
+    compared = with_previous(times, ["row_key"], "valid_from", "value", "earlier")
+    starts = compared.filter(F.col("earlier").isNull() | (F.col("earlier") != F.col("value"))).select(
+        "row_key", "value", "valid_from", (-F.col("valid_from")).alias("backwards"))
+    return with_previous(starts, ["row_key"], "backwards", "valid_from", "valid_to").drop("backwards")
+
+
+def device_build_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which OS build every device ran when, for joins on a point in time."""
+    periods = value_periods(device_cells(spark, folder), "stats_summary", "os_build")
+    return periods.withColumnRenamed("value", "os_build")
+
+
+DEVICE_BUILD_HISTORY_SQL = """
+WITH times AS (
+  SELECT row_key, ts_micros, max(struct_pack(s := seq, v := value)).v AS os_build FROM device_cells
+  WHERE family = 'stats_summary' AND qualifier = 'os_build'::BLOB GROUP BY ALL
+), starts AS (
+  SELECT * FROM times
+  QUALIFY lag(os_build) OVER (PARTITION BY row_key ORDER BY ts_micros) IS DISTINCT FROM os_build
+)
+SELECT row_key, os_build, ts_micros AS valid_from,
+       lead(ts_micros) OVER (PARTITION BY row_key ORDER BY ts_micros) AS valid_to
+FROM starts
+"""
+
+# 2026-10-01 00:00:00 UTC in epoch microseconds.
+CHANGES_FROM_MICROS = 1_790_812_800_000_000
+
+
+def changes_between(cells: DataFrame, start: int, end: int) -> DataFrame:
+    """Columns whose value at the instant ``end`` differs from that at ``start``
+    or was not there yet, with both values and the new one's version time. One
+    aggregate finds both newest versions."""
+    found = cells.filter(F.col("ts_micros") <= end).groupBy(*COLUMN_KEY).agg(
+        newest(F.col("ts_micros") <= start).alias("old"), newest().alias("new"))
+    return found.filter(F.col("old").isNull() | (F.col("old.value") != F.col("new.value"))).select(
+        *COLUMN_KEY, F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"), "new.ts_micros")
+
+
+def cell_changes_between(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the device table in October 2026."""
+    return changes_between(device_cells(spark, folder), CHANGES_FROM_MICROS, AS_OF_MICROS)
+
+
+CELL_CHANGES_BETWEEN_SQL = f"""
+WITH n AS (
+  SELECT row_key, family, qualifier,
+         max(struct_pack(t := ts_micros, s := seq, v := value)) FILTER (WHERE ts_micros <= {CHANGES_FROM_MICROS}) AS o,
+         max(struct_pack(t := ts_micros, s := seq, v := value)) AS n
+  FROM device_cells WHERE ts_micros <= {AS_OF_MICROS} GROUP BY ALL
+)
+SELECT row_key, family, qualifier, o.v AS old_value, n.v AS new_value, n.t AS ts_micros
+FROM n WHERE o IS NULL OR o.v <> n.v
+"""
+
+# Ranges that a new table is split into before a bulk load.
+TABLE_RANGES = 16
+
+
+def key_ranges(cells: DataFrame, ranges: int) -> DataFrame:
+    """Cut the keys into ``ranges`` ranges with about equally many distinct cell
+    versions. A key is never divided, so one with very many versions can leave
+    the range numbers after it out."""
+    counts = cells.dropDuplicates(CELL_COLUMNS).groupBy("row_key").agg(F.count(F.lit(1)).alias("versions"))
+    placed = with_total_before(counts, ["row_key"], "versions", "before")
+    total = placed.agg(F.sum("versions")).scalar()
+    share = F.col("before") * ranges
+    # Whole-number division, exact for any count.
+    range_no = (F.lit(1) + (share - share % total) / total).cast("int")
+    return placed.groupBy(range_no.alias("range_no")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"),
+        F.count(F.lit(1)).alias("keys"), F.sum("versions").alias("versions"))
+
+
+def cell_table_split_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Key ranges to split a new copy of the device table by."""
+    return key_ranges(device_cells(spark, folder), TABLE_RANGES)
+
+
+CELL_TABLE_SPLIT_POINTS_SQL = f"""
+WITH k AS (
+  SELECT row_key, count(*) AS n
+  FROM (SELECT DISTINCT row_key, family, qualifier, ts_micros, seq, value FROM device_cells) GROUP BY row_key
+), b AS (
+  SELECT *, sum(n) OVER (ORDER BY row_key) - n AS before, sum(n) OVER () AS total FROM k
+)
+SELECT (1 + {TABLE_RANGES} * before // total)::INT AS range_no, min(row_key) AS first_key, max(row_key) AS last_key,
+       count(*) AS keys, sum(n)::BIGINT AS versions
+FROM b GROUP BY 1
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.messages import parse_messages
-from tessera.workspace import read_table
+from tessera.operators.ordered import with_total_before
+from tessera.workspace import read_table, run_dir
 
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
@@ -180,3 +181,56 @@ SELECT field1, count(*) AS readings, max(gap) / 1000000.0 AS max_gap_seconds,
        count(*) FILTER (WHERE gap > {LONG_GAP_SECONDS * 1_000_000}) AS long_gaps
 FROM g GROUP BY field1
 """
+
+
+# A reading is an outlier when it is this many spreads away from the median.
+OUTLIER_SPREADS = 5
+
+
+def middle_values(counts: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """For each group the value at place ceil(n / 2) of its n values in ascending
+    order. ``counts`` holds each value once with its number ``n``. Exact, and no
+    group is sorted in one task."""
+    placed = with_total_before(counts, [group, value], "n", "before")
+    groups = placed.groupBy(group).agg(F.min("before").alias("start"), F.sum("n").alias("size"))
+    # Values before this one, doubled to stay with whole numbers.
+    doubled = (F.col("before") - F.col("start")) * 2
+    return placed.join(groups, group).filter(
+        (doubled < F.col("size")) & (doubled + F.col("n") * 2 >= F.col("size"))).select(group, F.col(value).alias(name))
+
+
+def outliers(readings: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFrame:
+    """Readings further from their sensor's median than ``spreads`` times the
+    median distance from it. Sensors whose median distance is 0 have none."""
+    distance = F.abs(F.col("field3") - F.col("median"))
+    values = readings.groupBy("field1", "field3").agg(F.count(F.lit(1)).alias("n"))
+    medians = middle_values(values, "field1", "field3", "median")
+    distances = values.join(medians, "field1").groupBy("field1", distance.alias("distance")).agg(F.sum("n").alias("n"))
+    usual = medians.join(middle_values(distances, "field1", "distance", "spread"), "field1").filter("spread > 0")
+    return readings.join(usual, "field1").filter(distance > F.col("spread") * spreads).select(
+        "message_id", "field1", "field3", "median", "spread")
+
+
+def sensor_outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside their own sensor's usual range, to find faulty
+    sensors. The parsed readings are stored once, since several steps read them."""
+    path = run_dir(spark, "readings")
+    valid = distinct_valid_readings(reading_messages(spark, folder))
+    in_range = F.abs("field3") < float("inf")
+    valid.filter(F.col("field1").isNotNull() & in_range).select("message_id", "field1", "field3").write.parquet(path)
+    return outliers(spark.read.parquet(path))
+
+
+SENSOR_OUTLIER_READINGS_SQL = f"""
+WITH v AS (SELECT * FROM ({READINGS_VALID_SQL}) WHERE field1 IS NOT NULL AND isfinite(field3)),
+m AS (
+  SELECT field1, field3 AS median FROM v
+  QUALIFY row_number() OVER (PARTITION BY field1 ORDER BY field3) = (count(*) OVER (PARTITION BY field1) + 1) // 2
+), s AS (
+  SELECT field1, median, abs(field3 - median) AS spread FROM v JOIN m USING (field1)
+  QUALIFY row_number() OVER (PARTITION BY field1 ORDER BY abs(field3 - median))
+          = (count(*) OVER (PARTITION BY field1) + 1) // 2
+)
+SELECT message_id, field1, field3, median, spread FROM v JOIN s USING (field1)
+WHERE spread > 0 AND abs(field3 - median) > {OUTLIER_SPREADS} * spread
+"""

@@ -6,6 +6,8 @@
 - ``cells_to_rows_flagged``: the same conversion, flagging instead of failing.
 - ``table_export_to_cells``: export ``export_rows`` as ``cf`` cells.
 - ``export_round_trip_check``: export then import and compare the values.
+- ``account_table_restore``: accounts exported as of their own update times and
+  rebuilt as a typed table from the stored cells.
 - ``device_snapshot_to_table``: the device table's newest statistics as a
   typed table, with unparseable values flagged.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.report import require
 from tessera.operators.reshape import (
     cells_to_rows,
     cells_to_rows_optional,
@@ -182,6 +185,53 @@ SELECT row_key, field2 AS field2_back, field3 AS field3_back, true AS same
 FROM once WHERE field2 IS NOT NULL AND field3 IS NOT NULL
 """
 
+
+# Import layout of account cells: output column -> (family, qualifier, parser).
+ACCOUNT_COLUMNS = {
+    "field2": ("cf", "field2", "bigint"),
+    "field3": ("cf", "field3", "double"),
+    "tier": ("cf", "tier", "string"),
+    "updated_at": ("cf", "updated_at", "timestamp"),
+}
+
+ACCOUNT_SCHEMA = T.StructType([
+    T.StructField("row_key", T.StringType()),
+    T.StructField("field2", T.LongType()),
+    T.StructField("field3", T.DoubleType()),
+    T.StructField("tier", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
+
+def export_accounts(rows: DataFrame, cells_path: str) -> None:
+    """Write account rows to the cell table at ``cells_path``, each as of its
+    ``updated_at``. Rows without a key or that time go to a quarantine folder.
+
+    Rows with one key and time are ranked by a hash of their values, so that
+    exporting them again gives the same newest versions."""
+    usable = F.coalesce(key_is_usable("row_key"), F.lit(False)) & F.col("updated_at").isNotNull()
+    rows.filter(~usable).write.parquet(run_dir(rows.sparkSession, "accounts-quarantine"))
+    cells = rows_to_cells(rows.filter(usable), ts_micros=F.unix_micros("updated_at"), seq=F.xxhash64(*rows.columns))
+    write_cells(cells, cells_path, write_id="accounts")
+
+
+def restore_accounts(cells: DataFrame, table: str) -> None:
+    """Replace the typed table ``table`` (created when absent) with the newest
+    values that the cells hold for every account; fails on one that does not parse."""
+    rows = cells_to_rows_optional(cells, ACCOUNT_COLUMNS, skip_bad_keys=False)
+    whole = require(rows, F.size("bad") == 0, F.concat(F.lit("values of account "), "row_key", F.lit(" do not parse")))
+    table_replace(whole.drop("bad"), table, schema=ACCOUNT_SCHEMA)
+
+
+def account_table_restore(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Export the accounts to a cell table and rebuild the typed table from it."""
+    table = table or unique_table_name("accounts")
+    path = run_dir(spark, "account_cells")
+    export_accounts(read_table(spark, folder, "export_rows"), path)
+    restore_accounts(scan_cells(spark, path), table)
+    return table_scan(spark, table)
+
+
 # Device statistics import layout: output column -> (family, qualifier, parser).
 DEVICE_SNAPSHOT_COLUMNS = {
     "os_build": ("stats_summary", "os_build", "string"),

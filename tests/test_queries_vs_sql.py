@@ -63,6 +63,11 @@ CASES = [
     (device.device_battery_drain, device.DEVICE_BATTERY_DRAIN_SQL),
     (device.cell_rule_violations, device.CELL_RULE_VIOLATIONS_SQL),
     (lines.line_key_collisions, lines.LINE_KEY_COLLISIONS_SQL),
+    (device.device_build_history, device.DEVICE_BUILD_HISTORY_SQL),
+    (device.cell_changes_between, device.CELL_CHANGES_BETWEEN_SQL),
+    (device.cell_table_split_points, device.CELL_TABLE_SPLIT_POINTS_SQL),
+    (cache.cache_lookup_as_of, cache.CACHE_LOOKUP_AS_OF_SQL),
+    (readings.sensor_outlier_readings, readings.SENSOR_OUTLIER_READINGS_SQL),
 ]
 
 
