@@ -32,8 +32,9 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     ids start, how many there are and their checksum."""
     path = run_dir(spark, "tokens")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path())
-    rows = token_files.with_checksums(token_files.read_token_files(spark, path))
-    return token_files.with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+    # Starts come first: they read no ids.
+    rows = token_files.with_starts(token_files.read_token_files(spark, path))
+    return token_files.with_checksums(rows.select("doc_id", "start", "n_tokens", "ids"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

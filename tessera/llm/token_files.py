@@ -1,9 +1,9 @@
 """Token ids as Parquet files.
 
-Each row is a document: ``doc_id``, ``n_tokens`` and the list column ``ids``.
-Rows are in ascending order of doc_id within and across the files, whose names
-sort in that order. A reader of ``doc_id`` and ``n_tokens`` touches no token
-pages, and the page index lets a filter on ``doc_id`` read only the pages that
+Each row is a document: ``doc_id``, ``n_tokens``, the list column ``ids`` and
+``offset``, the number of ids before it in its file. Rows are in ascending order of
+doc_id within and across the files, whose names sort in that order. A reader of
+the other columns touches no token pages, and the page index lets a filter on ``doc_id`` read only the pages that
 hold the wanted rows.
 """
 
@@ -85,37 +85,39 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
+        before = 0
         for batch in batches:
             ids = [encoder.encode(value_bytes(text).decode("utf-8", "replace")) + end for text in batch.column(1)]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             values = np.frombuffer(b"".join(ids), "<i4")
-            yield pa.record_batch([batch.column(0), pa.array(counts), pa.ListArray.from_arrays(offsets, values)],
-                                  names=["doc_id", "n_tokens", "ids"])
+            yield pa.record_batch(
+                [batch.column(0), pa.array(counts), pa.ListArray.from_arrays(offsets, values),
+                 pa.array(before + offsets[:-1].astype(np.int64))], names=["doc_id", "n_tokens", "ids", "offset"])
+            before += int(offsets[-1])
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
-     .write.options(**ENCODINGS[encoding]).option("parquet.block.size", row_group_bytes)
+     .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, offset long")
+     # Offsets count from the start of a task, so a task writes one file.
+     .write.options(**ENCODINGS[encoding]).option("maxRecordsPerFile", 0).option("parquet.block.size", row_group_bytes)
      .option("parquet.page.row.count.limit", page_rows).parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files' rows with ``file`` and ``row``, their place in the order."""
-    return spark.read.parquet(path).select(
-        "doc_id", "n_tokens", "ids", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    """The files' rows with the name of their ``file``."""
+    return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
 
 
 def with_starts(rows: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids in all documents before, to rows of
-    ``read_token_files``. Sums run within each file; what the files before hold
-    is one number for each file."""
+    ``read_token_files``. What the files before hold is one number for each file;
+    there are at most ``spark.sql.shuffle.partitions`` files, so these numbers are
+    broadcast and no ids are shuffled."""
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("held"))
     before = files.select("file", F.coalesce(F.sum("held").over(
         Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")
-    return rows.withColumn("within", within).join(before, "file").withColumn(
-        "start", F.col("before") + F.col("within")).drop("before", "within")
+    return rows.join(F.broadcast(before), "file").withColumn("start", F.col("before") + F.col("offset")).drop("before")
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:

@@ -138,6 +138,27 @@ def test_token_files_round_trip(spark, scratch_dir, encoding):
     assert column.has_offset_index
 
 
+def test_starts_count_over_files_and_batches(spark, scratch_dir):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {name: spark.conf.get(name) for name in settings}
+    path = os.path.join(scratch_dir, "tokens")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = spark.range(100).selectExpr("id doc_id", "repeat('a b ', cast(id % 7 as int)) text")
+        token_files.write_token_files(docs, path, tokenizer_file())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    rows = token_files.with_starts(token_files.read_token_files(spark, path)).orderBy("doc_id").collect()
+    assert len({r.file for r in rows}) > 1
+    start = 0
+    for row in rows:
+        assert (row.start, row.n_tokens) == (start, len(row.ids))
+        start += row.n_tokens
+
+
 def test_training_labels_are_bounded(spark):
     """Above the bound a sample is used, and labels without a document or id count for nothing."""
     docs = spark.range(4000).selectExpr("id doc_id", "if(id % 2 = 0, 'bad', 'fine') text", "id label", "'x' id")
