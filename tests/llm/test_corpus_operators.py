@@ -191,6 +191,18 @@ def test_pairs_of_terms_matter(spark):
     assert kept == {i for i, s in scores.items() if s < 0.5}
 
 
+def test_copies_of_one_text_leave_other_terms_their_weight(spark):
+    """Made-up labels: one toxic text of many words is there 300 times, others are toxic by one word."""
+    rng = random.Random(5)
+    long = " ".join(f"rare{i}" for i in range(600))
+    texts = [(" ".join([*(f"w{rng.randrange(200)}" for _ in range(12)), *["insult"] * (i % 8 == 0)]), int(i % 8 == 0))
+             for i in range(1600)]
+    rows = [(i, *row) for i, row in enumerate(texts + [(long, 1)] * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs)
+    assert model.score(b"w1 w2 insult w3") > 0.5 > model.score(b"w1 w2 w3")
+
+
 @pytest.mark.parametrize("labels,expected", [([], 0.0), ([0, 0], 0.0), ([1], 1.0), ([None, 7], 0.0)])
 def test_labels_of_one_kind(spark, labels, expected):
     rows = spark.createDataFrame([(i, "a b", x) for i, x in enumerate(labels)], "doc_id long, text string, toxic int")
