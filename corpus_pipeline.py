@@ -38,9 +38,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of the token files written from the documents."""
+    """The rows of the token files written from the documents, which come from
+    Parquet files and stay in the random order that these have."""
     path = run_dir(spark, "pipeline-tokens")
-    token_files.write_token_files(docs, path, jobs.tokenizer_path())
+    mixed = F.struct("_metadata.file_name", "_metadata.row_index")
+    token_files.write_token_files(docs, path, jobs.tokenizer_path(), order=mixed)
     return token_files.with_starts(token_files.read_token_files(spark, path)).select(
         "doc_id", "start", "n_tokens", "ids")
 

@@ -2,7 +2,7 @@
 
 Each row is a document: ``doc_id``, ``n_tokens``, the list column ``ids`` and
 ``offset``, the number of ids before it in its file. Rows are in ascending order of
-doc_id within and across the files, whose names sort in that order. A reader of
+doc_id, or in an order that the caller gives, within and across the files, whose names sort in that order. A reader of
 the other columns touches no token pages, and the page index lets a filter on ``doc_id`` read only the pages that
 hold the wanted rows.
 """
@@ -19,7 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -75,11 +75,12 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_column: str = "doc_id",
                       text_column: str = "text", end_id: int = 0, encoding: str = "dictionary",
-                      row_group_bytes: int = 64 << 20, page_rows: int = 2000) -> None:
+                      row_group_bytes: int = 64 << 20, page_rows: int = 2000, order: Column | None = None) -> None:
     """Encode every document, append ``end_id`` and write the files to the new
     folder ``path``. NULL texts are empty. The tokenizer must be a byte-level
     one that splits texts before a space. ``row_group_bytes`` bounds what a
-    reader needs in memory, ``page_rows`` how many rows a page holds."""
+    reader needs in memory, ``page_rows`` how many rows a page holds.
+    Rows are in ascending order of ``order``, which is the id by default."""
     tokenizer = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = np.array([end_id], "<u4").tobytes()
 
@@ -96,8 +97,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
                  pa.array(before + offsets[:-1].astype(np.int64))], names=["doc_id", "n_tokens", "ids", "offset"])
             before += int(offsets[-1])
 
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary"))
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
+                            (F.col(id_column).cast("long") if order is None else order).alias("place"))
+    (rows.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
      .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, offset long")
      # Offsets count from the start of a task, so a task writes one file.
      .write.options(**ENCODINGS[encoding]).option("maxRecordsPerFile", 0).option("parquet.block.size", row_group_bytes)

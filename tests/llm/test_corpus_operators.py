@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import contamination, mixing, token_files, toxicity
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -138,6 +139,16 @@ def test_token_files_round_trip(spark, scratch_dir, encoding):
     assert column.has_offset_index
 
 
+def test_pipeline_tokens_keep_the_mixed_order(spark, scratch_dir):
+    ids = random.Random(3).choices(range(40), k=200)
+    path = os.path.join(scratch_dir, "mixed")
+    spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(3).write.parquet(path)
+    mixed = spark.read.parquet(path)
+    rows = corpus_pipeline.tokenize(spark, mixed, scratch_dir).orderBy("start").collect()
+    in_files = mixed.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index")
+    assert [r.doc_id for r in rows] == [r.doc_id for r in in_files.collect()] != sorted(ids)
+
+
 def test_starts_count_over_files_and_batches(spark, scratch_dir):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
                 "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
