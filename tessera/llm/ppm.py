@@ -1,17 +1,13 @@
 """Language-model scores of texts by prediction by partial matching (PPM).
 
-The longest context predicts a word as a whole, by its frequency in the texts
-learnt. A word that it has not seen escapes to a trie of byte contexts, which
-predicts the word byte by byte from up to five bytes before, the space before the
-word included. Where a context has not seen the byte, the model escapes to the
-next shorter one. After an escape, nothing that the longer context has seen is
-counted: no seen words in the trie, no seen bytes in a shorter context. Shorter
-contexts learn only from what the longer one did not predict, so the trie counts
-each distinct word once.
-
-A word's code length depends on nothing but the word and is computed once for
-each distinct word of the corpus. Texts are dealt into blocks of bounded size. A block asks for its distinct words
-only, so what moves between tasks is the text, once, and each block's vocabulary.
+Every byte of the running text is predicted from up to five bytes before it, across
+the spaces between words. Where a context has not seen the byte, the model escapes to
+the next shorter one, in which nothing that the longer context has seen is counted.
+
+A byte's code length depends on nothing but the byte and the five before it, so it is
+computed once for each distinct run of six bytes, by joins with stored tables of all
+contexts. Texts are dealt into blocks of bounded size. A block asks for its distinct
+words and runs only, so what moves between tasks is the text, once, and these.
 """
 
 from __future__ import annotations
@@ -21,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,108 +25,86 @@ from tessera.llm.stored import stored
 from tessera.llm.words import value_bytes, word_pieces
 
 ORDER = 5
-#: A context and the byte after it are in the trie when they make up at least
-#: one in so many bytes of the words learnt, so each order has at most so many.
-NODES_PER_ORDER = 1 << 20
 BLOCK_BYTES = 16 << 20
 
 
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Of every byte of the words and the space after each: its word's place,
-    the longest order it has a context for, and by order its key, which holds the
-    order, the context and the byte."""
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words])
-    owner = np.repeat(np.arange(len(words)), sizes)
-    reach = np.minimum(np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1, ORDER)
-    keys, value = [], text[1:].copy()
-    for order in range(ORDER + 1):
-        if order:
-            value[order - 1:] |= text[:len(text) - order] << (8 * order)
-        keys.append(value | order << 56)
-    return owner, reach, keys
-
-
-def count_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all contexts and bytes in the words, and how often each occurs."""
-    _, reach, keys = _contexts(words)
-    return np.unique(np.concatenate([key[reach >= order] for order, key in enumerate(keys)]), return_counts=True)
-
-
-class ContextTrie:
-    """Counts of bytes by context, with what escapes and exclusions need."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order].astype(np.float64)
-        self.contexts, owner = np.unique(self.keys >> 8, return_inverse=True)
-        self.seen = np.bincount(owner, self.counts, len(self.contexts))
-        self.distinct = np.bincount(owner, minlength=len(self.contexts)).astype(np.float64)
-        # For each context, how often the next shorter one has seen its bytes.
-        orders = self.keys >> 56
-        shorter = (self.keys & ((1 << 8 * np.maximum(orders, 1)) - 1)) | np.maximum(orders - 1, 0) << 56
-        found, places = self._find(self.keys, shorter)
-        self.excluded = np.bincount(owner, np.where(found & (orders > 0), self.counts[places], 0), len(self.contexts))
-
-    @staticmethod
-    def _find(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(among):
-            return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-        places = np.minimum(np.searchsorted(among, wanted), len(among) - 1)
-        return among[places] == wanted, places
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the space after it."""
-        if not words:
-            return np.zeros(0)
-        owner, reach, keys = _contexts(words)
-        total = np.zeros(len(owner))
-        gone, gone_distinct = np.zeros(len(owner)), np.zeros(len(owner))
-        open_ = np.arange(len(owner))
-        for order in range(ORDER, -1, -1):
-            here = open_[reach[open_] >= order]
-            known, context = self._find(self.contexts, keys[order][here] >> 8)
-            here, context = here[known], context[known]
-            fresh = self.distinct[context] - gone_distinct[here]
-            mass = self.seen[context] - gone[here] + fresh
-            hit, node = self._find(self.keys, keys[order][here])
-            total[here[hit]] += np.log10(self.counts[node[hit]] / mass[hit])
-            escapes = ~hit & (fresh > 0)
-            total[here[escapes]] += np.log10(fresh[escapes] / mass[escapes])
-            gone[here], gone_distinct[here] = self.excluded[context], self.distinct[context]
-            open_ = np.setdiff1d(open_, here[hit], assume_unique=True)
-        total[open_] -= np.log10(np.maximum(256 - gone_distinct[open_], 1))
-        return np.bincount(owner, total, len(words))
-
-
-def _count_words(block: pa.Table) -> pa.Table:
-    """The distinct words of a block of texts, and how often those to learn from have them."""
+def word_runs(text: bytes) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words of ``text``, piece by piece, and for every byte of them and of the
+    space after each a number that holds the ``ORDER`` bytes before and the byte.
+    Spaces stand before the text."""
+    before = b" " * ORDER
+    for words in word_pieces(text):
+        if words:
+            running = before + b" ".join(words) + b" "
+            before = running[-ORDER:]
+            values = np.frombuffer(running, np.uint8).astype(np.int64)
+            runs = values[ORDER:].copy()
+            for i in range(1, ORDER + 1):
+                runs |= values[ORDER - i:len(values) - i] << (8 * i)
+            yield words, runs
+
+
+def _count_block(block: pa.Table) -> pa.Table:
+    """The distinct words and runs of a block of texts, and how often those to learn from have them."""
     learnt, others = Counter(), set()
+    runs = {True: [np.zeros(0, np.int64)], False: [np.zeros(0, np.int64)]}
     for text, learn in zip(block["text"], block["learn"].to_pylist(), strict=True):
-        for words in word_pieces(value_bytes(text)):
+        for words, found in word_runs(value_bytes(text)):
             (learnt if learn else others).update(words)
+            runs[learn].append(found)
     words = [*learnt, *(others - learnt.keys())]
-    counts = np.zeros(len(words), np.int64)
+    learnt_runs, times = np.unique(np.concatenate(runs[True]), return_counts=True)
+    other_runs = np.setdiff1d(np.concatenate(runs[False]), learnt_runs)
+    counts = np.zeros(len(words) + len(learnt_runs) + len(other_runs), np.int64)
     counts[:len(learnt)] = list(learnt.values())
-    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(words), pa.int64()),
-                     "word": pa.array(words, pa.binary()), "learnt": counts})
-
-
-def _train(vocabulary: DataFrame) -> ContextTrie:
-    """The trie of the words learnt. Only contexts and bytes above a fixed share
-    of all bytes leave the executors."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = count_contexts(batch.column(0).to_pylist())
-            yield pa.record_batch([pa.array(keys), pa.array(counts)], names=["key", "times"])
-
-    learnt = vocabulary.where("c > 0").select("word")
-    size = learnt.agg(F.sum(F.length("word") + 1)).first()[0] or 0
-    nodes = (learnt.mapInArrow(run, "key long, times long")
-             .groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= size / NODES_PER_ORDER))
-    table = nodes.toArrow()
-    return ContextTrie(table["key"].to_numpy(), table["times"].to_numpy())
+    counts[len(words):len(words) + len(times)] = times
+    all_runs = np.concatenate([learnt_runs, other_runs])
+    return pa.table({
+        "block": np.full(len(counts), block["block"][0].as_py(), np.int64),
+        "word": pa.chunked_array([pa.array(words, pa.binary()), pa.nulls(len(all_runs), pa.binary())]),
+        "run": pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(all_runs)]),
+        "learnt": counts})
+
+
+def _ending(run: str, order: int) -> Column:
+    """The last ``order`` bytes before a run's last byte, and that byte."""
+    return F.col(run).bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+
+
+def code_runs(runs: DataFrame) -> DataFrame:
+    """``run`` and ``code``, the log10 probability of its last byte after the
+    others, for each ``run`` that the learnt texts have ``c`` times."""
+    nodes = {ORDER: runs.where("c > 0").select(F.col("run").alias("node"), F.col("c").alias("n"))}
+    for order in range(ORDER - 1, -1, -1):
+        nodes[order] = stored(nodes[order + 1].groupBy(_ending("node", order).alias("node")).agg(
+            F.sum("n").alias("n")), f"contexts-{order}")
+
+    def contexts(order: int) -> DataFrame:
+        """How many bytes each context has seen, how many different ones, and how
+        often the next shorter context has seen these."""
+        own = nodes[order].withColumn("shorter", _ending("node", order - 1) if order else F.lit(None).cast("long"))
+        below = nodes[max(order - 1, 0)].select(F.col("node").alias("shorter"), F.col("n").alias("below"))
+        return own.join(below, "shorter", "left").groupBy(F.shiftright("node", 8).alias("context")).agg(
+            F.sum("n").alias("seen"), F.count("*").alias("distinct"), F.coalesce(F.sum("below"), F.lit(0)).alias("excluded"))
+
+    longest = stored(contexts(ORDER), f"contexts-{ORDER}")
+    known = runs.where("c > 0").withColumn("context", F.shiftright("run", 8)).join(longest, "context").select(
+        "run", F.log10(F.col("c") / (F.col("seen") + F.col("distinct"))).alias("code"))
+    left = runs.where("c = 0").select("run", F.lit(0.0).alias("code"), F.lit(False).alias("done"),
+                                      F.lit(0).cast("long").alias("gone"), F.lit(0).cast("long").alias("gone_distinct"))
+    fresh = F.col("distinct") - F.col("gone_distinct")
+    mass = F.col("seen") - F.col("gone") + fresh
+    for order in range(ORDER, -1, -1):
+        table = longest if order == ORDER else contexts(order)
+        step = F.when(F.col("done") | F.col("seen").isNull(), 0.0).when(
+            F.col("n").isNotNull(), F.log10(F.col("n") / mass)).when(fresh > 0, F.log10(fresh / mass)).otherwise(0.0)
+        left = (left.withColumn("node", _ending("run", order)).withColumn("context", F.shiftright("node", 8))
+                .join(table, "context", "left").join(nodes[order], "node", "left")
+                .select("run", (F.col("code") + step).alias("code"), (F.col("done") | F.col("n").isNotNull()).alias("done"),
+                        F.coalesce("excluded", "gone").alias("gone"),
+                        F.coalesce("distinct", "gone_distinct").alias("gone_distinct")))
+    unseen = F.log10(F.greatest(F.lit(256) - F.col("gone_distinct"), F.lit(1)))
+    return known.union(left.select("run", F.when(F.col("done"), F.col("code")).otherwise(F.col("code") - unseen)))
 
 
 def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
@@ -151,40 +126,32 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
         F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block"), F.col(id_column).cast("long").alias("doc_id"),
         learnt.alias("learn"), F.col(text_column).cast("binary").alias("text"))
     by_block = texts.groupBy("block")
-    words = by_block.applyInArrow(_count_words, "block long, word binary, learnt long")
-    words = stored(words, "block-words")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("learnt").alias("c")), "vocabulary")
-    distinct, once, seen = vocabulary.agg(
-        F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.coalesce(F.sum("c"), F.lit(0))).first()
+    parts = stored(by_block.applyInArrow(_count_block, "block long, word binary, run long, learnt long"), "block-parts")
+    vocabulary = stored(parts.where("word is not null").groupBy("word").agg(F.sum("learnt").alias("c")), "vocabulary")
+    runs = stored(parts.where("run is not null").groupBy("run").agg(F.sum("learnt").alias("c")), "runs")
+    distinct, seen = vocabulary.agg(F.count_if(F.col("c") > 0), F.coalesce(F.sum("c"), F.lit(0))).first()
     tokens = seen + ends
     distinct += ends > 0
-    trie = documents.sparkSession.sparkContext.broadcast(_train(vocabulary))
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("code", pa.array(trie.value.log10(batch.column(0).to_pylist())))
-
-    coded = stored(vocabulary.mapInArrow(code, "word binary, c long, code double"), "word-codes")
-    # Words seen once tell how often a new one comes; the seen words' share of the trie is excluded.
-    new_share = (once + 0.5) / (seen + 1)
-    excluded = coded.where("c > 0").agg(F.sum(F.pow(F.lit(10.0), "code"))).first()[0] or 0.0
-    new_code = np.log10(new_share) - np.log10(max(1 - excluded, 1e-9))
-    known = words.select("block", "word").join(coded, "word").select("block", "word", "c", "code")
+    codes = stored(code_runs(runs), "run-codes")
+    known = parts.select("block", "word").join(vocabulary, "word").selectExpr(
+        "block", "word", "c", "cast(null as long) run", "cast(null as double) code").union(
+        parts.select("block", "run").join(codes, "run").selectExpr(
+            "block", "cast(null as binary)", "cast(null as long)", "run", "code"))
     end_share = (ends + 0.5) / (tokens + 1)
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
-        place = dict(zip(own["word"].to_pylist(), range(own.num_rows), strict=True))
-        counts = np.append(own["c"].to_numpy(), ends)
+        words, runs = own.filter(pc.is_valid(own["word"])), own.filter(pc.is_valid(own["run"])).sort_by("run")
+        place = dict(zip(words["word"].to_pylist(), range(words.num_rows), strict=True))
+        counts = np.append(words["c"].to_numpy(), ends)
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        words = np.where(counts[:-1] > 0, np.log10((1 - new_share) * np.maximum(counts[:-1], 1) / max(seen, 1)),
-                         own["code"].to_numpy() + new_code)
-        codes = np.append(words + np.log10(1 - end_share), np.log10(end_share))
+        keys, codes = runs["run"].to_numpy(), runs["code"].to_numpy()
         rows = []
         for text in block["text"]:
-            sums = np.array([1, counts[-1] > 0, base[-1], codes[-1]], float)
-            for piece in word_pieces(value_bytes(text)):
+            sums = np.array([1, counts[-1] > 0, base[-1], np.log10(end_share)], float)
+            for piece, found in word_runs(value_bytes(text)):
                 at = np.fromiter(map(place.__getitem__, piece), np.int64, len(piece))
-                sums += len(at), np.count_nonzero(counts[at]), base[at].sum(), codes[at].sum()
+                code = codes[np.searchsorted(keys, found)].sum() + len(at) * np.log10(1 - end_share)
+                sums += len(at), np.count_nonzero(counts[at]), base[at].sum(), code
             rows.append(sums)
         sums = np.array(rows).reshape(-1, 4)
         return pa.table({

@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +13,12 @@ HELD = ["the cattle sat", "zebra", " ", "mat mat mat"]
 
 
 class PlainModel:
-    def __init__(self, words):
+    def __init__(self, texts):
         self.seen = defaultdict(Counter)
-        for word in words:
-            text = b" " + word + b" "
-            for i in range(1, len(text)):
-                for order in range(min(i, ppm.ORDER) + 1):
+        for words in texts:
+            text = running(words)
+            for i in range(ppm.ORDER, len(text)):
+                for order in range(ppm.ORDER + 1):
                     self.seen[text[i - order:i]][text[i]] += 1
 
     def probability(self, context, byte):
@@ -34,26 +33,22 @@ class PlainModel:
                 excluded |= seen.keys()
         return p / max(256 - len(excluded), 1)
 
-    def log10(self, word):
-        text = b" " + word + b" "
-        return sum(math.log10(self.probability(text[max(0, i - ppm.ORDER):i], text[i])) for i in range(1, len(text)))
+    def log10(self, words):
+        text = running(words)
+        return sum(math.log10(self.probability(text[i - ppm.ORDER:i], text[i])) for i in range(ppm.ORDER, len(text)))
 
 
-def words_of(text):
-    return (text or "").encode().lower().split()
+def running(words):
+    return b" " * ppm.ORDER + b"".join(w + b" " for w in words)
 
 
-def test_words_match_the_plain_model():
-    counts = Counter(w for t in LEARNT for w in words_of(t))
-    trie = ppm.ContextTrie(*ppm.count_contexts(list(counts)))
-    words = sorted({w for t in LEARNT + HELD for w in words_of(t)})
-    assert np.allclose(trie.log10(words), [PlainModel(counts).log10(w) for w in words])
+def words_of(text):
+    return (text or "").encode().lower().split()
 
 
 def test_probabilities_add_up_to_one():
-    counts = Counter(w for t in LEARNT for w in words_of(t))
-    model = PlainModel(counts)
-    for context in (b" ", b" c", b" cat", b"q", b"alogu"):
+    model = PlainModel(map(words_of, LEARNT))
+    for context in (b" ", b" c", b" cat", b"q", b"alogu", b"cat s", b"e cat"):
         assert sum(model.probability(context, b) for b in range(256)) == pytest.approx(1)
 
 
@@ -64,14 +59,7 @@ def test_texts(spark, monkeypatch):
     found = {r.doc_id: r for r in ppm.score_texts(docs, F.col("block")).collect()}
     counts = Counter(w for t in LEARNT for w in words_of(t))
     tokens, distinct = sum(counts.values()) + len(LEARNT), len(counts) + 1
-    model, end = PlainModel(counts), (len(LEARNT) + 0.5) / (tokens + 1)
-    seen_words, once = sum(counts.values()), sum(c == 1 for c in counts.values())
-    new = (once + 0.5) / (seen_words + 1)
-    left = 1 - sum(10 ** model.log10(w) for w in counts)
-
-    def log10(word):
-        known = (1 - new) * counts[word] / seen_words
-        return math.log10(known) if known else math.log10(new / left) + model.log10(word)
+    model, end = PlainModel(map(words_of, LEARNT)), (len(LEARNT) + 0.5) / (tokens + 1)
 
     assert len(found) == len(rows)
     for i, text, learn, _ in rows:
@@ -82,7 +70,14 @@ def test_texts(spark, monkeypatch):
         assert found[i].base_score == pytest.approx(
             sum(math.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1))) for c in seen))
         assert found[i].score == pytest.approx(
-            sum(log10(w) + math.log10(1 - end) for w in words) + math.log10(end))
+            model.log10(words) + len(words) * math.log10(1 - end) + math.log10(end))
+
+
+def test_word_order_matters(spark):
+    rows = [(i, "we go to the old mill by the sea") for i in range(20)] + [(20, "sea the we mill old to by go the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ppm.score_texts(docs, F.col("doc_id") < 19).collect()}
+    assert scores[19] > scores[20] + 5
 
 
 def test_nothing_to_learn_or_score(spark):
