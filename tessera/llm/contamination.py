@@ -95,10 +95,10 @@ class ItemAutomaton:
             seen += len(piece)
             # Only runs of words that the items know can hold a leak.
             for run in self.run.finditer(bytes(map(self.known.__contains__, words))):
-                self._follow(words, run.start(), run.end(), offset, spans, items)
+                self._follow(words, run.start(), run.end(), len(kept), offset, spans, items)
         return seen, spans, items
 
-    def _follow(self, words, start, end, offset, spans, items) -> None:
+    def _follow(self, words, start, end, repeated, offset, spans, items) -> None:
         state = length = 0
         for i in range(start, end):
             while words[i] not in self.next[state]:
@@ -106,6 +106,9 @@ class ItemAutomaton:
                 length = self.length[state]
             state = self.next[state][words[i]]
             length += 1
+            if i < repeated:
+                # What ends here was found with the piece before.
+                continue
             found = 0
             above = state
             while above > 0:

@@ -70,6 +70,16 @@ def test_leaks_across_pieces_of_a_long_text():
     assert spans == [[220_000, 220_025], [440_025, 440_050]]
 
 
+def test_short_items_inside_passages_across_pieces(monkeypatch):
+    item = " ".join(f"w{i}" for i in range(25))
+    automaton = contamination.ItemAutomaton([(1, item.encode()), (2, b"w20 w21"), (3, b"red fox")])
+    text = f"a b {item} c red fox d w20 w21 e f g h".encode()
+    pieces = contamination.alphanumeric_pieces
+    for size in range(1, len(text)):
+        monkeypatch.setattr(contamination, "alphanumeric_pieces", lambda t, size=size: pieces(t, size))
+        assert automaton.matches(text) == (37, [[2, 27], [28, 30], [31, 33]], {1, 2, 3})
+
+
 def test_leaked_passages_are_cut(spark):
     item = " ".join(f"w{i}" for i in range(12))
     rows = [(1, f"Clean, {item}! " + "more words here " * 9, "x"), (2, item, "x"), (3, None, "x"), (4, "clean", "x")]
