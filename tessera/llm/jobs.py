@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, mixing, personal_data, ppm, simhash, token_files, toxicity, url_rules
+from tessera.llm import (
+    contamination,
+    filter_audit,
+    mixing,
+    personal_data,
+    ppm,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from tessera.workspace import read_table, run_dir
 
 
@@ -97,3 +108,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(sure), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def filter_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order: A short
+    texts, B repeated words, C capital letters, D symbols, E copies."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    faults = filter_audit.text_faults(read_table(spark, folder, "documents"), ["doc_id", "lang"])
+    return filter_audit.audit_filters(
+        faults.join(labels, "doc_id", "left"), F.coalesce("lang", F.lit("")),
+        {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("shouting"), "D": F.col("symbols"),
+         "E": F.col("copied")},
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def byte_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Where every document goes when all are cut into shards of equal bytes, in
+    ascending order of their ids."""
+    sizes = read_table(spark, folder, "documents").select(
+        "doc_id", sharding.text_size().alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(sizes, shards, ["doc_id", "text_crc32"], "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
