@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.stored import stored
 
+#: The copies of one text are dealt into this many groups.
+SHARES = 64
+
 
 def paths_to_and_from(filters: int) -> tuple[list[int], list[int]]:
     """For every set of filters, one bit each, the number of orders in which it
@@ -102,7 +105,10 @@ def text_faults(documents: DataFrame, keep: list[str], id_column: str = "doc_id"
         (100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text)).alias("shouting"),
         text.rlike("[#$%&*|]").alias("symbols")), "text-faults")
     first = read.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last")
-    return read.join(first, "_digest", "left").select(
+    # A text with very many copies meets its smallest id in many tasks.
+    first = first.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = read.withColumn("_share", F.pmod(F.xxhash64("_id"), F.lit(SHARES)).cast("int"))
+    return shared.join(first, ["_digest", "_share"], "left").select(
         *keep, (F.col("_words.all") < 100).alias("short"),
         (100 * F.col("_words.different") < 80 * F.col("_words.all")).alias("repetitive"), "shouting", "symbols",
         F.coalesce(F.col("_id") > F.col("_first"), F.lit(False)).alias("copied"))
