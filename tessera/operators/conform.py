@@ -42,9 +42,9 @@ def cast_text(text: Column, data_type: T.DataType, double_specials: str = "exact
 
 
 def conform(df: DataFrame, declared, bad_column: str = "bad_columns",
-            double_specials: str = "exact") -> DataFrame:
-    """The declared columns in declared order and types, plus a list of the
-    columns whose non-NULL text did not cast."""
+            double_specials: str = "exact", keep=()) -> DataFrame:
+    """The columns ``keep`` unchanged, the declared columns in declared order and
+    types, and a list of the columns whose non-NULL text did not cast."""
     schema = parse_schema(declared)
     casts, flags = [], []
     for f in schema.fields:
@@ -52,7 +52,7 @@ def conform(df: DataFrame, declared, bad_column: str = "bad_columns",
         value = cast_text(text, f.dataType, double_specials)
         casts.append(value.cast(f.dataType).alias(f.name))
         flags.append((f.name, text.isNotNull() & value.isNull()))
-    return df.select(*casts, names_where(flags).alias(bad_column))
+    return df.select(*keep, *casts, names_where(flags).alias(bad_column))
 
 
 def is_positive_number(text: Column) -> Column:

@@ -121,11 +121,11 @@ def parse_messages(df: DataFrame, fields: dict[str, str] = READING_FIELDS,
         return let(kinds, body)
 
     def with_doc(text):
-        # Followed by its own length in an array, the text is one JSON value
-        # when it is the first of two elements.
-        length = F.length(text).cast("string")
-        items = F.from_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]")), "array<string>", _STRICT)
-        is_object = F.when(text.rlike(_OBJECT_START) & (F.size(items) == 2) & (items[1] == length), F.lit(True))
+        # Followed by its own digest in an array, the text is one JSON value when
+        # it is the first of two elements; no text can hold its own digest.
+        is_object = let(F.sha2(text, 256), lambda mark: let(
+            F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT),
+            lambda items: F.when(text.rlike(_OBJECT_START) & (F.size(items) == 2) & (items[1] == mark), F.lit(True))))
         found = F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]), _STRICT)
         return let(is_object, lambda doc: let(
             F.when(doc, found), lambda row: let(

@@ -17,32 +17,36 @@ from tessera.workspace import run_dir
 SPAN_BITS = 32
 
 
-def _with_carried(rows: DataFrame, keys: list[str], place: str, summary: Column, carry) -> DataFrame:
+def _with_carried(rows: DataFrame, keys: list[str], place: str, summary: Column, carry,
+                  span_bits: int = SPAN_BITS) -> DataFrame:
     """``rows`` with ``_span`` and ``_carried``: what ``carry`` makes of the
     ``summary`` of the group's earlier spans, NULL in the first."""
-    spans = rows.withColumn("_span", F.shiftright(place, SPAN_BITS))
+    spans = rows.withColumn("_span", F.shiftright(place, span_bits))
     in_order = Window.partitionBy(*keys).orderBy("_span")
     carried = (spans.groupBy(*keys, "_span").agg(summary.alias("_summary"))
                .select(*keys, "_span", carry(in_order).alias("_carried")))
     return spans.join(carried, [*keys, "_span"], "left")
 
 
-def with_previous(rows: DataFrame, keys: list[str], place: str, value: str, name: str) -> DataFrame:
+def with_previous(rows: DataFrame, keys: list[str], place: str, value: str, name: str,
+                  span_bits: int = SPAN_BITS) -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group ``keys``, in
     ascending order of the BIGINT ``place``; NULL for the first.
 
-    A group holds each place once, and ``value`` is never NULL."""
-    carried = _with_carried(rows, keys, place, F.max_by(value, place), lambda w: F.lag("_summary").over(w))
+    A group holds each place once, and ``value`` is never NULL. A span covers
+    2 ** ``span_bits`` places."""
+    carried = _with_carried(rows, keys, place, F.max_by(value, place), lambda w: F.lag("_summary").over(w), span_bits)
     inside = Window.partitionBy(*keys, "_span").orderBy(place)
     return carried.select(*rows.columns, F.coalesce(F.lag(value).over(inside), F.col("_carried")).alias(name))
 
 
-def with_running_max(rows: DataFrame, keys: list[str], place: str, value: str, name: str) -> DataFrame:
+def with_running_max(rows: DataFrame, keys: list[str], place: str, value: str, name: str,
+                     span_bits: int = SPAN_BITS) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the rows of the group ``keys``
     at the same BIGINT ``place`` or before; NULL where there is none. Rows with
     a NULL key see only their own span."""
     carried = _with_carried(rows, keys, place, F.max(value), lambda w: F.max("_summary").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)))
+        w.rowsBetween(Window.unboundedPreceding, -1)), span_bits)
     inside = Window.partitionBy(*keys, "_span").orderBy(place).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     return carried.select(*rows.columns, F.greatest(F.max(value).over(inside), F.col("_carried")).alias(name))

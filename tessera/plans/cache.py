@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.versions import MICROS_PER_HOUR, utc_day, utc_floor
 from tessera.operators.kv import kv_get, kv_set, kv_upsert
 from tessera.operators.ordered import with_running_max
+from tessera.operators.reuse import hits_by_capacity
 from tessera.sources.tables import table_scan
 from tessera.workspace import read_table, unique_table_name, work_root
 
@@ -122,3 +123,24 @@ SELECT r.request_id, any_value(r.key) AS key, arg_max(struct_pack(v := s.value),
 FROM cache_requests r LEFT JOIN cache_sets s ON r.key = s.key AND s.set_at <= r.requested_at
 GROUP BY r.request_id
 """
+
+
+def cache_size_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The hit rate that the logged requests would have had with a cache of each
+    size, to choose how large to make it."""
+    return hits_by_capacity(read_table(spark, folder, "cache_requests"), "key", ["requested_at", "request_id"])
+
+
+CACHE_SIZE_CURVE_SQL = """
+WITH r AS (
+  SELECT key, row_number() OVER (ORDER BY requested_at, request_id) AS pos FROM cache_requests WHERE key IS NOT NULL
+), p AS (SELECT key, pos, lag(pos) OVER (PARTITION BY key ORDER BY pos) AS before FROM r),
+d AS (SELECT p.pos, count(DISTINCT o.key) AS others FROM p LEFT JOIN r o ON o.pos > p.before AND o.pos < p.pos
+      WHERE p.before IS NOT NULL GROUP BY p.pos),
+n AS (SELECT count(*) AS requests, count(DISTINCT key) AS keys FROM r),
+c AS (SELECT 1::BIGINT << i AS capacity, requests FROM n, range(40) t(i)
+      WHERE keys > 0 AND (i = 0 OR 1::BIGINT << (i - 1) < keys))
+SELECT capacity, requests, (SELECT count(*) FROM d WHERE others < capacity) AS hits,
+       (SELECT count(*) FROM d WHERE others < capacity) / requests AS hit_rate
+FROM c
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.schema import parse_schema
 from tessera.operators.conform import conform, filter_positive
-from tessera.sources.csv import csv_scan, csv_sink
+from tessera.sources.csv import csv_line_scan, csv_scan, csv_sink
 from tessera.sources.tables import table_append, table_scan
 from tessera.workspace import read_table, run_dir
 
@@ -43,6 +43,24 @@ def csv_load_typed_job(spark: SparkSession, source: str, table: str, quarantine:
     return table_scan(spark, table)
 
 
+def csv_load_with_rejects_job(spark: SparkSession, source: str, table: str, rejects: str,
+                              declared=RECORD_SCHEMA_TEXT, key: str = "record_id") -> DataFrame:
+    """Load the CSV file at ``source`` into the typed table ``table`` (created when
+    absent), and write every record with a value that does not cast to the new
+    folder ``rejects``: the line it begins on, the text of its ``key`` and the
+    columns at fault, so that its sender can mend it. Returns the rejects.
+
+    The file is read in pieces and may be larger than a worker's memory."""
+    schema = parse_schema(declared)
+    rows = conform(csv_line_scan(spark, source).withColumn("_key", F.col(key)), schema, "bad_columns",
+                   keep=["line_no", "_key"]).persist()
+    fits = F.size("bad_columns") == 0
+    rows.filter(~fits).select("line_no", F.col("_key").alias(key), "bad_columns").write.parquet(rejects)
+    table_append(rows.filter(fits).select(*schema.fieldNames()), table, schema=schema)
+    rows.unpersist()
+    return spark.read.parquet(rejects)
+
+
 def csv_header_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write csv_records as a new folder of CSV parts with header lines and
     read it back as text; NULL and the empty string stay distinct."""

@@ -24,6 +24,7 @@ FIELDS = '"field1":"s","field2":1,"field3":2.5'
     ("{%s" % FIELDS, "not_object"),
     ("{'field1':'s','field2':1,'field3':2}", "not_object"),
     ("[{%s}]" % FIELDS, "not_object"),
+    ("{%s},42]" % FIELDS, "not_object"),
     ('{"field1":"s","field2":1}', "missing_field"),
     ('{"field1":"s","field2":"1\\n","field3":2.5}', "bad_value"),
 ])

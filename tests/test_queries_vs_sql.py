@@ -68,6 +68,7 @@ CASES = [
     (device.cell_table_split_points, device.CELL_TABLE_SPLIT_POINTS_SQL),
     (cache.cache_lookup_as_of, cache.CACHE_LOOKUP_AS_OF_SQL),
     (readings.sensor_outlier_readings, readings.SENSOR_OUTLIER_READINGS_SQL),
+    (cache.cache_size_curve, cache.CACHE_SIZE_CURVE_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.schema import parse_schema, required_of
 from tessera.operators.conform import conform, filter_positive
-from tessera.sources.csv import csv_scan, csv_sink
+from tessera.sources.csv import csv_line_scan, csv_scan, csv_sink
 from tessera.sources.tables import (
     column_set_default, insert_with_defaults, table_append, table_create, table_replace, table_scan,
 )
@@ -166,3 +166,28 @@ def test_command_line_csv_copy(scratch_dir):
                    capture_output=True, text=True, check=True, timeout=600)
     body = "".join(open(os.path.join(target, n)).read() for n in sorted(os.listdir(target)) if n.endswith(".csv"))
     assert '1,a,5' in body and '3,"c,d",0.5' in body and "-1" not in body and "abc" not in body
+
+
+@pytest.mark.parametrize("feed", ["\n", "\r\n"])
+def test_one_csv_file_in_many_tasks(spark, scratch_dir, feed):
+    """Pieces of 64 bytes cut fields, quotes and records; the rows stay the same."""
+    values = ["", None, 'x"y', "a,b", "two\nlines", '"\n"\n', " pad ", "é🙂", "\\N", "long " * 50]
+    rows = [(str(i), values[i % 10], values[i * 7 % 11 % 10]) for i in range(300)]
+    quoted = [",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in row) for row in rows]
+    path = os.path.join(scratch_dir, "one.csv")
+    with open(path, "w", newline="") as file:
+        file.write(feed.join(["id,a,b", *quoted, ""]))
+    whole = sorted(map(tuple, csv_scan(spark, path).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        pieces = csv_line_scan(spark, path).collect()
+        assert spark.read.text(path).rdd.getNumPartitions() > 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r)[1:] for r in pieces) == whole and len(whole) == 300
+    line, starts = 2, {}
+    for row, text in zip(rows, quoted):
+        starts[row[0]] = line
+        line += text.count("\n") + 1
+    assert {r.id: r.line_no for r in pieces} == starts
