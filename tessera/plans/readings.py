@@ -120,6 +120,15 @@ SELECT DISTINCT message_id, reason FROM ({READINGS_PARSED_SQL}) WHERE reason IS
 
 READINGS_STREAM_TO_TABLE_SQL = f"SELECT field1, field2, field3 FROM ({READINGS_VALID_SQL})"
 
+READINGS_LONG_RUN_INGEST_SQL = f"""
+WITH m AS (SELECT DISTINCT message_id, reason IS NULL AS ok FROM ({READINGS_PARSED_SQL})),
+d AS (SELECT message_id, CAST(timezone('UTC', any_value(publish_time)) AS DATE) AS day, count(*) AS n
+      FROM reading_messages GROUP BY message_id)
+SELECT day, sum(n)::BIGINT AS delivered, count(*) FILTER (WHERE ok) AS loaded, count(*) FILTER (WHERE NOT ok) AS rejected,
+       (sum(n) - count(*))::BIGINT AS redelivered
+FROM d JOIN m USING (message_id) GROUP BY day
+"""
+
 READINGS_WINDOWED_COUNTS_SQL = f"""
 SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', publish_time))) AS window_start,
        timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', publish_time)) + INTERVAL 1 HOUR) AS window_end,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.kv import kv_set
 from tessera.sources.tables import table_replace, table_scan
 from tessera.streaming import jobs
+from tessera.streaming.daily import ingest_daily
 from tessera.workspace import read_table, run_dir, unique_table_name
 
 
@@ -38,6 +39,14 @@ def readings_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
                                   _paths(spark, "readings_table_stream"))
 
 
+def readings_long_run_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream readings into a typed table by day, as a job that can run for months
+    does, and balance what each day's deliveries became."""
+    return ingest_daily(spark, _topic(folder, "reading_messages"), unique_table_name("readings_by_day"),
+                        unique_table_name("rejected_readings"), jobs.READING_TABLE_SCHEMA,
+                        _paths(spark, "readings_by_day").checkpoint)
+
+
 def readings_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings per sensor and one-hour publish-time window, from the
     readings topic as a stream."""

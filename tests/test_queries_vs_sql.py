@@ -69,6 +69,7 @@ CASES = [
     (cache.cache_lookup_as_of, cache.CACHE_LOOKUP_AS_OF_SQL),
     (readings.sensor_outlier_readings, readings.SENSOR_OUTLIER_READINGS_SQL),
     (cache.cache_size_curve, cache.CACHE_SIZE_CURVE_SQL),
+    (streams.readings_long_run_ingest, readings.READINGS_LONG_RUN_INGEST_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.plans import lines as line_jobs
 from tessera.plans import readings as reading_jobs
 from tessera.sources.tables import table_append
-from tessera.streaming import jobs
+from tessera.streaming import daily, jobs
 from tessera.workspace import run_dir, unique_table_name
 from tests.sql_compare import assert_same
 
@@ -137,3 +137,32 @@ def test_stream_keeps_running_on_a_trigger(spark, sf001):
         query.stop()
     out = jobs.lines_to_cells_stream(spark, topic, paths)
     assert_same(out, sf001, line_jobs.LINES_TO_CELLS_SQL)
+
+
+def test_daily_table_over_many_batches(spark, sf001):
+    """Restarts and replays change nothing, messages delivered again after a
+    restart are only counted, and files follow the days, not the batches."""
+    topic = local(run_dir(spark, "reading_topic"))
+    source = os.path.join(sf001, "reading_messages.parquet")
+    table, quarantine = unique_table_name("by_day"), unique_table_name("by_day_rejected")
+    checkpoint = run_dir(spark, "by_day_checkpoint")
+
+    def run():
+        return daily.ingest_daily(spark, topic, table, quarantine, jobs.READING_TABLE_SCHEMA, checkpoint,
+                                  max_files_per_trigger=1)
+
+    split_topic(spark, source, topic, parts=4, upto=2)
+    run()
+    split_topic(spark, source, topic, parts=4)
+    run()
+    forget_commit(checkpoint, last_commit(checkpoint))
+    found = {r.day: r for r in run().collect()}
+    parts = F.pmod(F.xxhash64("message_id"), F.lit(4))
+    sent = spark.read.parquet(source).select("*", F.when(parts < 2, 2).otherwise(1).alias("times"))
+    expected = sent.groupBy(F.to_date("publish_time").alias("day")).agg(F.sum("times").alias("n")).collect()
+    assert {day: r.delivered for day, r in found.items()} == {r.day: r.n for r in expected}
+    assert_same(spark.table(table).select("field1", "field2", "field3"), sf001,
+                reading_jobs.READINGS_STREAM_TO_TABLE_SQL)
+    assert_same(spark.table(quarantine).select("message_id", "reason"), sf001,
+                reading_jobs.READINGS_QUARANTINE_REPORT_SQL)
+    assert len(spark.table(table).inputFiles()) == spark.table(table).select("day").distinct().count()
