@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import has_prefix, in_any_range
 from tessera.functions.versions import CELL_COLUMNS, COLUMN_KEY, is_column, newest, version, version_order
+from tessera.operators.ordered import with_total_before
 
 
 def key_range_scan(cells: DataFrame, ranges) -> DataFrame:
@@ -88,18 +89,25 @@ def cell_lookup(cells: DataFrame, family: str, qualifier) -> DataFrame:
     return pivot_latest_values(cells, {"value": (family, qualifier)})
 
 
-def nested_rows(cells: DataFrame) -> DataFrame:
+def nested_rows(cells: DataFrame, max_versions: int | None = None) -> DataFrame:
     """One row per key: ``cells`` maps family -> qualifier -> versions,
     newest first, each version once.
 
+    With ``max_versions`` a key with more versions has several rows, numbered by
+    ``part`` from 0, so that no row outgrows a task. Parts follow each other by
+    family, qualifier and version, newest first.
+
     Step 1 groups per column and de-duplicates with ``collect_set`` (its
     partial step drops copies before the shuffle); step 2 groups per key and
     builds the two map levels with higher-order functions, so the data is
     shuffled twice and never sorted globally.
     """
-    per_column = (cells.groupBy(*COLUMN_KEY)
+    row = ["row_key"]
+    if max_versions:
+        cells, row = _with_parts(cells, max_versions), ["row_key", "part"]
+    per_column = (cells.groupBy(*row, "family", "qualifier")
                   .agg(F.sort_array(F.collect_set(version()), asc=False).alias("versions")))
-    per_key = per_column.groupBy("row_key").agg(
+    per_key = per_column.groupBy(*row).agg(
         F.collect_list(F.struct("family", "qualifier", "versions")).alias("cols"))
 
     def family_map(cols: Column) -> Column:
@@ -112,7 +120,18 @@ def nested_rows(cells: DataFrame) -> DataFrame:
             )).alias("value"),
         )))
 
-    return per_key.select("row_key", family_map(F.col("cols")).alias("cells"))
+    return per_key.select(*row, family_map(F.col("cols")).alias("cells"))
+
+
+def _with_parts(cells: DataFrame, size: int) -> DataFrame:
+    """Distinct versions with ``part``: each key's versions dealt in order into
+    parts of ``size``."""
+    newest_first = [(-F.col(c)).alias(f"_{c}") for c in ("ts_micros", "seq")]
+    distinct = cells.select(*CELL_COLUMNS).distinct().select("*", *newest_first, F.lit(1).cast("long").alias("_one"))
+    placed = with_total_before(distinct, [*COLUMN_KEY, "_ts_micros", "_seq", "value"], "_one", "_at")
+    first = placed.groupBy("row_key").agg(F.min("_at").alias("_first"))
+    return placed.join(first, "row_key").select(
+        *CELL_COLUMNS, F.floor((F.col("_at") - F.col("_first")) / size).alias("part"))
 
 
 # A column's versions are cut into this many ranges of ``seq``.

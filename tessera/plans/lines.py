@@ -8,6 +8,7 @@ redelivered message writes the same version again and changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +65,9 @@ FROM s WHERE line IS NULL OR len(parts) <> 2 OR parts[1] = ''
 
 def load_lines(lines: DataFrame, table: str, write_id: str, quarantine: str | None = None) -> None:
     """Write valid lines as ``cf1:column1`` versions to the cell table at
-    ``table``; invalid lines go to ``quarantine`` with their reason."""
-    split = split_lines(lines)
+    ``table``; invalid lines go to ``quarantine`` with their reason. The lines are
+    read once for both."""
+    split = split_lines(lines).persist(StorageLevel.DISK_ONLY)
     cells = lines_to_cells(split, LINE_FAMILY, LINE_QUALIFIER,
                            ts_micros=F.unix_micros("publish_time"), seq=F.col("message_id"))
     write_cells(cells, table, write_id=write_id)
@@ -73,6 +75,7 @@ def load_lines(lines: DataFrame, table: str, write_id: str, quarantine: str | No
         (split.filter(F.col("reason").isNotNull())
          .select("message_id", "publish_time", "data", "reason")
          .write.mode("overwrite").parquet(f"{quarantine}/write_id={write_id}"))
+    split.unpersist()
 
 
 def newest_line_values(cells: DataFrame) -> DataFrame:

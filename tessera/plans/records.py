@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,13 +116,14 @@ def export_cells(rows: DataFrame) -> DataFrame:
 def table_export_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Export export_rows as ``cf`` cells into a new cell table and return the
     written cells as text. Rows with a NULL or empty key are written to a
-    quarantine folder instead."""
-    rows = read_table(spark, folder, "export_rows")
+    quarantine folder instead. The rows are read once for both."""
+    rows = read_table(spark, folder, "export_rows").persist(StorageLevel.DISK_ONLY)
     target = run_dir(spark, "export_cells")
     rows.filter(~F.coalesce(key_is_usable("row_key"), F.lit(False))) \
         .withColumn("reason", F.lit("empty_or_null_row_key")) \
         .write.mode("errorifexists").parquet(target + "-quarantine")
     write_cells(export_cells(rows), target, write_id="export")
+    rows.unpersist()
     return scan_cells(spark, target).select(
         F.col("row_key").cast("string").alias("row_key"),
         F.col("qualifier").cast("string").alias("qualifier"),

@@ -11,8 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.kv import kv_set
-from tessera.sources.tables import table_replace, table_scan
+from tessera.operators.kv import kv_serve, kv_set
 from tessera.streaming import jobs
 from tessera.streaming.daily import ingest_daily
 from tessera.workspace import read_table, run_dir, unique_table_name
@@ -71,10 +70,9 @@ def readings_stream_to_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def cache_lookup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Look up the requested keys as a stream against the store built from
-    the set log (materialized once as a table, then joined per batch)."""
-    store_table = unique_table_name("cache_store")
-    table_replace(kv_set(read_table(spark, folder, "cache_sets")), store_table)
-    return jobs.cache_lookup_stream(spark, _topic(folder, "cache_requests"), table_scan(spark, store_table),
+    the set log, written once as a table that stays where it is in every batch."""
+    store = kv_serve(kv_set(read_table(spark, folder, "cache_sets")), unique_table_name("cache_store"))
+    return jobs.cache_lookup_stream(spark, _topic(folder, "cache_requests"), store,
                                     _paths(spark, "cache_lookup_stream"))
 
 

@@ -8,6 +8,7 @@ folder, so concurrent runs never collide.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,10 +160,11 @@ FROM arrivals GROUP BY warehouse
 
 
 def typed_table_scan(spark: SparkSession, folder: str, name: str = "arrivals") -> DataFrame:
-    """Every row and column of the table the caller names (here the arrivals
-    table, registered in the catalog over its Parquet file)."""
-    read_table(spark, folder, name).createOrReplaceTempView(name)
-    return table_scan(spark, name)
+    """Every row and column of a catalog table that is read by its name, here a
+    table over the Parquet file ``name``."""
+    table = unique_table_name(name)
+    spark.catalog.createTable(table, os.path.join(folder, f"{name}.parquet"), "parquet")
+    return table_scan(spark, table)
 
 
 TYPED_TABLE_SCAN_SQL = "SELECT * FROM arrivals"

@@ -124,6 +124,21 @@ def test_nested_rows(spark):
     assert set(by_key[b"phone#10"]["stats_summary"]) == {b"os_build", b"os_name"}
 
 
+def test_nested_rows_in_parts(spark):
+    """A large key has rows of at most 7 versions that together hold them all, in order."""
+    rows = [("hot", rng, f"q{i % 3}", i // 4, i % 5, f"v{i}") for rng in "fg" for i in range(40)] + DEVICE_ROWS
+    parts = cellops.nested_rows(cells(spark, rows), max_versions=7).orderBy("row_key", "part").collect()
+    joined = {}
+    for r in parts:
+        line = [(fam, bytes(q), v) for fam, columns in r.cells.items() for q, vs in columns.items() for v in vs]
+        assert len(line) <= 7
+        for family, qualifier, v in line:
+            joined.setdefault(bytes(r.row_key), {}).setdefault(family, {}).setdefault(qualifier, []).append(v)
+    whole = {bytes(r.row_key): {fam: {bytes(q): vs for q, vs in qs.items()} for fam, qs in r.cells.items()}
+             for r in cellops.nested_rows(cells(spark, rows)).collect()}
+    assert joined == whole and [r.part for r in parts if bytes(r.row_key) == b"hot"] == list(range(12))
+
+
 def test_rewrite_of_same_write_id_adds_nothing(spark):
     target = run_dir(spark, "cells_test")
     df = cells(spark, DEVICE_ROWS)

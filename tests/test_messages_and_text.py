@@ -5,9 +5,11 @@ import os
 
 import pytest
 
-from tessera.operators.kv import kv_get, kv_set
+from tessera.operators.kv import key_buckets, kv_get, kv_rebucket, kv_serve, kv_set, kv_upsert
 from tessera.operators.messages import parse_messages
 from tessera.operators.sentiment import sentiment
+from tessera.sources.tables import table_scan
+from tessera.workspace import unique_table_name
 from tests.brute import classify_reading
 
 PAYLOADS = [
@@ -147,10 +149,6 @@ def test_kafka_rows_map_to_messages(spark):
 
 
 def test_stored_kv_upserts_in_any_batch_order(spark):
-    from tessera.operators.kv import kv_upsert
-    from tessera.sources.tables import table_scan
-    from tessera.workspace import unique_table_name
-
     rows = [("config:global" if i % 4 == 0 else "k%d" % (i % 23), None if i % 7 == 0 else "v%d" % i, i)
             for i in range(300)]
     schema = "key string, value string, seq long"
@@ -159,3 +157,25 @@ def test_stored_kv_upserts_in_any_batch_order(spark):
     for part in (rows[200:], rows[:50], rows[50:200], rows[10:20]):
         kv_upsert(spark, spark.createDataFrame(part, schema), table)
     assert {tuple(r) for r in table_scan(spark, table).drop("key_bucket").collect()} == whole
+    before = kv_rebucket(spark, table, 7)
+    assert (key_buckets(spark, table), key_buckets(spark, before)) == (7, 256)
+    kv_upsert(spark, spark.createDataFrame([("k1", "new", 999)], schema), table)
+    stored = {tuple(r)[:3]: r.key_bucket for r in table_scan(spark, table).collect()}
+    assert set(stored) == {r for r in whole if r[0] != "k1"} | {("k1", "new", 999)}
+    assert max(stored.values()) < 7
+
+
+def test_lookups_leave_a_served_store_in_place(spark):
+    sets = spark.createDataFrame([(f"k{i}", f"v{i}", i) for i in range(100)], "key string, value string, seq long")
+    store = kv_serve(kv_set(sets), unique_table_name("served"))
+    requests = spark.createDataFrame([(i, f"k{i * 3}") for i in range(50)], "request_id long, key string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = kv_get(requests, store)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert {r.request_id: r.value for r in found.collect()} == {
+        i: f"v{i * 3}" if i * 3 < 100 else None for i in range(50)}
