@@ -1,11 +1,11 @@
 """Language-model scores of texts by prediction by partial matching (PPM).
 
-Every byte of the running text is predicted from up to five bytes before it, across
+Every byte of the running text is predicted from up to four bytes before it, across
 the spaces between words. Where a context has not seen the byte, the model escapes to
 the next shorter one, in which nothing that the longer context has seen is counted.
 
-A byte's code length depends on nothing but the byte and the five before it, so it is
-computed once for each distinct run of six bytes, by joins with stored tables of all
+A byte's code length depends on nothing but the byte and the four before it, so it is
+computed once for each distinct run of five bytes, by joins with stored tables of all
 contexts. Texts are dealt into blocks of bounded size. A block asks for its distinct
 words and runs only, so what moves between tasks is the text, once, and these.
 """
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tessera.llm.stored import stored
 from tessera.llm.words import value_bytes, word_pieces
 
-ORDER = 5
-BLOCK_BYTES = 16 << 20
+ORDER = 4
+BLOCK_BYTES = 32 << 20
 
 
 def word_runs(text: bytes) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -44,17 +44,39 @@ def word_runs(text: bytes) -> Iterator[tuple[list[bytes], np.ndarray]]:
             yield words, runs
 
 
+class _RunCounts:
+    """How often each run occurs. Runs are counted as they come, a few million at a time."""
+
+    def __init__(self) -> None:
+        self.runs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._new: list[np.ndarray] = []
+
+    def add(self, runs: np.ndarray) -> None:
+        self._new.append(runs)
+        if sum(map(len, self._new)) > 4 << 20:
+            self.settle()
+
+    def settle(self) -> None:
+        if self._new:
+            new, times = np.unique(np.concatenate(self._new), return_counts=True)
+            self.runs, place = np.unique(np.concatenate([self.runs, new]), return_inverse=True)
+            self.times = np.bincount(place, np.concatenate([self.times, times]), len(self.runs)).astype(np.int64)
+            self._new = []
+
+
 def _count_block(block: pa.Table) -> pa.Table:
     """The distinct words and runs of a block of texts, and how often those to learn from have them."""
     learnt, others = Counter(), set()
-    runs = {True: [np.zeros(0, np.int64)], False: [np.zeros(0, np.int64)]}
+    runs = {True: _RunCounts(), False: _RunCounts()}
     for text, learn in zip(block["text"], block["learn"].to_pylist(), strict=True):
         for words, found in word_runs(value_bytes(text)):
             (learnt if learn else others).update(words)
-            runs[learn].append(found)
+            runs[learn].add(found)
+    for counted in runs.values():
+        counted.settle()
     words = [*learnt, *(others - learnt.keys())]
-    learnt_runs, times = np.unique(np.concatenate(runs[True]), return_counts=True)
-    other_runs = np.setdiff1d(np.concatenate(runs[False]), learnt_runs)
+    learnt_runs, times = runs[True].runs, runs[True].times
+    other_runs = np.setdiff1d(runs[False].runs, learnt_runs, assume_unique=True)
     counts = np.zeros(len(words) + len(learnt_runs) + len(other_runs), np.int64)
     counts[:len(learnt)] = list(learnt.values())
     counts[len(words):len(words) + len(times)] = times
@@ -123,7 +145,7 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
     total, ends = documents.agg(F.sum(size), F.count_if(learnt)).first()
     blocks = (total or 0) // BLOCK_BYTES + 1
     texts = documents.select(
-        F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block"), F.col(id_column).cast("long").alias("doc_id"),
+        F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).alias("block"), F.col(id_column).cast("long").alias("doc_id"),
         learnt.alias("learn"), F.col(text_column).cast("binary").alias("text"))
     by_block = texts.groupBy("block")
     parts = stored(by_block.applyInArrow(_count_block, "block long, word binary, run long, learnt long"), "block-parts")
@@ -134,17 +156,16 @@ def score_texts(documents: DataFrame, learn: Column, id_column: str = "doc_id",
     distinct += ends > 0
     codes = stored(code_runs(runs), "run-codes")
     known = parts.select("block", "word").join(vocabulary, "word").selectExpr(
-        "block", "word", "c", "cast(null as long) run", "cast(null as double) code").union(
-        parts.select("block", "run").join(codes, "run").selectExpr(
-            "block", "cast(null as binary)", "cast(null as long)", "run", "code"))
+        "block", "word", "cast(null as long) run", "cast(c as double) value").union(
+        parts.select("block", "run").join(codes, "run").selectExpr("block", "cast(null as binary)", "run", "code"))
     end_share = (ends + 0.5) / (tokens + 1)
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
         words, runs = own.filter(pc.is_valid(own["word"])), own.filter(pc.is_valid(own["run"])).sort_by("run")
         place = dict(zip(words["word"].to_pylist(), range(words.num_rows), strict=True))
-        counts = np.append(words["c"].to_numpy(), ends)
+        counts = np.append(words["value"].to_numpy(), ends)
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        keys, codes = runs["run"].to_numpy(), runs["code"].to_numpy()
+        keys, codes = runs["run"].to_numpy(), runs["value"].to_numpy()
         rows = []
         for text in block["text"]:
             sums = np.array([1, counts[-1] > 0, base[-1], np.log10(end_share)], float)
