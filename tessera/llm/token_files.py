@@ -45,6 +45,10 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
+        # In a byte-level vocabulary this letter stands for a space.
+        starts = [i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]
+        self.starts_chunk = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.starts_chunk[starts] = True
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -58,13 +62,23 @@ class ChunkEncoder:
             # The chunks met first are the common ones.
             self.ids = dict(islice(self.ids.items(), self.remembered // 2))
             missing = set(rest).difference(self.ids)
-        for chunk, ids in zip(missing, self._ids([" " + chunk for chunk in missing]), strict=True):
-            self.ids[chunk] = ids
-        return b"".join([*self._ids([first]), *map(self.ids.__getitem__, rest)])
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if missing:
+            self._remember(list(missing))
+        return b"".join([self._ids(first).tobytes(), *map(self.ids.__getitem__, rest)])
+
+    def _remember(self, chunks: list[str]) -> None:
+        """Encode new chunks as one text, which spares the library most of its work
+        for each, and cut the ids where a token starts with a space."""
+        ids = self._ids(" " + " ".join(chunks))
+        cuts = (4 * np.flatnonzero(self.starts_chunk[ids])).tolist()
+        if len(cuts) == len(chunks):
+            data = ids.tobytes()
+            self.ids.update(zip(chunks, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])), strict=True))
+        else:
+            self.ids.update((chunk, self._ids(" " + chunk).tobytes()) for chunk in chunks)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=1)
