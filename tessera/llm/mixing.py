@@ -8,11 +8,11 @@ the document gives. A lost task so repeats the same counts.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.stored import stored
+
 #: Means are cut into parts of this size, as exp(-mean) must stay above 0.
 PART = 16.0
 
@@ -22,18 +22,6 @@ def uniform(seed: int, *columns: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
 
 
-def poisson_levels(mean: float) -> list[float]:
-    """P(count <= k) for k = 0, 1, ... until it no longer grows; the Poisson
-    count at u is the number of levels below u. ``mean`` is at most ``PART``."""
-    levels, term, total, k = [], math.exp(-mean), 0.0, 0
-    while total + term > total:
-        total += term
-        levels.append(total)
-        k += 1
-        term *= mean / k
-    return levels
-
-
 def poisson_count(mean: Column, seed: int, *columns: Column) -> Column:
     """The Poisson count of a row with this mean. A mean above ``PART`` is the
     sum of independent counts of equal smaller means."""
@@ -88,8 +76,9 @@ def mix_sources(documents: DataFrame, targets: DataFrame | None = None, id_colum
     Equal seeds give equal counts and order. Rows that repeat an id get equal
     counts. Keeps all columns and adds none; an empty table stays empty.
     """
-    rates = repetition_rates(documents, targets, source_column, text_column, flattening).select(
-        F.struct("source", "rate").alias("_mix"))
+    # Stored, the rates have a known size, so Spark sends them to the texts.
+    rates = stored(repetition_rates(documents, targets, source_column, text_column, flattening).select(
+        F.struct("source", "rate").alias("_mix")), "mixing-rates")
     joined = documents.join(rates, documents[source_column].eqNullSafe(F.col("_mix.source")))
     key = documents[id_column]
     copies = F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy")

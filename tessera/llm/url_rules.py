@@ -30,14 +30,27 @@ def host_and_path(url: str) -> tuple[str, str]:
     return (found[1].translate(_LOWER), found[2]) if found else ("", "")
 
 
+class _Ends(dict):
+    """Rules that end at a node, by the start of the segment that must follow."""
+
+    def __init__(self) -> None:
+        self.sizes: set[int] = set()
+
+    def add(self, start: str, rule: str) -> None:
+        self[start] = rule
+        self.sizes.add(len(start))
+
+    def fitting(self, segment: str) -> Iterator[str]:
+        return (self[segment[:n]] for n in self.sizes if segment[:n] in self)
+
+
 class RuleTrie:
     """``rules`` maps ``host/path`` to a verdict, ``allow`` or ``block``."""
 
     def __init__(self, rules: Mapping[str, str]):
         if sum(map(len, rules)) > MAX_RULE_CHARS:
             raise ValueError(f"the rules have over {MAX_RULE_CHARS} characters; judge URLs by parts of them")
-        # A node: children by label or segment, and under None the rules that
-        # end here, by the start of the segment that must follow.
+        # A node: children by label or segment, and under None the rules that end here.
         self.hosts: dict = {}
         self.paths: dict[str, dict] = {}
         self.verdicts = dict(rules)
@@ -50,7 +63,7 @@ class RuleTrie:
             node = node.setdefault(None, {})
             for segment in segments:
                 node = node.setdefault(segment, {})
-            node.setdefault(None, {})[start] = rule
+            node.setdefault(None, _Ends()).add(start, rule)
 
     def longest(self, host: str, path: str) -> str | None:
         """The longest rule that fits, if any."""
@@ -69,8 +82,8 @@ class RuleTrie:
         for segment in segments:
             if node is None:
                 return
-            ends = node.get(None, {})
-            yield from (ends[segment[:i]] for i in range(len(segment) + 1 if ends else 0) if segment[:i] in ends)
+            if None in node:
+                yield from node[None].fitting(segment)
             node = node.get(segment)
 
 
