@@ -12,7 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.versions import MICROS_PER_DAY, MICROS_PER_HOUR
 from tessera.operators.cells import newest_cells
+from tessera.operators.ordered import with_previous
 from tessera.operators.reshape import lines_to_cells, split_lines
 from tessera.sources.cellstore import scan_cells, write_cells
 from tessera.workspace import read_table, run_dir
@@ -124,3 +126,60 @@ k AS (SELECT message_id, split_part(line, ',', 1) AS row_key FROM d
 s AS (SELECT lower(trim(row_key, ' ')) AS normal_key, row_key, count(*) AS versions FROM k GROUP BY ALL)
 SELECT * FROM s QUALIFY count(*) OVER (PARTITION BY normal_key) > 1
 """
+
+
+def daily_uptime(states: DataFrame, online: str = "online") -> DataFrame:
+    """Per UTC day, how many keys are known, how long they were in any state and how
+    long in the state ``online``.
+
+    ``states`` has the distinct ``row_key``, ``at`` (microseconds), ``seq`` and
+    ``value``. A state lasts until the key's next one, and the last until the end of
+    the log. Of states at the same time only the one with the greatest ``seq`` lasts.
+    """
+    lasting = states.groupBy("row_key", "at").agg(F.max_by("value", "seq").alias("value")).select(
+        "row_key", "at", F.struct("at", "value").alias("state"))
+    first, end = lasting.agg(F.min("at"), F.max("at")).first()
+    changes = with_previous(lasting, ["row_key"], "at", "state", "before").where("before is not null").select(
+        "before.*", F.col("at").alias("until"))
+    last = lasting.groupBy("row_key").agg(F.max("state").alias("state")).select(
+        "state.*", F.lit(end).cast("long").alias("until"))
+    day = F.lit(MICROS_PER_DAY)
+    inside = changes.union(last).where("at < until").select("*", F.explode(F.sequence(
+        F.floor(F.col("at") / day), F.floor((F.col("until") - 1) / day))).alias("day"))
+    spent = F.least("until", (F.col("day") + 1) * day) - F.greatest("at", F.col("day") * day)
+    hours = inside.groupBy("day").agg(
+        F.sum(spent).alias("known"), F.sum(F.when(F.col("value") == online, spent).otherwise(0)).alias("online"))
+    begun = lasting.groupBy("row_key").agg(F.floor(F.min("at") / day).alias("day")).groupBy("day").agg(
+        F.count("*").alias("new_keys"))
+    spark = states.sparkSession
+    days = (spark.range(0) if first is None else spark.range(first // MICROS_PER_DAY, end // MICROS_PER_DAY + 1)
+            ).withColumnRenamed("id", "day")
+    known, up = (F.coalesce(c, F.lit(0)) / F.lit(MICROS_PER_HOUR) for c in ("known", "online"))
+    return days.join(begun, "day", "left").join(hours, "day", "left").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.coalesce(F.sum("new_keys").over(Window.orderBy("day")), F.lit(0)).alias("keys"),
+        known.alias("known_hours"), up.alias("online_hours"), F.try_divide(up, known).alias("uptime"))
+
+
+def fleet_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day the devices that report by line messages were online."""
+    lines = split_lines(line_messages(spark, folder)).filter(F.col("reason").isNull()).dropDuplicates(["message_id"])
+    return daily_uptime(lines.select("row_key", F.unix_micros("publish_time").alias("at"),
+                                     F.col("message_id").alias("seq"), "value"))
+
+
+FLEET_UPTIME_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT message_id, publish_time, try(decode(data)) AS line FROM line_messages),
+v AS (SELECT split_part(line, ',', 1) AS k, split_part(line, ',', 2) AS v, message_id, epoch_us(publish_time) AS t
+      FROM d WHERE len(string_split(line, ',')) = 2 AND split_part(line, ',', 1) <> ''),
+s AS (SELECT k, v, t, lead(t, 1, (SELECT max(t) FROM v)) OVER (PARTITION BY k ORDER BY t, message_id) AS u FROM v),
+days AS (SELECT unnest(range((SELECT min(t) // 86400000000 FROM v), (SELECT max(t) // 86400000000 + 1 FROM v))) AS n),
+h AS (SELECT n, sum(least(u, (n + 1) * 86400000000) - greatest(t, n * 86400000000)) AS known,
+             sum(CASE WHEN v = 'online' THEN least(u, (n + 1) * 86400000000) - greatest(t, n * 86400000000) END) AS up
+      FROM days JOIN s ON t < (n + 1) * 86400000000 AND u > n * 86400000000 GROUP BY n)
+SELECT DATE '1970-01-01' + n::INT AS day,
+       (SELECT count(*) FROM (SELECT min(t) AS t FROM v GROUP BY k) f WHERE f.t < (n + 1) * 86400000000) AS keys,
+       coalesce(known, 0) / 3600000000 AS known_hours, coalesce(up, 0) / 3600000000 AS online_hours,
+       coalesce(up, 0) / nullif(known, 0) AS uptime
+FROM days LEFT JOIN h USING (n)
+"""

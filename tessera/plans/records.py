@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -302,3 +302,60 @@ SELECT field1, field2, field3
 FROM ({CELLS_TO_ROWS_FLAGGED_SQL})
 WHERE CASE WHEN field1 IS NULL OR len(bad) > 0 THEN error('bad record row') ELSE true END
 """
+
+
+def column_drift(table: DataFrame, stored: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key and column whose value in ``table`` is not the one in
+    ``stored``, both with one row per key: ``missing`` (only the table has a value),
+    ``left_over`` (only the other has) or ``changed``."""
+    theirs = stored.select(F.col(key).alias("_key"), F.struct(*columns).alias("_stored"))
+    pairs = table.join(theirs, table[key] == theirs["_key"], "full")
+    drift = [F.struct(F.lit(c).alias("column_name"), F.when(table[c].eqNullSafe(F.col("_stored")[c]), None).when(
+        F.col("_stored")[c].isNull(), "missing").when(table[c].isNull(), "left_over").otherwise("changed").alias("drift"))
+        for c in columns]
+    return pairs.select(F.coalesce(table[key], "_key").alias(key), F.explode(F.array(*drift)).alias("_found")).select(
+        key, "_found.*").where("drift is not null")
+
+
+#: Rows changed before this time were exported to the cell table.
+EXPORTED_BEFORE = "2026-11-01 00:00:00+00:00"
+
+
+def export_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the account rows of an earlier day to a cell table, and list every
+    column of today's accounts whose stored cell no longer matches. Rows without a
+    key or a time are written to a quarantine folder."""
+    rows = read_table(spark, folder, "export_rows")
+    usable = F.coalesce(key_is_usable("row_key"), F.lit(False)) & F.col("updated_at").isNotNull()
+    rows.filter(~usable).write.parquet(run_dir(spark, "drift-quarantine"))
+    values = ["field2", "field3", "tier"]
+    newest = F.max(F.struct("updated_at", *values)).alias("row")
+    accounts = rows.filter(usable).groupBy("row_key").agg(newest).select("row_key", "row.*")
+
+    # Rows of one key and time are told apart by their values.
+    same_time = Window.partitionBy("row_key", "updated_at").orderBy(*values)
+    exported = rows.filter(usable & (F.col("updated_at") < F.lit(EXPORTED_BEFORE).cast("timestamp"))).distinct().withColumn(
+        "tie", F.row_number().over(same_time))
+    path = run_dir(spark, "drift_cells")
+    cells = rows_to_cells(exported, ts_micros=F.unix_micros("updated_at"), seq=F.col("tie"))
+    write_cells(cells.where(F.col("qualifier") != F.encode(F.lit("tie"), "UTF-8")), path, write_id="accounts")
+    stored = cells_to_rows_optional(scan_cells(spark, path), {c: ACCOUNT_COLUMNS[c] for c in values}, skip_bad_keys=False)
+    return column_drift(accounts, stored, "row_key", values)
+
+
+EXPORT_DRIFT_REPORT_SQL = """
+WITH r AS (SELECT *, updated_at < TIMESTAMPTZ '2026-11-01 00:00:00+00' AS old FROM export_rows
+           WHERE row_key <> '' AND updated_at IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY updated_at, field2 NULLS FIRST, field3 NULLS FIRST,
+                                   encode(tier) NULLS FIRST) AS place FROM r),
+k AS (SELECT row_key,
+        arg_max(struct_pack(v := field2), place).v AS a1, arg_max(field2, place) FILTER (WHERE old) AS b1,
+        arg_max(struct_pack(v := field3), place).v AS a2, arg_max(field3, place) FILTER (WHERE old) AS b2,
+        arg_max(struct_pack(v := tier), place).v AS a3, arg_max(tier, place) FILTER (WHERE old) AS b3
+      FROM n GROUP BY row_key),
+c AS (SELECT row_key, 'field2' AS column_name, a1 IS NULL AS no_a, b1 IS NULL AS no_b, a1 = b1 AS same FROM k
+      UNION ALL SELECT row_key, 'field3', a2 IS NULL, b2 IS NULL, a2 = b2 FROM k
+      UNION ALL SELECT row_key, 'tier', a3 IS NULL, b3 IS NULL, a3 = b3 FROM k)
+SELECT row_key, column_name, CASE WHEN no_b THEN 'missing' WHEN no_a THEN 'left_over' ELSE 'changed' END AS drift
+FROM c WHERE NOT (no_a AND no_b) AND same IS NOT true
+"""

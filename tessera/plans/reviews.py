@@ -151,3 +151,31 @@ def review_positive_model(spark: SparkSession, folder: str, model_path: str | No
     metrics.write.mode("errorifexists").json(target + "-metrics")
     log.info("held-out accuracy written to %s-metrics", target)
     return scored.select("doc_id", "positive_prob", "predicted")
+
+
+def lexicon_rating_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the rated reviews and of the lexicon with the mean rating of
+    the reviews that hold it, and ``z``, how many standard errors this lies from the
+    mean of all, to find wrong weights and words that the lexicon lacks."""
+    rated = read_table(spark, folder, "reviews").where("stars is not null and text is not null")
+    mean, deviation = rated.agg(F.avg("stars"), F.stddev_pop("stars")).first()
+    tokens = F.transform(F.regexp_extract_all("text", F.lit(TOKEN), 0), lambda t: F.lower(t))
+    held = rated.select(F.explode(F.array_distinct(tokens)).alias("word"), "stars").groupBy("word").agg(
+        F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"))
+    lexicon = read_table(spark, folder, "lexicon").select("word", F.col("weight").cast("long").alias("weight"))
+    error = F.lit(deviation or None).cast("double") / F.sqrt("reviews")
+    return held.join(lexicon, "word", "full").select(
+        "word", "weight", F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_stars",
+        ((F.col("avg_stars") - F.lit(mean).cast("double")) / error).alias("z"))
+
+
+LEXICON_RATING_CHECK_SQL = r"""
+WITH r AS (SELECT doc_id, text, stars FROM reviews WHERE stars IS NOT NULL AND text IS NOT NULL),
+m AS (SELECT avg(stars) AS m, nullif(stddev_pop(stars), 0) AS s FROM r),
+w AS (SELECT doc_id, stars, unnest(list_distinct(list_transform(regexp_extract_all(text, '\p{L}+'),
+                                                               lambda t: lower(t)))) AS word FROM r),
+g AS (SELECT word, count(*) AS reviews, avg(stars) AS avg_stars FROM w GROUP BY word)
+SELECT word, weight, coalesce(reviews, 0) AS reviews, avg_stars,
+       (avg_stars - (SELECT m FROM m)) / ((SELECT s FROM m) / sqrt(reviews)) AS z
+FROM g FULL JOIN lexicon USING (word)
+"""

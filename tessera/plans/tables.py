@@ -16,8 +16,15 @@ from pyspark.sql import types as T
 
 from tessera.operators.udf import Chain, flat_map_rows, keep_columns, keep_rows, map_rows
 from tessera.sources.tables import (
-    column_set_default, insert_with_defaults, missing_required, query_source, table_append,
-    table_create, table_replace, table_scan,
+    column_set_default,
+    insert_with_defaults,
+    missing_required,
+    query_source,
+    table_append,
+    table_create,
+    table_exists,
+    table_replace,
+    table_scan,
 )
 from tessera.sources.topics import topic_batch, topic_publish
 from tessera.workspace import read_table, run_dir, unique_table_name
@@ -281,3 +288,57 @@ CHAINED_TRANSFORMS_SQL = """
 SELECT row_key, field2, field3 FROM export_rows
 WHERE row_key IS NOT NULL AND row_key <> '' AND tier = 'gold'
 """
+
+
+# --- merging changed rows -------------------------------------------------------------
+
+def merge_newest(batch: DataFrame, table: str, key: str, order: list[str]) -> DataFrame:
+    """Bring the typed table ``table``, created when absent, up to date from changed
+    rows: of all rows with one ``key``, stored or new, the greatest by ``order``
+    stays (NULL lowest), whole. Merging a batch again or in pieces changes nothing.
+
+    The merged rows are written before the table is pointed at them, so readers see
+    all of the merge or none. Returns the table with ``change``: ``updated`` or
+    ``inserted`` for the batch's keys, ``kept`` for others.
+    """
+    spark = batch.sparkSession
+    if not table_exists(spark, table):
+        table_create(spark, table, batch.schema)
+    stored = table_scan(spark, table)
+    columns = [*order, *[c for c in stored.columns if c not in (key, *order)]]
+    both = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    merged = both.groupBy(key).agg(F.max(F.struct(*columns)).alias("_row"), F.bool_or("_new").alias("_new"),
+                                   F.bool_and("_new").alias("_only_new"))
+    change = F.when(F.col("_only_new"), "inserted").when(F.col("_new"), "updated").otherwise("kept")
+    path = run_dir(spark, "merged")
+    merged.select(key, "_row.*", change.alias("change")).select(*stored.columns, "change").write.parquet(path)
+    result = spark.read.parquet(path)
+    table_replace(result.drop("change"), table)
+    return result
+
+
+#: Export rows before this time are what the table already holds.
+MERGE_FROM = "2026-11-01 00:00:00+00:00"
+
+
+def typed_table_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later export rows into a table of the earlier ones. Rows without a
+    key or a time are written to a quarantine folder."""
+    rows = read_table(spark, folder, "export_rows")
+    usable = F.col("row_key").isNotNull() & F.col("updated_at").isNotNull()
+    rows.filter(~usable).write.parquet(run_dir(spark, "merge-quarantine"))
+    early = F.col("updated_at") < F.lit(MERGE_FROM).cast("timestamp")
+    table, order = unique_table_name("exports"), ["updated_at", "field2", "field3", "tier"]
+    merge_newest(rows.filter(usable & early), table, "row_key", order)
+    return merge_newest(rows.filter(usable & ~early), table, "row_key", order)
+
+
+TYPED_TABLE_MERGE_SQL = """
+WITH r AS (SELECT *, updated_at >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AS new FROM export_rows
+           WHERE row_key IS NOT NULL AND updated_at IS NOT NULL)
+SELECT row_key, field2, field3, tier, updated_at,
+       CASE WHEN NOT bool_or(new) OVER k THEN 'kept' WHEN bool_and(new) OVER k THEN 'inserted' ELSE 'updated' END AS change
+FROM r WINDOW k AS (PARTITION BY row_key)
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY updated_at DESC, field2 DESC NULLS LAST,
+                           field3 DESC NULLS LAST, encode(tier) DESC NULLS LAST) = 1
+"""

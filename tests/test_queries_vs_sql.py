@@ -69,6 +69,10 @@ CASES = [
     (cache.cache_lookup_as_of, cache.CACHE_LOOKUP_AS_OF_SQL),
     (readings.sensor_outlier_readings, readings.SENSOR_OUTLIER_READINGS_SQL),
     (cache.cache_size_curve, cache.CACHE_SIZE_CURVE_SQL),
+    (reviews.lexicon_rating_check, reviews.LEXICON_RATING_CHECK_SQL),
+    (lines.fleet_uptime_daily, lines.FLEET_UPTIME_DAILY_SQL),
+    (tables.typed_table_merge, tables.TYPED_TABLE_MERGE_SQL),
+    (records.export_drift_report, records.EXPORT_DRIFT_REPORT_SQL),
     (streams.readings_long_run_ingest, readings.READINGS_LONG_RUN_INGEST_SQL),
 ]
 
