@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.fields import field_profile
 from tessera.operators.messages import parse_messages
 from tessera.operators.ordered import with_total_before
 from tessera.workspace import read_table, run_dir
@@ -243,3 +244,9 @@ m AS (
 SELECT message_id, field1, field3, median, spread FROM v JOIN s USING (field1)
 WHERE spread > 0 AND abs(field3 - median) > {OUTLIER_SPREADS} * spread
 """
+
+
+def topic_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that the readings topic really carries, to read before a schema
+    for its messages is declared."""
+    return field_profile(reading_messages(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.similar import groups_of_similar_names
 from tessera.operators.udf import Chain, flat_map_rows, keep_columns, keep_rows, map_rows
 from tessera.sources.tables import (
     column_set_default,
@@ -342,3 +343,12 @@ FROM r WINDOW k AS (PARTITION BY row_key)
 QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY updated_at DESC, field2 DESC NULLS LAST,
                            field3 DESC NULLS LAST, encode(tier) DESC NULLS LAST) = 1
 """
+
+
+def people_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """People of one age whose names differ by a typing error at most, in groups to
+    review before they are merged. Case and outer spaces do not tell names apart."""
+    people = read_table(spark, folder, "people").where("full_name is not null and age is not null").dropDuplicates(
+        ["person_id"]).withColumn("name", F.lower(F.trim("full_name")))
+    groups = groups_of_similar_names(people.where("name <> ''").select("person_id", "age", "name"), "person_id", "age", "name")
+    return people.join(groups, "person_id").select("person_id", "group_id", "group_size", "full_name", "age")
