@@ -9,6 +9,8 @@ as leaked. An item of fewer words leaks when it occurs whole.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,40 +26,14 @@ MAX_ITEM_BYTES = 64 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
-class ItemAutomaton:
-    """Suffix automaton of the items' word sequences."""
+class _Builder:
+    """A generalised suffix automaton while words are appended to it."""
 
-    def __init__(self, items: list[tuple[int | None, bytes]], window_words: int = WINDOW_WORDS):
-        self.window = self.shortest = window_words
+    def __init__(self) -> None:
         self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        self.items: dict[int, set] = {}
-        self.whole: dict[int, list[tuple[int, set]]] = {}
-        sequences = [(item, [w for words in alphanumeric_pieces(text) for w in words]) for item, text in items]
-        ends = []
-        for item, words in sequences:
-            last, states = 0, []
-            for word in words:
-                last = self._extend(last, word)
-                states.append(last)
-            ends.append((item, len(words), last))
-        self.known = {w for _, words in sequences for w in words}
-        for item, words in sequences:
-            state = 0
-            for word in words:
-                state = above = self.next[state][word]
-                while self.length[above] >= window_words and item not in self.items.setdefault(above, set()):
-                    self.items[above].add(item)
-                    above = self.link[above]
-        for item, count, state in ends:
-            if 0 < count < window_words:
-                while self.length[self.link[state]] >= count:
-                    state = self.link[state]
-                self.whole.setdefault(state, []).append((count, {item}))
-                self.shortest = min(self.shortest, count)
-        self.run = re.compile(rb"\x01{%d,}" % self.shortest)
+        self.link, self.length = array("i", [-1]), array("i", [0])
 
-    def _extend(self, last: int, word: bytes) -> int:
+    def extend(self, last: int, word: bytes) -> int:
         """Append a word after state ``last`` and return the new last state."""
         if word in self.next[last]:
             old = self.next[last][word]
@@ -85,6 +61,63 @@ class ItemAutomaton:
         self.link.append(link)
         return len(self.next) - 1
 
+
+class ItemAutomaton:
+    """Suffix automaton of the items' word sequences, kept in arrays: the states'
+    links and lengths, and their edges in order of word numbers."""
+
+    def __init__(self, items: list[tuple[int | None, bytes]], window_words: int = WINDOW_WORDS):
+        self.window = self.shortest = window_words
+        built = _Builder()
+        sequences = [(item, [w for words in alphanumeric_pieces(text) for w in words]) for item, text in items]
+        for _, words in sequences:
+            last = 0
+            for word in words:
+                last = built.extend(last, word)
+        self.link, self.length = built.link, built.length
+        self.known = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in sequences for w in words))}
+        self._name_items(sequences, built.next)
+
+        self.first_edge, self.edge_word, self.edge_to = array("q", [0]), array("i"), array("i")
+        for following in built.next:
+            for word, state in sorted((self.known[w], state) for w, state in following.items()):
+                self.edge_word.append(word)
+                self.edge_to.append(state)
+            self.first_edge.append(len(self.edge_word))
+        # The nearest state above each one that tells of an item.
+        self.telling = array("i", bytes(4 * len(self.link)))
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            above = self.link[state]
+            self.telling[state] = above if above in self.whole or above in self.items else self.telling[above]
+        self.run = re.compile(rb"\x01{%d,}" % self.shortest)
+
+    def _name_items(self, sequences: list[tuple[int | None, list[bytes]]], following: list[dict[bytes, int]]) -> None:
+        """Note the items of every passage of ``window`` words, at the state that
+        holds it, and those of fewer words at the state of their whole text."""
+        self.items: dict[int, tuple] = {}
+        self.whole: dict[int, list[tuple[int, int | None]]] = {}
+        visited = array("i", [-1]) * len(self.link)
+        for number, (item, words) in enumerate(sequences):
+            state = 0
+            for word in words:
+                state = above = following[state][word]
+                while self.length[above] >= self.window and visited[above] != number:
+                    visited[above] = number
+                    if self.length[self.link[above]] < self.window:
+                        self.items[above] = (*self.items.get(above, ()), item)
+                    above = self.link[above]
+            if 0 < len(words) < self.window:
+                while self.length[self.link[state]] >= len(words):
+                    state = self.link[state]
+                self.whole.setdefault(state, []).append((len(words), item))
+                self.shortest = min(self.shortest, len(words))
+
+    def _after(self, state: int, word: int) -> int:
+        """The state that a word leads to, 0 if there is none."""
+        end = self.first_edge[state + 1]
+        edge = bisect_left(self.edge_word, word, self.first_edge[state], end)
+        return self.edge_to[edge] if edge < end and self.edge_word[edge] == word else 0
+
     def matches(self, text: bytes) -> tuple[int, list[list[int]], set]:
         """The number of words, the leaked spans of words (start, end) in
         order, and the ids of the items they come from."""
@@ -101,25 +134,26 @@ class ItemAutomaton:
     def _follow(self, words, start, end, repeated, offset, spans, items) -> None:
         state = length = 0
         for i in range(start, end):
-            while words[i] not in self.next[state]:
+            word = self.known[words[i]]
+            while not (after := self._after(state, word)):
                 state = self.link[state]
                 length = self.length[state]
-            state = self.next[state][words[i]]
+            state = after
             length += 1
             if i < repeated:
                 # What ends here was found with the piece before.
                 continue
             found = 0
             above = state
-            while above > 0:
-                if length >= self.window and self.length[self.link[above]] < self.window <= self.length[above]:
+            while above:
+                if length >= self.window and above in self.items:
                     found = self.window
-                    items |= self.items[above]
-                for count, whole in self.whole.get(above, ()):
+                    items.update(self.items[above])
+                for count, item in self.whole.get(above, ()):
                     if count <= length:
                         found = max(found, count)
-                        items |= whole
-                above = self.link[above]
+                        items.add(item)
+                above = self.telling[above]
             if found:
                 first = offset + i + 1 - found
                 while spans and spans[-1][1] >= first:
