@@ -1,8 +1,10 @@
 """Document fingerprints as Merkle trees.
 
 A text is cut into sections (after blank lines), these into paragraphs (after
-line feeds) and these into passages of four words. Passages are hashed, and
-every paragraph, section and the whole text by the hashes of its parts. Equal
+line feeds) and these into passages, which end after a word in n, r or s: after
+four words on average. So a new word changes the passage it stands in and no other.
+Passages are hashed, and every paragraph, section and the whole text by the hashes
+of its parts. Equal
 roots mean equal texts; where roots differ, the branches that differ lead to the
 edited paragraphs.
 
@@ -30,7 +32,7 @@ def fingerprint(text: Column) -> Column:
         return F.md5(F.array_join(parts, ""))
 
     def passages(paragraph: Column) -> Column:
-        return F.transform(F.regexp_extract_all(paragraph, F.lit(r"(?:\S++\s*+){1,4}+|\s++"), F.lit(0)), F.md5)
+        return F.transform(F.filter(F.split(paragraph, r"(?<=[nrs] )(?=\S)"), lambda p: p != ""), F.md5)
 
     def paragraph(hashes: Column) -> Column:
         own = parent(hashes)

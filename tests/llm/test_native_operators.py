@@ -100,6 +100,14 @@ def test_fingerprints(spark):
     assert 0.5 < found[1].near < 1.0 and found[4].near == found[5].near == 0.0
 
 
+def test_one_new_word_keeps_texts_alike(spark):
+    text = " ".join(f"{a}{b}" for a in ("river", "stone", "cloud", "gardens", "moon") for b in range(40))
+    text = " ".join(w + random.Random(w).choice(["", "s", "e", "n", "o"]) for w in text.split())
+    row = spark.range(1).select(merkle.likeness(
+        merkle.fingerprint(F.lit(text)), merkle.fingerprint(F.lit("New " + text))).alias("near")).first()
+    assert 0.9 < row.near < 1.0
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "org/a/b": "block"}
 
 
