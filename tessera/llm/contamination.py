@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import alphanumeric_pieces, value_bytes
+from tessera.llm.words import alphanumeric_pieces, small_batches, value_bytes
 
 WINDOW_WORDS = 10
 #: The automaton is sent to every worker, so the items' text is bounded.
@@ -223,7 +223,7 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str =
     place = documents.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, keep = [], []
             for value in batch.column(place):
                 text = value_bytes(value)

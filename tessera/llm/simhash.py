@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
-from tessera.llm.words import value_bytes, word_pieces
+from tessera.llm.words import small_batches, value_bytes, word_pieces
 from tessera.workspace import work_root
 
 MAX_DISTANCE = 2
@@ -63,7 +63,7 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """``doc_id`` and ``bits``, the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [fingerprint(value_bytes(text), shingle_words)
                      for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))],

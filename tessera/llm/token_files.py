@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.words import value_bytes
+from tessera.llm.words import small_batches, value_bytes
 
 #: Parquet writer settings by encoding: token ids as bit-packed places in a
 #: dictionary, or as bit-packed differences.
@@ -39,7 +39,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk, cut before spaces, and remembers the
     chunks' ids: a byte-level tokenizer gives them wherever the chunk stands."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         # Spark gives a task one core; the library's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -101,7 +101,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         before = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(value_bytes(text).decode("utf-8", "replace")) + end for text in batch.column(1)]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import alphanumeric_pieces, value_bytes
+from tessera.llm.words import alphanumeric_pieces, small_batches, value_bytes
 
 HASH_BUCKETS = 1 << 20
 #: The model is fitted on the driver, on at most about this many labelled
@@ -59,7 +59,7 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     (0 without any) for every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [text_buckets(value_bytes(text)) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                   names=["label", "buckets"])
@@ -144,7 +144,7 @@ def toxicity_scores(documents: DataFrame, model: PairModel, id_column: str = "do
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [shared.value.score(value_bytes(text)) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
@@ -159,7 +159,7 @@ def drop_toxic(documents: DataFrame, model: PairModel, text_column: str = "text"
     place = documents.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = [shared.value.score(value_bytes(text)) < threshold for text in batch.column(place)]
             yield batch.filter(pa.array(keep, pa.bool_()))
 

@@ -4,7 +4,9 @@ need little more memory than their own bytes."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 20
@@ -37,6 +39,14 @@ def alphanumeric_pieces(text: bytes, piece_bytes: int = PIECE_BYTES) -> Iterator
         start = end
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of the texts of
+    one batch takes little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def value_bytes(value) -> bytes:
     """The bytes of a binary or string Arrow value; NULL gives none."""
     return value.as_buffer().to_pybytes() if value.is_valid else b""
