@@ -15,6 +15,7 @@ trained, and candidates that it takes for personal data are added.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import chain
 
@@ -45,25 +46,57 @@ ANNOUNCING = {
 }
 OTHER_NUMBERS = "isbn|order|invoice|version|model|page|item|pedido|commande|bestell"
 VOTES = ("by_rule", "by_form", "by_words", "by_signs")
+SPANS = "array<struct<kind: int, found: string, start: int, end: int, rule: boolean, before: string, after: string>>"
 
 
-def _matches(text: Column, pattern: str, kind: Column, rule: bool) -> Column:
-    """All matches with their places, in code points."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    kind_type = "array<struct<found: string, start: int, end: int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind_type).alias("spans"))
+#: Places are summed up within blocks of so many matches, then over the blocks.
+BLOCK = 64
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["found"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            part["found"].alias("found"), begin.alias("start"), end.alias("end")))).alias("spans"))
 
-    placed = F.aggregate(F.filter(parts, lambda p: p["found"].isNotNull()), start, step, lambda s: s["spans"])
-    return F.transform(placed, lambda s: F.struct(
-        kind_of(s["found"]).alias("kind") if kind is None else kind.alias("kind"),
-        s["found"].alias("found"), s["start"].alias("start"), s["end"].alias("end"), F.lit(rule).alias("rule")))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(sizes: Column) -> Column:
+    """For each block of ``sizes``, the sums before each of its elements."""
+
+    def sums(values: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(values, start, lambda s, v: F.struct(
+            (s["at"] + v).alias("at"), F.concat(s["before"], F.array(s["at"])).alias("before")), lambda s: s["before"])
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda a, v: a + v)
+
+    # Elements are looked up one by one, as every slice would copy the whole array.
+    blocks = _let(sizes, lambda own: F.transform(F.sequence(F.lit(0), F.size(own) - 1, F.lit(BLOCK)), lambda first: F.transform(
+        F.sequence(first, F.least(first + BLOCK, F.size(own)) - 1), lambda i: own[i])))
+    return _let(blocks, lambda b: _let(sums(F.transform(b, total), F.lit(0)), lambda firsts: F.transform(
+        b, lambda values, i: sums(values, firsts[i]))))
+
+
+def _matches(text: Column, pattern: str, kind: Column | None, rule: bool) -> Column:
+    """All matches in order, with their places in code points and the characters
+    around them. These come from the gaps between matches: looking a place up in
+    the text would read the text from its start for every match."""
+    cut = F.struct(F.split(text, pattern, -1).alias("gaps"),
+                   F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+
+    def placed(c: Column) -> Column:
+        sizes = F.transform(c["found"], lambda found, i: F.length(c["gaps"][i]) + F.length(found))
+        return _let(_running_sums(sizes), lambda sums: F.transform(c["found"], lambda found, i: span(
+            c, found, i, sums[F.floor(i / BLOCK).cast("int")][i % BLOCK] + F.length(c["gaps"][i]))))
+
+    def span(c: Column, found: Column, i: Column, start: Column) -> Column:
+        last = F.when(i > 0, F.concat(F.right(c["gaps"][i - 1], F.lit(30)), c["found"][i - 1])).otherwise("")
+        return F.struct(
+            kind_of(found).alias("kind") if kind is None else kind.alias("kind"), found.alias("found"),
+            start.alias("start"), (start + F.length(found)).alias("end"), F.lit(rule).alias("rule"),
+            F.right(F.concat(last, c["gaps"][i]), F.lit(30)).alias("before"),
+            F.left(c["gaps"][i + 1], F.lit(2)).alias("after"))
+
+    return _let(cut, lambda c: F.when(F.size(c["found"]) > 0, placed(c)).otherwise(F.array().cast(SPANS)))
 
 
 def _digits(found: Column) -> Column:
@@ -96,38 +129,50 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _overlaps(span: Column, others: Column) -> Column:
+    """Whether a span overlaps any of ``others``, which are in order and apart
+    from each other: only the last that starts before the span's end can."""
+    before = F.aggregate(F.array(*[F.lit(1 << i) for i in range(30, -1, -1)]), F.lit(0), lambda at, step: F.when(
+        (step <= F.size(others) - at) & (others[F.least(at + step, F.size(others)) - 1]["start"] < span["end"]),
+        at + step).otherwise(at))
+    return F.when(F.size(others) > 0, _let(before, lambda n: F.when(
+        n > 0, others[n - 1]["end"] > span["start"]).otherwise(False))).otherwise(False)
+
+
 def _candidates(text: Column) -> Column:
     """Spans by rule, then those that only wide patterns find."""
-    none = F.array().cast("array<struct<kind: int, found: string, start: int, end: int, rule: boolean>>")
+    none = F.array().cast(SPANS)
     hints = {"email": text.contains("@"), "phone": text.contains("+")}
     some_digits = text.rlike("[0-9][^A-Za-z]*?[0-9]")
-    sure = F.concat(*[F.when(hints.get(kind, some_digits), F.filter(
+    sure = {kind: F.when(hints.get(kind, some_digits), F.filter(
         _matches(text, RULES[kind], F.lit(i), True), lambda s: _is_valid(kind, s["found"]))).otherwise(none)
-        for i, kind in enumerate(KINDS)])
+        for i, kind in enumerate(KINDS)}
     wide = F.concat(
         F.when(text.rlike(r"[(\[]at[)\]]"), _matches(text, WIDE["email"], F.lit(0), False)).otherwise(none),
         F.when(some_digits, _matches(text, WIDE["number"], None, False)).otherwise(none))
-    both = F.transform(F.array(F.struct(sure.alias("sure"), wide.alias("wide"))), lambda b: F.concat(b["sure"], F.filter(
-        b["wide"], lambda w: ~F.exists(b["sure"], lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))))
-    return both[0]
+    return _let(F.struct(*[spans.alias(kind) for kind, spans in sure.items()], wide.alias("wide")), lambda b: F.concat(
+        *[b[kind] for kind in KINDS],
+        F.filter(b["wide"], lambda w: ~reduce(lambda x, y: x | y, [_overlaps(w, b[kind]) for kind in KINDS]))))
 
 
-def _with_votes(text: Column, span: Column) -> Column:
+def _with_votes(span: Column) -> Column:
     """Add each labeler's vote (1 for, -1 against, 0 none) and the length class."""
-    before = F.lower(F.substr(text, F.greatest(span["start"] - 29, F.lit(1)), F.least(span["start"], F.lit(30))))
-    after = F.substr(text, span["end"] + 1, F.lit(2))
+    before, after = F.lower(span["before"]), span["after"]
     digits = F.length(_digits(span["found"]))
 
     def vote(yes: Column, no: Column) -> Column:
         return F.when(yes, 1).when(no, -1).otherwise(0)
 
-    form = F.when(span["kind"] == KINDS.index("card"), span["found"].rlike(r"^(?:[0-9]{4}[\x20-]?){3}[0-9]{4}$")).when(
-        span["kind"] == KINDS.index("phone"), digits.between(9, 12) & span["found"].rlike(r"[\x20).-]")).otherwise(True)
+    # Sixteen digits in one piece may be any number; in groups of four they look like a card.
+    grouped = span["found"].rlike(r"^[0-9]{4}(?:[\x20-][0-9]{4}){3}$")
+    card, phone = (span["kind"] == KINDS.index(kind) for kind in ("card", "phone"))
+    form = F.when(card, vote(grouped, span["found"].rlike("[^0-9]"))).when(
+        phone, vote(digits.between(9, 12) & span["found"].rlike(r"[\x20).-]"), F.lit(True))).otherwise(1)
     announced = reduce(lambda a, b: a | b, [(span["kind"] == i) & before.rlike(rf"\b(?:{ANNOUNCING[k]})")
                                             for i, k in enumerate(KINDS)])
     return F.struct(
         span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["rule"].alias("rule"),
-        vote(span["rule"], ~span["rule"]).alias("by_rule"), vote(form, ~form).alias("by_form"),
+        vote(span["rule"], ~span["rule"]).alias("by_rule"), form.alias("by_form"),
         vote(announced, before.rlike(rf"\b(?:{OTHER_NUMBERS})")).alias("by_words"),
         vote(before.rlike(r"[:@(]\s*$"), before.rlike(r"[$€£=/#]\s*$") | after.rlike(r"^\s?[$€£%/]")).alias("by_signs"),
         F.least(F.floor((span["end"] - span["start"]) / 4), F.lit(8)).cast("int").alias("size"))
@@ -198,7 +243,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     work_root(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     found = rows.withColumn("spans", _candidates(F.col("text"))).select(
-        "doc_id", F.transform("spans", lambda s: _with_votes(F.col("text"), s)).alias("spans")).checkpoint()
+        "doc_id", F.transform("spans", _with_votes).alias("spans")).checkpoint()
     taken = _train(found.select(F.inline("spans")))
 
     def features(span: Column) -> Column:

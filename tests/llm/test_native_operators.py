@@ -56,6 +56,25 @@ def test_votes_add_spans(spark):
     assert not any(found[i] for i in range(220, 320))
 
 
+def test_numbers_in_one_piece_are_no_cards(spark):
+    """A card number with a typing error is added where groups and words tell of a card only."""
+    rows = [f"paid by card {n} today" for n in ("4539578763621486", "4539 5787 6362 1486") for _ in range(100)]
+    rows += [f"number {10 ** 15 + 7 * i} of many" for i in range(20) if not passes_check(str(10 ** 15 + 7 * i))]
+    rows += ["my visa card: 4539 5787 6362 1487 thanks"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: int(i < 200 or i == len(rows) - 1) for i in range(len(rows))}
+
+
+def test_many_spans_in_one_text(spark):
+    """More spans than one block of places holds, some of them by wide patterns only."""
+    text = "é ".join(f"user{i}@mail.example or +1 (555) 010-{i:04d}, phone: (555) 011-{i:04d}" for i in range(700))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(docs).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans if s.rule] == plain_spans(text)
+    assert {text[s.start:s.end] for s in spans if not s.rule} <= {f"(555) 011-{i:04d}" for i in range(700)}
+
+
 def test_reliable_labelers_outweigh_others():
     likely = personal_data.estimate_votes({(1, 1, 0): 500, (-1, -1, 0): 500, (1, 1, -1): 100, (-1, -1, 1): 100})
     assert likely[1, 1, -1] > 0.9 and likely[-1, -1, 1] < 0.1
