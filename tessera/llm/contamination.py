@@ -4,6 +4,9 @@ The items' words go into one generalised suffix automaton. A document's words
 run through it and the length of the longest passage that ends at each word and
 also occurs in an item is tracked; from ``window_words`` on, the passage counts
 as leaked. An item of fewer words leaks when it occurs whole.
+
+A large benchmark is split into parts with an automaton each. The parts run over the
+documents one after another, so that no process holds more than one of them.
 """
 
 from __future__ import annotations
@@ -11,18 +14,22 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from tessera.llm.sharding import assign_shards, text_size
+from tessera.llm.stored import stored
 from tessera.llm.words import alphanumeric_pieces, small_batches, value_bytes
 
 WINDOW_WORDS = 10
-#: The automaton is sent to every worker, so the items' text is bounded.
-MAX_ITEM_BYTES = 64 << 20
+#: About so many bytes of items share an automaton. It is built on the driver, where it
+#: takes some 90 times their size, and sent to every worker, where it takes much less.
+PART_BYTES = 8 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
@@ -161,39 +168,82 @@ class ItemAutomaton:
                 spans.append([first, offset + i + 1])
 
 
-def item_automaton(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
-                   window_words: int = WINDOW_WORDS) -> ItemAutomaton:
-    """The automaton of a benchmark table. Its texts are gathered on the driver
-    after a check of their size; beyond ``MAX_ITEM_BYTES`` a ValueError asks to
-    split the benchmark. NULL texts have no words."""
-    size = benchmark.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark texts have {size} bytes; pass parts of at most {MAX_ITEM_BYTES}")
-    rows = benchmark.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary")).collect()
-    return ItemAutomaton([(item, bytes(text or b"")) for item, text in rows], window_words)
-
-
-def contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                  text_column: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
+def merge_spans(left: list[list[int]], right: list[list[int]]) -> list[list[int]]:
+    """Spans that cover what either list covers, in order; spans that touch become one."""
+    merged: list[list[int]] = []
+    for start, end in sorted([*left, *right]):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
+def benchmark_parts(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
+                    part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """``item_id`` and ``text`` of a benchmark table in parts of about ``part_bytes``
+    bytes. An item is never cut, so a longer one makes its part as large as itself."""
+    items = benchmark.select(F.col(id_column).cast("long").alias("item_id"), F.col(text_column).cast("binary").alias("text"))
+    count = (items.agg(F.sum(text_size())).first()[0] or 0) // part_bytes + 1
+    if count == 1:
+        return [items]
+    dealt = stored(assign_shards(items.withColumn("size", text_size()), count, ["item_id", "text"], "size"), "benchmark-parts")
+    return [dealt.where(F.col("shard") == part).select("item_id", "text") for part in range(count)]
+
+
+def _search(documents: DataFrame, place: int, benchmark: DataFrame, window_words: int, part_bytes: int,
+            finish: Callable[[pa.RecordBatch, list[tuple]], pa.RecordBatch], schema) -> DataFrame:
+    """What ``finish`` makes of each batch of ``documents`` and, for each text in column
+    ``place``, of its number of words, leaked spans and the ids of their items."""
+    found_name = "found"
+    while found_name in [name.lower() for name in documents.columns]:
+        found_name += "_"
+    width = len(documents.columns)
+    found_type = pa.struct([("spans", pa.list_(pa.list_(pa.int64()))), ("items", pa.list_(pa.int64()))])
+    between = StructType([*documents.schema.fields, StructField(found_name, StructType([
+        StructField("spans", ArrayType(ArrayType(LongType()))), StructField("items", ArrayType(LongType()))]))])
+
+    def search(part: DataFrame, first: bool, last: bool):
+        items = [(item, bytes(text or b"")) for item, text in part.collect()]
+        automaton = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window_words))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                found = [automaton.value.matches(value_bytes(text)) for text in batch.column(place)]
+                if not first:
+                    found = [(words, merge_spans(spans, before["spans"]), items.union(before["items"]))
+                             for (words, spans, items), before in zip(found, batch.column(width).to_pylist(), strict=True)]
+                own = batch.select(list(range(width)))
+                yield finish(own, found) if last else own.append_column(found_name, pa.array(
+                    [{"spans": spans, "items": list(items)} for _, spans, items in found], found_type))
+
+        return run
+
+    parts = benchmark_parts(benchmark, part_bytes=part_bytes)
+    rows = documents
+    for i, part in enumerate(parts[:-1]):
+        rows = stored(rows.mapInArrow(search(part, i == 0, False), between), "benchmark-search")
+    return rows.mapInArrow(search(parts[-1], len(parts) == 1, True), schema)
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  window_words: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``n_words``, the leaked ``spans``
     of words (end exclusive) and the ``items`` they come from. NULL and blank
-    texts have no words; an empty benchmark leaks nothing."""
-    automaton = documents.sparkSession.sparkContext.broadcast(
-        item_automaton(benchmark, text_column="text", window_words=window_words))
+    texts have no words; an empty benchmark leaks nothing; an empty table gives an
+    empty table."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [automaton.value.matches(value_bytes(text)) for text in batch.column(1)]
-            yield pa.record_batch([
-                batch.column(0), pa.array([n for n, _, _ in found], pa.int64()),
-                pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found],
-                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                pa.array([list(items) for _, _, items in found], pa.list_(pa.int64()))],
-                names=["doc_id", "n_words", "spans", "items"])
+    def finish(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([
+            batch.column(0), pa.array([n for n, _, _ in found], pa.int64()),
+            pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found],
+                     pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+            pa.array([list(items) for _, _, items in found], pa.list_(pa.int64()))],
+            names=["doc_id", "n_words", "spans", "items"])
 
-    rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
-    return rows.mapInArrow(
-        run, "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<long>")
+    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+    return _search(rows, 1, benchmark, window_words, part_bytes, finish,
+                   "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<long>")
 
 
 def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
@@ -213,24 +263,18 @@ def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
     return b"".join([*kept, text[start:]])
 
 
-def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
-                 window_words: int = WINDOW_WORDS, max_coverage: float = 0.5) -> DataFrame:
+def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", window_words: int = WINDOW_WORDS,
+                 max_coverage: float = 0.5, part_bytes: int = PART_BYTES) -> DataFrame:
     """``documents`` with leaked passages cut out of their texts. Documents of
     which more than the share ``max_coverage`` of the words leaked are dropped.
     All other columns and clean texts stay as they are."""
-    automaton = documents.sparkSession.sparkContext.broadcast(
-        item_automaton(benchmark, window_words=window_words))
     place = documents.columns.index(text_column)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            texts, keep = [], []
-            for value in batch.column(place):
-                text = value_bytes(value)
-                words, spans, _ = automaton.value.matches(text)
-                keep.append(sum(b - a for a, b in spans) <= max_coverage * words)
-                texts.append(cut_words(text, spans) if value.is_valid else None)
-            clean = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.column(place).type)
-            yield pc.filter(batch.set_column(place, batch.schema.field(place), clean), pa.array(keep))
-
-    return documents.mapInArrow(run, documents.schema)
+    def finish(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        texts = [cut_words(value_bytes(value), spans) if value.is_valid else None
+                 for value, (_, spans, _) in zip(batch.column(place), found, strict=True)]
+        clean = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.column(place).type)
+        keep = pa.array([sum(b - a for a, b in spans) <= max_coverage * words for words, spans, _ in found])
+        return pc.filter(batch.set_column(place, batch.schema.field(place), clean), keep)
+
+    return _search(documents, place, benchmark, window_words, part_bytes, finish, documents.schema)

@@ -91,6 +91,20 @@ def test_leaked_passages_are_cut(spark):
     assert nothing.count() == 4
 
 
+def test_parts_of_a_benchmark_find_the_same(spark):
+    items, docs = leak_cases()
+    benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*docs, docs[-1]])], "doc_id long, text string, found string")
+    assert len(contamination.benchmark_parts(benchmark, part_bytes=300)) > 2
+    found = {p: sorted((r.doc_id, r.n_words, {i for s in r.spans for i in range(s.start, s.end)}, sorted(r["items"]))
+                       for r in contamination.contamination(rows, benchmark, part_bytes=p).collect()) for p in (300, 1 << 20)}
+    assert found[300] == found[1 << 20]
+    assert found[300] == sorted((i, *brute_leaks(t, items)[:2], sorted(brute_leaks(t, items)[2]))
+                                for i, t in enumerate([*docs, docs[-1]]))
+    clean = {p: sorted(contamination.remove_leaks(rows, benchmark, part_bytes=p).collect(), key=str) for p in (300, 1 << 20)}
+    assert clean[300] == clean[1 << 20]
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.3, 1.0, 4.5, 40.0])
 def test_counts_follow_the_poisson_distribution(spark, mean):
     n = 20_000
