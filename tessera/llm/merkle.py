@@ -4,9 +4,8 @@ A text is cut into sections (after blank lines), these into paragraphs (after
 line feeds) and these into passages, which end after a word in n, r or s: after
 four words on average. So a new word changes the passage it stands in and no other.
 Passages are hashed, and every paragraph, section and the whole text by the hashes
-of its parts. Equal
-roots mean equal texts; where roots differ, the branches that differ lead to the
-edited paragraphs.
+of its parts. Equal roots mean equal texts; where roots differ, the branches that
+differ lead to the edited paragraphs.
 
 The fingerprint is a string: the root, then ``/`` before each section, ``.``
 before each paragraph and eight hex digits for each section, paragraph and
@@ -52,18 +51,43 @@ def fingerprint(text: Column) -> Column:
     return whole[0]
 
 
-def _passages(print_: Column) -> Column:
-    """The distinct passage hashes of a fingerprint."""
-    paragraphs = F.regexp_extract_all(print_, F.lit(r"\.[0-9a-f]{8}([0-9a-f]*+)"), F.lit(1))
-    return F.array_distinct(F.regexp_extract_all(F.array_join(paragraphs, ""), F.lit("[0-9a-f]{8}"), F.lit(0)))
+def _sections(print_: Column) -> Column:
+    return F.slice(F.split(print_, "/"), 2, 1 << 30)
+
+
+def _paragraphs(sections: Column) -> Column:
+    return F.regexp_extract_all(F.array_join(sections, ""), F.lit(r"\.[0-9a-f]++"), F.lit(0))
+
+
+def _passages(paragraphs: Column) -> Column:
+    """The passage hashes below paragraphs, whose own hashes come first."""
+    own = F.array_join(F.transform(paragraphs, lambda p: F.substr(p, F.lit(DIGITS + 2))), "")
+    return F.regexp_extract_all(own, F.lit("[0-9a-f]{%d}" % DIGITS), F.lit(0))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of passages that two fingerprints have in common, from 0 to 1;
-    1 for equal roots."""
-    both = F.array(F.struct(_passages(left).alias("a"), _passages(right).alias("b")))
-    share = F.transform(both, lambda p: F.coalesce(F.try_divide(
-        2.0 * F.size(F.array_intersect(p["a"], p["b"])), F.size(p["a"]) + F.size(p["b"])), F.lit(0.0)))[0]
+    1 for equal roots.
+
+    The trees are compared from the top: a section or paragraph that both have is
+    common with all its passages, and only what differs is looked into. Repeated
+    branches count once.
+    """
+
+    def compare(a: Column, b: Column) -> Column:
+        return F.array(F.struct(F.array_intersect(a, b).alias("both"), F.array_except(a, b).alias("a"),
+                                F.array_except(b, a).alias("b")))
+
+    def passages_of(sections: Column) -> Column:
+        def share(paragraphs: Column) -> Column:
+            known = F.size(_passages(_paragraphs(sections["both"]))) + F.size(_passages(paragraphs["both"]))
+            return F.transform(compare(_passages(paragraphs["a"]), _passages(paragraphs["b"])), lambda p: F.coalesce(
+                F.try_divide(2.0 * (known + F.size(p["both"])),
+                             2 * (known + F.size(p["both"])) + F.size(p["a"]) + F.size(p["b"])), F.lit(0.0)))[0]
+
+        return F.transform(compare(_paragraphs(sections["a"]), _paragraphs(sections["b"])), share)[0]
+
+    share = F.transform(compare(_sections(left), _sections(right)), passages_of)[0]
     return F.when(F.left(left, F.lit(ROOT_DIGITS)) == F.left(right, F.lit(ROOT_DIGITS)), 1.0).otherwise(share)
 
 
@@ -71,10 +95,7 @@ def edited_paragraphs(left: Column, right: Column) -> Column:
     """Where two fingerprints differ: an array of ``section`` and ``paragraph``,
     both counted from 0. Sections with equal hashes are not looked into."""
 
-    def sections(print_: Column) -> Column:
-        return F.slice(F.split(print_, "/"), 2, 1 << 30)
-
-    pairs = F.arrays_zip(sections(left).alias("a"), sections(right).alias("b"))
+    pairs = F.arrays_zip(_sections(left).alias("a"), _sections(right).alias("b"))
 
     def differing(pair: Column, section: Column) -> Column:
         parts = F.arrays_zip(*[F.slice(F.split(F.coalesce(pair[x], F.lit("")), r"\."), 2, 1 << 30).alias(x)
