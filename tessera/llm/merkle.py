@@ -56,12 +56,17 @@ def _sections(print_: Column) -> Column:
 
 
 def _paragraphs(sections: Column) -> Column:
-    return F.regexp_extract_all(F.array_join(sections, ""), F.lit(r"\.[0-9a-f]++"), F.lit(0))
+    """Each paragraph's hash and those of its passages. The sections' own hashes
+    come among them, as paragraphs without passages."""
+    return F.split(F.array_join(sections, "."), r"\.")
+
+
+def _count_passages(paragraphs: Column) -> Column:
+    return (F.length(F.array_join(paragraphs, "")) / DIGITS).cast("int") - F.size(paragraphs)
 
 
 def _passages(paragraphs: Column) -> Column:
-    """The passage hashes below paragraphs, whose own hashes come first."""
-    own = F.array_join(F.transform(paragraphs, lambda p: F.substr(p, F.lit(DIGITS + 2))), "")
+    own = F.array_join(F.transform(paragraphs, lambda p: F.substr(p, F.lit(DIGITS + 1))), "")
     return F.regexp_extract_all(own, F.lit("[0-9a-f]{%d}" % DIGITS), F.lit(0))
 
 
@@ -80,7 +85,8 @@ def likeness(left: Column, right: Column) -> Column:
 
     def passages_of(sections: Column) -> Column:
         def share(paragraphs: Column) -> Column:
-            known = F.size(_passages(_paragraphs(sections["both"]))) + F.size(_passages(paragraphs["both"]))
+            known = _count_passages(paragraphs["both"]) + F.when(
+                F.size(sections["both"]) > 0, _count_passages(_paragraphs(sections["both"]))).otherwise(0)
             return F.transform(compare(_passages(paragraphs["a"]), _passages(paragraphs["b"])), lambda p: F.coalesce(
                 F.try_divide(2.0 * (known + F.size(p["both"])),
                              2 * (known + F.size(p["both"])) + F.size(p["a"]) + F.size(p["b"])), F.lit(0.0)))[0]
