@@ -491,13 +491,14 @@ DEVICE_RANGES = [
 def range_violations(cells: DataFrame, ranges: list[tuple[str, str, int, int]]) -> DataFrame:
     """Distinct cell versions that are no integer (``not_integer``) or lie
     outside their column's range (``out_of_range``). Columns without a range
-    are not checked; no range, no rows."""
+    are not checked; no range, no rows. The ranges go to every task, so the
+    versions of one column stay spread over the tasks that read them."""
     rules = inline_source(cells.sparkSession, ranges, "family string, name string, low long, high long").select(
         "family", F.encode("name", "UTF-8").alias("qualifier"), "low", "high")
     number = parse_long(utf8_text("value"), spaces=False)
     reason = F.when(number.isNull(), F.lit("not_integer")).when(
         ~number.between(F.col("low"), F.col("high")), F.lit("out_of_range"))
-    checked = cells.join(rules, ["family", "qualifier"]).withColumn("reason", reason)
+    checked = cells.join(F.broadcast(rules), ["family", "qualifier"]).withColumn("reason", reason)
     return checked.filter(F.col("reason").isNotNull()).select(*CELL_COLUMNS, "reason").distinct()
 
 

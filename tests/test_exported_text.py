@@ -21,3 +21,10 @@ def test_text_bytes_are_those_of_python(spark, sf001):
 
 def test_no_range_gives_no_rows(spark, sf001):
     assert device.range_violations(device.device_cells(spark, sf001), []).count() == 0
+
+
+def test_ranges_are_sent_to_the_cells(spark, sf001):
+    """Joined the other way round, all versions of a column would meet in one task."""
+    found = device.range_violations(device.device_cells(spark, sf001), device.DEVICE_RANGES)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
