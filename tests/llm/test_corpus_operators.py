@@ -210,6 +210,24 @@ def test_encoder_with_a_small_memory():
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes()
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = token_files.ChunkEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    encoder.encode("a word, a word. A word: word; word! word? word\nword")
+    assert sorted(str(chunk).count("word") for chunk in encoder.ids if "word" in str(chunk)) == [1, 1]
+
+
+def test_chunks_give_the_ids_of_the_whole_text():
+    """Made-up texts of white space, marks and letters in every order."""
+    encoder = token_files.ChunkEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    rng = random.Random(2)
+    parts = [" ", " ", "\n", ".", ",", "'s", "'", "a", "the", "\u00e9", "\u6f22", "3", "\t", "\u00a0", "\u2003", "\r", "\x1c",
+             "\x85", "!", "|", "<|endoftext|>", "B", "\x00"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    ids, counts = encoder.encode_all(texts)
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_pairs_of_terms_matter(spark):
     """Made-up labels: toxic only where both words stand together."""
     rng = random.Random(8)
