@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.words import small_batches, value_bytes
+from tessera.llm.words import few_rows_at_once, small_batches, value_bytes
 
 #: Parquet writer settings by encoding: token ids as bit-packed places in a
 #: dictionary, or as bit-packed differences.
@@ -150,11 +150,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
                             (F.col(id_column).cast("long") if order is None else order).alias("place"))
-    (rows.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
-     .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, offset long")
-     # Offsets count from the start of a task, so a task writes one file.
-     .write.options(**ENCODINGS[encoding]).option("maxRecordsPerFile", 0).option("parquet.block.size", row_group_bytes)
-     .option("parquet.page.row.count.limit", page_rows).parquet(path))
+    encoded = (rows.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
+               .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, offset long"))
+    with few_rows_at_once(documents.sparkSession):
+        # Offsets count from the start of a task, so a task writes one file.
+        (encoded.write.options(**ENCODINGS[encoding]).option("maxRecordsPerFile", 0)
+         .option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows).parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

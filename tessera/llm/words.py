@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 20
@@ -41,10 +43,26 @@ def alphanumeric_pieces(text: bytes, piece_bytes: int = PIECE_BYTES) -> Iterator
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what a task makes of the texts of
-    one batch takes little memory."""
+    one batch takes little memory. After the last, the worker process, which waits for
+    further tasks, gives back what Arrow keeps of it."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """What runs meanwhile hands Python workers at most ``rows`` rows in a batch. Spark's
+    usual 10,000 long texts take tens of MB in the executor and again in the worker."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def value_bytes(value) -> bytes:

@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,23 @@ def test_starts_count_over_files_and_batches(spark, scratch_dir):
         start += row.n_tokens
 
 
+def test_few_texts_are_handed_over_at_once(spark, scratch_dir):
+    """Each text tells how many rows came in its batch; the session's setting is as before afterwards."""
+    def run(batches):
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array([str(batch.num_rows)] * batch.num_rows)],
+                                  names=["doc_id", "text"])
+
+    name, path = "spark.sql.execution.arrow.maxRecordsPerBatch", os.path.join(scratch_dir, "tokens")
+    before = spark.conf.get(name)
+    docs = spark.range(0, 1700, 1, 1).mapInArrow(run, "doc_id long, text string")
+    token_files.write_token_files(docs, path, tokenizer_file())
+    assert spark.conf.get(name) == before
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    sizes = Counter(int(tokenizer.decode(r.ids[:-1])) for r in spark.read.parquet(path).collect())
+    assert sizes == {500: 1500, 200: 200}
+
+
 def test_training_labels_are_bounded(spark):
     """Above the bound a sample is used, and labels without a document or id count for nothing."""
     docs = spark.range(4000).selectExpr("id doc_id", "if(id % 2 = 0, 'bad', 'fine') text", "id label", "'x' id")
